@@ -1,0 +1,200 @@
+"""Reference SQL for the mailbox reports, in DuckDB's dialect.
+
+Each constant states, over the tables ``messages``, ``recipients``,
+``accounts`` and ``identities`` (and ``calendar_days`` built inline), what one
+report returns.  The statements follow the straightforward logical shape --
+full joins of daily aggregates, plain ``rank()`` and ``row_number()`` windows,
+a dense day grid -- so that they check the Spark plans, which take shortcuts,
+independently.  Tests run them in DuckDB and compare rows.
+
+Timestamps are compared as UTC wall-clock values (``timezone('UTC', x)``).
+"""
+
+from __future__ import annotations
+
+# The 'Last, First' rewrite rule as a DuckDB (RE2) pattern and replacement.
+_REWRITE = r"regexp_replace({c}, '^([A-Z][a-z]*),[ ]?([A-Z][a-z]*)([ ][A-Z][.]?)?$', '\2\3 \1')"
+
+
+def _rewrite(c: str) -> str:
+    return _REWRITE.format(c=c)
+
+
+def _day(c: str) -> str:
+    return f"CAST(timezone('UTC', {c}) AS DATE)"
+
+
+def _ts(c: str) -> str:
+    return f"timezone('UTC', {c})"
+
+
+MESSAGE_SELECT = (
+    "message_id, thread_id, {received} AS received, from_real_name, from_email_address, "
+    "subject, snippet, size_estimate, {date} AS date, uid, user_id, {created_at} AS created_at"
+).format(received=_ts("received"), date=_ts("date"), created_at=_ts("created_at"))
+
+# The directory and the resolved views, shared by every report below.
+DIRECTORY_CTES = f"""
+sender_name_pairs AS (
+  SELECT user_id, lower(from_email_address) AS email_address,
+         coalesce(nullif({_rewrite('from_real_name')}, ''), from_email_address) AS correspondent_name,
+         count(*) AS message_count
+  FROM messages
+  WHERE length(from_email_address) > 0
+  GROUP BY 1, 2, 3),
+recipient_name_pairs AS (
+  SELECT user_id, lower(recipient_email_address) AS email_address,
+         coalesce(nullif({_rewrite('recipient_real_name')}, ''), recipient_email_address)
+           AS correspondent_name,
+         count(*) AS message_count
+  FROM recipients
+  WHERE length(recipient_email_address) > 0
+  GROUP BY 1, 2, 3),
+recipient_only_addresses AS (
+  SELECT user_id, email_address FROM recipient_name_pairs
+  EXCEPT
+  SELECT user_id, email_address FROM sender_name_pairs),
+recipient_only_name_pairs AS (
+  SELECT r.* FROM recipient_name_pairs r
+  JOIN recipient_only_addresses a USING (user_id, email_address)),
+all_name_pairs AS (
+  SELECT * FROM sender_name_pairs
+  UNION ALL
+  SELECT * FROM recipient_only_name_pairs),
+ranked_all_name_pairs AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id, email_address
+                                    ORDER BY message_count DESC, correspondent_name) AS INTEGER) AS rank
+  FROM all_name_pairs),
+own_emails AS (
+  SELECT DISTINCT user_id, email FROM identities WHERE email IS NOT NULL),
+owner_sent AS (
+  SELECT DISTINCT m.user_id, m.message_id FROM messages m
+  JOIN own_emails o ON o.user_id = m.user_id AND o.email = m.from_email_address),
+owner_recipients AS (
+  SELECT DISTINCT r.user_id, lower(r.recipient_email_address) AS email_address
+  FROM recipients r JOIN owner_sent s ON s.user_id = r.user_id AND s.message_id = r.message_id),
+ranked_name_pairs AS (
+  SELECT p.* FROM ranked_all_name_pairs p
+  JOIN owner_recipients o USING (user_id, email_address)),
+own_lower AS (
+  SELECT DISTINCT user_id, lower(email) AS email_address FROM identities WHERE email IS NOT NULL),
+best_names AS (
+  SELECT o.user_id, o.email_address, a.real_name AS correspondent_name
+  FROM own_lower o JOIN accounts a ON a.id = o.user_id
+  WHERE a.real_name IS NOT NULL
+  UNION ALL
+  SELECT p.user_id, p.email_address, p.correspondent_name
+  FROM ranked_name_pairs p
+  WHERE p.rank = 1
+    AND NOT EXISTS (SELECT 1 FROM own_lower o
+                    WHERE o.user_id = p.user_id AND o.email_address = p.email_address)),
+correspondent_ids AS (
+  SELECT user_id, correspondent_name,
+         row_number() OVER (PARTITION BY user_id ORDER BY correspondent_name) AS correspondent_id
+  FROM (SELECT DISTINCT user_id, correspondent_name FROM best_names) n),
+directory AS (
+  SELECT b.user_id, c.correspondent_id, b.correspondent_name, b.email_address
+  FROM best_names b JOIN correspondent_ids c USING (user_id, correspondent_name)),
+owner_ids AS (
+  SELECT c.user_id, c.correspondent_id AS owner_id
+  FROM correspondent_ids c JOIN accounts a
+    ON a.id = c.user_id AND a.real_name = c.correspondent_name),
+resolved_messages AS (
+  SELECT m.message_id, m.thread_id, {_ts('m.received')} AS received, m.from_real_name,
+         m.from_email_address, m.subject, m.snippet, m.size_estimate, {_ts('m.date')} AS date,
+         m.uid, m.user_id, {_ts('m.created_at')} AS created_at,
+         d.correspondent_id AS from_correspondent_id,
+         d.correspondent_name AS from_correspondent_name
+  FROM messages m
+  JOIN directory d ON d.user_id = m.user_id AND d.email_address = lower(m.from_email_address)),
+resolved_edges AS (
+  SELECT rm.*, r.recipient_real_name, r.recipient_email_address, r.recipient_type,
+         d.correspondent_id AS recipient_correspondent_id,
+         d.correspondent_name AS recipient_correspondent_name
+  FROM resolved_messages rm
+  JOIN recipients r ON r.user_id = rm.user_id AND r.message_id = rm.message_id
+  JOIN directory d ON d.user_id = r.user_id AND d.email_address = lower(r.recipient_email_address)),
+inbound_messages AS (
+  SELECT rm.* FROM resolved_messages rm
+  JOIN owner_ids o ON o.user_id = rm.user_id
+  WHERE rm.from_correspondent_id <> o.owner_id
+    AND EXISTS (SELECT 1 FROM resolved_edges e
+                WHERE e.user_id = rm.user_id AND e.message_id = rm.message_id
+                  AND e.recipient_correspondent_id = o.owner_id)),
+outbound_edges AS (
+  SELECT e.* FROM resolved_edges e
+  JOIN owner_ids o ON o.user_id = e.user_id
+  WHERE e.from_correspondent_id = o.owner_id AND e.recipient_correspondent_id <> o.owner_id),
+daily_sent AS (
+  SELECT user_id, CAST(coalesce(received, date) AS DATE) AS dt,
+         recipient_correspondent_id AS correspondent_id,
+         min(recipient_correspondent_name) AS correspondent_name,
+         count(*) AS messages_sent
+  FROM outbound_edges GROUP BY 1, 2, 3),
+daily_received AS (
+  SELECT user_id, CAST(coalesce(received, date) AS DATE) AS dt,
+         from_correspondent_id AS correspondent_id,
+         min(from_correspondent_name) AS correspondent_name,
+         count(*) AS messages_received
+  FROM inbound_messages GROUP BY 1, 2, 3),
+daily_exchanged AS (
+  SELECT coalesce(s.user_id, r.user_id) AS user_id,
+         coalesce(s.dt, r.dt) AS dt,
+         coalesce(s.correspondent_id, r.correspondent_id) AS correspondent_id,
+         coalesce(s.correspondent_name, r.correspondent_name) AS correspondent_name,
+         coalesce(s.messages_sent, 0) AS messages_sent,
+         coalesce(r.messages_received, 0) AS messages_received,
+         coalesce(s.messages_sent, 0) + coalesce(r.messages_received, 0) AS messages_exchanged
+  FROM daily_sent s FULL JOIN daily_received r
+    ON s.user_id = r.user_id AND s.dt = r.dt AND s.correspondent_id = r.correspondent_id),
+first_last_received AS (
+  SELECT user_id, from_correspondent_id AS correspondent_id,
+         min(from_correspondent_name) AS correspondent_name,
+         min(coalesce(received, date)) AS first_received,
+         max(coalesce(received, date)) AS last_received
+  FROM inbound_messages GROUP BY 1, 2),
+first_last_sent AS (
+  SELECT user_id, recipient_correspondent_id AS correspondent_id,
+         min(recipient_correspondent_name) AS correspondent_name,
+         min(coalesce(received, date)) AS first_sent,
+         max(coalesce(received, date)) AS last_sent
+  FROM outbound_edges GROUP BY 1, 2)
+"""
+
+
+def exchanged_since_cte(name: str, start: str) -> str:
+    return f"""
+{name} AS (
+  SELECT user_id, correspondent_id, min(correspondent_name) AS correspondent_name,
+         sum(messages_sent) AS messages_sent, sum(messages_received) AS messages_received,
+         sum(messages_exchanged) AS messages_exchanged
+  FROM daily_exchanged WHERE dt >= DATE '{start}'
+  GROUP BY 1, 2),
+{name}_ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY user_id ORDER BY messages_exchanged DESC) AS INTEGER)
+            AS mx_rank
+  FROM {name})"""
+
+
+def with_directory(*extra_ctes: str) -> str:
+    parts = [DIRECTORY_CTES.strip()] + [c.strip() for c in extra_ctes]
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+def top_correspondents_sql(start: str, k: int = 75, min_sent: int = 5) -> str:
+    return with_directory(exchanged_since_cte("since", start)) + f"""
+SELECT user_id, correspondent_name, messages_sent, messages_received, messages_exchanged,
+       last_contact
+FROM (
+  SELECT s.user_id, s.correspondent_name, s.messages_sent, s.messages_received,
+         s.messages_exchanged,
+         CASE WHEN r.last_received > t.last_sent THEN r.last_received
+              ELSE t.last_sent END AS last_contact,
+         row_number() OVER (PARTITION BY s.user_id
+                            ORDER BY s.messages_exchanged DESC, s.correspondent_name) AS pos
+  FROM since s
+  JOIN first_last_received r USING (user_id, correspondent_id)
+  JOIN first_last_sent t USING (user_id, correspondent_id)
+  WHERE s.messages_sent > {min_sent}) x
+WHERE pos <= {k}
+"""
