@@ -42,3 +42,105 @@ def top_correspondents(since: DataFrame, first_last_recv: DataFrame, first_last_
     return (cand.withColumn("_pos", F.row_number().over(w))
             .where(F.col("_pos") <= k)
             .select(*TOP_COLUMNS))
+
+
+STATS_COLUMNS = [
+    "user_id", "correspondent_id", "correspondent_name", "sent_1y", "received_1y",
+    "exchanged_1y", "rank_1y", "total_sent", "total_received", "total_exchanged",
+    "max_mx_trailing30", "max_mx_trailing90", "historical_rank", "top_daily_rank",
+    "recv_sent_ratio", "first_sent", "first_received", "first_contact", "last_sent",
+    "last_received", "last_contact", "owed_mail", "days_owed",
+]
+
+
+def correspondent_stats(all_time: DataFrame, one_year: DataFrame, peaks: DataFrame,
+                        first_last_snt: DataFrame, first_last_recv: DataFrame,
+                        as_of: str) -> DataFrame:
+    """All-time and one-year statistics, peaks, contact times and mail owed.
+
+    ``all_time`` and ``one_year`` are ``exchanged_since`` results (since 1980
+    and since one calendar year before ``as_of``).  The base set is every
+    correspondent with mail since 1980; the other parts are left-joined by id
+    and stay NULL when absent.  ``as_of`` does not hide later mail.
+    """
+    key = ["user_id", "correspondent_id"]
+    base = all_time.select(
+        *key, "correspondent_name",
+        F.col("messages_sent").alias("total_sent"),
+        F.col("messages_received").alias("total_received"),
+        F.col("messages_exchanged").alias("total_exchanged"),
+        F.when(F.col("messages_sent") != 0,
+               F.col("messages_received").cast("double") / F.col("messages_sent"))
+        .alias("recv_sent_ratio"))
+    year = one_year.select(*key,
+                           F.col("messages_sent").alias("sent_1y"),
+                           F.col("messages_received").alias("received_1y"),
+                           F.col("messages_exchanged").alias("exchanged_1y"),
+                           F.col("mx_rank").alias("rank_1y"))
+    peak = peaks.select(*key, "max_mx_trailing30", "max_mx_trailing90", "historical_rank",
+                        "top_daily_rank")
+    snt = first_last_snt.select(*key, "first_sent", "last_sent")
+    rcv = first_last_recv.select(*key, "first_received", "last_received")
+    as_of_day = F.to_date(F.lit(as_of))
+    owed = F.col("last_received") > F.col("last_sent")
+    return (base.join(year, on=key, how="left")
+            .join(peak, on=key, how="left")
+            .join(snt, on=key, how="left")
+            .join(rcv, on=key, how="left")
+            .withColumn("first_contact", first_contact())
+            .withColumn("last_contact", last_contact())
+            .withColumn("owed_mail", owed)
+            .withColumn("days_owed",
+                        F.when(owed, F.datediff(as_of_day, F.to_date("last_received")))
+                        .otherwise(F.lit(0)).cast("int"))
+            .select(*STATS_COLUMNS)
+            .orderBy(F.col("max_mx_trailing90").desc_nulls_last(), "user_id", "correspondent_id"))
+
+
+def owed_mail_detail(stats: DataFrame, max_days: int = 180) -> DataFrame:
+    """People who wrote last, fewer than ``max_days`` days ago."""
+    return (stats.where(F.col("owed_mail") & (F.col("days_owed") < max_days))
+            .select("user_id", "correspondent_id", "correspondent_name", "max_mx_trailing90",
+                    "last_sent", "last_received", "days_owed"))
+
+
+def owed_mail(detail: DataFrame) -> DataFrame:
+    """The user-facing owed-mail list."""
+    return detail.select("user_id", "correspondent_name", "last_sent", "last_received")
+
+
+RANK_DROP_COLUMNS = ["user_id", "correspondent_id", "correspondent_name", "current_rank",
+                     "historical_rank", "rank_drop", "last_sent", "last_sent_days",
+                     "last_received"]
+
+
+def rank_drop(stats: DataFrame, as_of: str) -> DataFrame:
+    """One-year rank minus historical rank, and days since the owner last wrote."""
+    as_of_day = F.to_date(F.lit(as_of))
+    return stats.select(
+        "user_id", "correspondent_id", "correspondent_name",
+        F.col("rank_1y").alias("current_rank"),
+        "historical_rank",
+        (F.col("rank_1y") - F.col("historical_rank")).cast("int").alias("rank_drop"),
+        "last_sent",
+        F.datediff(as_of_day, F.to_date("last_sent")).cast("int").alias("last_sent_days"),
+        "last_received")
+
+
+def lost_touch(drops: DataFrame, min_days: int = 60) -> DataFrame:
+    """People whose rank fell or vanished, not written to for over ``min_days``."""
+    fell = (F.col("rank_drop") > 0) | F.col("rank_drop").isNull()
+    return (drops.where(fell & (F.col("last_sent_days") > min_days))
+            .orderBy(F.col("rank_drop").desc_nulls_last(), F.col("historical_rank").asc(),
+                     "user_id", "correspondent_id"))
+
+
+def top_ranked_series(ranked_series: DataFrame, one_year: DataFrame, k: int = 5) -> DataFrame:
+    """Full ranked history of everyone whose one-year rank is at most ``k``.
+
+    The daily ranks were computed over all correspondents first; the
+    restriction is a semi join afterwards, so it does not change them.
+    """
+    top = one_year.where(F.col("mx_rank") <= k).select("user_id", "correspondent_id")
+    return (ranked_series.join(top, on=["user_id", "correspondent_id"], how="left_semi")
+            .orderBy("user_id", "dt", "daily_rank", "correspondent_id"))

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from correspond.functions.persist import materialize
-from correspond.operators import activity, identity
+from correspond.operators import activity, identity, series
 from correspond.sources.tables import read_table
 
 
@@ -158,3 +158,18 @@ class Mailbox:
     @cached_property
     def date_range(self) -> DataFrame:
         return activity.mailbox_date_range(self.messages)
+
+    # -- series --------------------------------------------------------------
+    @cached_property
+    def dense_grid(self) -> DataFrame:
+        return series.dense_daily_grid(self.daily_exchanged, self.date_range)
+
+    @cached_property
+    def trailing(self) -> DataFrame:
+        return series.trailing_series(self.dense_grid)
+
+    def ranked_series(self, rank_from: str = "2006-01-01") -> DataFrame:
+        return series.daily_rank_series(self.trailing, rank_from)
+
+    def peaks(self, rank_from: str = "2006-01-01") -> DataFrame:
+        return series.historical_peaks(self.ranked_series(rank_from))
