@@ -1,0 +1,91 @@
+"""An append-only store of fact tables with all-or-nothing batches.
+
+Plain Parquet has no multi-table transaction, so each load batch writes its
+messages, recipients and failures into fresh folders
+``<root>/<table>/batch=<id>/attempt=<token>/`` and then appends one commit
+record to ``<root>/_commits``.  Readers see only folders named by a commit
+record, so both facts of a batch become visible together, and a batch whose
+writer died half way is simply never read.  Nothing is ever deleted or
+overwritten: a retried batch writes under a new attempt token.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from correspond.sources.tables import SCHEMAS
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("tables", T.ArrayType(T.StringType())),
+])
+
+FACT_TABLES = ("messages", "recipients", "failures")
+
+
+class FactStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _commit_path(self) -> str:
+        return os.path.join(self.root, "_commits")
+
+    def commits(self) -> list[tuple[int, str, list[str]]]:
+        """(batch, attempt, tables) of every committed batch, first commit per batch."""
+        try:
+            df = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_path())
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        rows = (df.groupBy("batch")
+                .agg(F.min_by(F.struct("attempt", "tables"), "committed_at").alias("c"))
+                .select("batch", "c.attempt", "c.tables").collect())
+        return sorted((r["batch"], r["attempt"], list(r["tables"] or [])) for r in rows)
+
+    def committed_batches(self) -> set[int]:
+        return {b for b, _, _ in self.commits()}
+
+    def read(self, table: str) -> DataFrame:
+        """The committed rows of ``table``; empty with the table's schema when none."""
+        schema = SCHEMAS[table]
+        paths = [self._folder(table, b, a) for b, a, tables in self.commits() if table in tables]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _folder(self, table: str, batch: int, attempt: str) -> str:
+        return os.path.join(self.root, table, f"batch={batch}", f"attempt={attempt}")
+
+    def append(self, batch: int, frames: dict[str, DataFrame], committed_at) -> bool:
+        """Write one batch of tables and commit it; False when already committed.
+
+        The data is written first, each table to its own fresh folder; the
+        commit record is appended last.
+        """
+        if batch in self.committed_batches():
+            return False
+        attempt = uuid.uuid4().hex
+        written = []
+        for table, df in frames.items():
+            schema = SCHEMAS[table]
+            df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]) \
+                .write.mode("errorifexists").parquet(self._folder(table, batch, attempt))
+            written.append(table)
+        record = self.spark.createDataFrame(
+            [(int(batch), attempt, None, written)], COMMIT_SCHEMA
+        ).withColumn("committed_at", F.lit(committed_at).cast("timestamp"))
+        record.coalesce(1).write.mode("append").json(self._commit_path())
+        return True
+
+    def next_batch(self) -> int:
+        done = self.committed_batches()
+        return (max(done) + 1) if done else 0
