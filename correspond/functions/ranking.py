@@ -33,11 +33,11 @@ def rank_desc(df: DataFrame, group_cols: list[str], value_col: str, out_col: str
     return df.join(hist, on=[*group_cols, value_col], how="inner")
 
 
-def ordinal_ids(df: DataFrame, group_cols: list[str], order_col: str, out_col: str,
+def ordinal_ids(df: DataFrame, group_cols: list[str], order_col: str | list[str], out_col: str,
                 partitions: int | None = None) -> DataFrame:
     """Number rows 1..n within each group in ascending ``order_col`` order.
 
-    Rows must be distinct on (group, order_col).  The rows are range
+    Rows must be distinct on (group, order columns).  The rows are range
     partitioned and sorted on (group, order); each row's position inside its
     partition comes from ``monotonically_increasing_id``.  A small table of
     (partition, group) counts gives each group's offset in earlier partitions,
@@ -45,7 +45,8 @@ def ordinal_ids(df: DataFrame, group_cols: list[str], order_col: str, out_col: s
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, order_col]
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    keys = [*group_cols, *order_cols]
     placed = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
                 .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
                 .withColumn("_oid", F.monotonically_increasing_id()))

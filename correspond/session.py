@@ -33,9 +33,12 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, app_name: str = "correspond",
                   shuffle_partitions: int | None = None,
                   driver_memory: str | None = None,
+                  checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     if driver_memory:
@@ -72,16 +75,37 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     Intended for tests and single-machine runs, which pass a fresh scratch
     folder as ``fallback``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
+        sc.setCheckpointDir(fallback)
         root = fallback
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return str(root)
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for job outputs and lineage cuts: ``spark.checkpoint.dir``.
+
+    When it is unset and the session runs in local mode, a fresh folder is
+    created and configured for this session; on a cluster an unset
+    checkpoint folder is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(str(root))
+        return str(root)
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    import tempfile
+    fallback = tempfile.mkdtemp(prefix="correspond-")
+    return ensure_checkpoint_dir(spark, fallback)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unique folder name under the shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    """A new, unique folder name under the shared work folder."""
+    return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")

@@ -1,0 +1,73 @@
+"""Tables replaced as a whole, several at once, by publishing a new version.
+
+A version writes every member table to its own fresh folder and then appends
+one commit record; readers take the latest committed version.  Replacing the
+directory's names and emails tables together is one version, so no reader
+sees one new table with the other old.  Old versions stay until an operator
+removes them; nothing is deleted in place.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("tables", T.ArrayType(T.StringType())),
+])
+
+
+class VersionedTables:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _commits(self):
+        try:
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(
+                os.path.join(self.root, "_commits")).collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return sorted((r["version"], r["attempt"], list(r["tables"] or [])) for r in rows)
+
+    def latest_version(self) -> int | None:
+        commits = self._commits()
+        return commits[-1][0] if commits else None
+
+    def _folder(self, table: str, version: int, attempt: str) -> str:
+        return os.path.join(self.root, table, f"version={version}", f"attempt={attempt}")
+
+    def publish(self, frames: dict[str, DataFrame], version: int | None = None,
+                sort_by: dict[str, list[str]] | None = None) -> int:
+        """Write all ``frames`` as one new version; returns its number."""
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
+        elif version in {v for v, _, _ in self._commits()}:
+            return version
+        attempt = uuid.uuid4().hex
+        for name, df in frames.items():
+            out = df
+            if sort_by and name in sort_by:
+                out = out.sortWithinPartitions(*sort_by[name])
+            out.write.mode("errorifexists").parquet(self._folder(name, version, attempt))
+        self.spark.createDataFrame([(int(version), attempt, list(frames))], _COMMIT_SCHEMA) \
+            .coalesce(1).write.mode("append").json(os.path.join(self.root, "_commits"))
+        return version
+
+    def read(self, table: str, version: int | None = None) -> DataFrame | None:
+        commits = self._commits()
+        if version is not None:
+            commits = [c for c in commits if c[0] == version]
+        for v, attempt, tables in reversed(commits):
+            if table in tables:
+                return self.spark.read.parquet(self._folder(table, v, attempt))
+        return None
