@@ -29,18 +29,34 @@ EDGE_COLUMNS = RESOLVED_MESSAGE_COLUMNS + [
 ]
 
 
-def _sender_lookup(dir_df: DataFrame) -> DataFrame:
-    return dir_df.select("user_id",
-                         F.col("email_address").alias("_from_addr"),
-                         F.col("correspondent_id").alias("from_correspondent_id"),
-                         F.col("correspondent_name").alias("from_correspondent_name"))
+def flag_owner(dir_df: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The directory with ``is_owner``: the row's name is the account's real name.
 
+    The owner's correspondent is the one named like the account holder, so
+    the flag travels with every address and no join on the tenant alone is
+    needed later (such a join would send a whole tenant to one task).
+    """
+    names = (accounts.where(F.col("real_name").isNotNull())
+             .select(F.col("id").alias("user_id"), F.col("real_name").alias("correspondent_name"),
+                     F.lit(True).alias("_owner")).dropDuplicates(["user_id", "correspondent_name"]))
+    return (dir_df.join(names, on=["user_id", "correspondent_name"], how="left")
+            .withColumn("is_owner", F.coalesce("_owner", F.lit(False))).drop("_owner"))
+
+
+def _sender_lookup(flagged: DataFrame) -> DataFrame:
+    return flagged.select("user_id",
+                          F.col("email_address").alias("_from_addr"),
+                          F.col("correspondent_id").alias("from_correspondent_id"),
+                          F.col("correspondent_name").alias("from_correspondent_name"),
+                          F.col("is_owner").alias("_from_owner"))
 
-def _recipient_lookup(dir_df: DataFrame) -> DataFrame:
-    return dir_df.select("user_id",
-                         F.col("email_address").alias("_to_addr"),
-                         F.col("correspondent_id").alias("recipient_correspondent_id"),
-                         F.col("correspondent_name").alias("recipient_correspondent_name"))
+
+def _recipient_lookup(flagged: DataFrame) -> DataFrame:
+    return flagged.select("user_id",
+                          F.col("email_address").alias("_to_addr"),
+                          F.col("correspondent_id").alias("recipient_correspondent_id"),
+                          F.col("correspondent_name").alias("recipient_correspondent_name"),
+                          F.col("is_owner").alias("_to_owner"))
 
 
 def owner_ids(ids: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -51,55 +67,78 @@ def owner_ids(ids: DataFrame, accounts: DataFrame) -> DataFrame:
         .select("user_id", F.col("correspondent_id").alias("owner_id"))
 
 
-def resolved_messages(messages: DataFrame, dir_df: DataFrame) -> DataFrame:
-    """Messages with the sender's correspondent; unknown senders drop out."""
+def _resolved_flagged(messages: DataFrame, flagged: DataFrame) -> DataFrame:
     m = messages.withColumn("_from_addr", F.lower("from_email_address"))
-    return (m.join(_sender_lookup(dir_df), on=["user_id", "_from_addr"], how="inner")
-            .select(*RESOLVED_MESSAGE_COLUMNS))
+    return m.join(_sender_lookup(flagged), on=["user_id", "_from_addr"], how="inner") \
+        .drop("_from_addr")
 
 
-def _recipients_resolved(recipients: DataFrame, dir_df: DataFrame) -> DataFrame:
+def resolved_messages(messages: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Messages with the sender's correspondent; unknown senders drop out."""
+    return _resolved_flagged(messages, flagged).select(*RESOLVED_MESSAGE_COLUMNS)
+
+
+def _recipients_resolved(recipients: DataFrame, flagged: DataFrame) -> DataFrame:
     r = recipients.select("user_id", "message_id", "recipient_real_name",
                           "recipient_email_address", "recipient_type",
                           F.lower("recipient_email_address").alias("_to_addr"))
-    return (r.join(_recipient_lookup(dir_df), on=["user_id", "_to_addr"], how="inner")
+    return (r.join(_recipient_lookup(flagged), on=["user_id", "_to_addr"], how="inner")
             .drop("_to_addr"))
 
 
-def resolved_edges(resolved_msgs: DataFrame, recipients: DataFrame, dir_df: DataFrame) -> DataFrame:
+def resolved_edges(messages: DataFrame, recipients: DataFrame, flagged: DataFrame) -> DataFrame:
     """Each resolved message paired with each of its resolved recipient rows."""
-    rr = _recipients_resolved(recipients, dir_df)
-    return (resolved_msgs.join(rr, on=["user_id", "message_id"], how="inner")
+    rr = _recipients_resolved(recipients, flagged)
+    return (resolved_messages(messages, flagged).join(rr, on=["user_id", "message_id"],
+                                                      how="inner")
             .select(*EDGE_COLUMNS))
 
 
-def inbound_messages(resolved_msgs: DataFrame, recipients: DataFrame, dir_df: DataFrame,
-                     owners: DataFrame) -> DataFrame:
+def inbound_messages(messages: DataFrame, recipients: DataFrame,
+                     flagged: DataFrame) -> DataFrame:
     """Messages from someone else that list the owner, once per message row."""
-    owner_addrs = (dir_df.join(owners, on="user_id", how="inner")
-                   .where(F.col("correspondent_id") == F.col("owner_id"))
+    owner_addrs = (flagged.where(F.col("is_owner"))
                    .select("user_id", F.col("email_address").alias("_to_addr")))
     to_owner = (recipients.select("user_id", "message_id",
                                   F.lower("recipient_email_address").alias("_to_addr"))
                 .join(owner_addrs, on=["user_id", "_to_addr"], how="left_semi")
                 .select("user_id", "message_id"))
-    return (resolved_msgs.join(owners, on="user_id", how="inner")
-            .where(F.col("from_correspondent_id") != F.col("owner_id"))
+    return (_resolved_flagged(messages, flagged)
+            .where(~F.col("_from_owner"))
             .join(to_owner, on=["user_id", "message_id"], how="left_semi")
             .select(*RESOLVED_MESSAGE_COLUMNS))
 
 
-def outbound_edges(resolved_msgs: DataFrame, recipients: DataFrame, dir_df: DataFrame,
-                   owners: DataFrame) -> DataFrame:
-    """Recipient edges of the owner's messages, the owner as recipient excluded."""
-    sent = (resolved_msgs.join(owners, on="user_id", how="inner")
-            .where(F.col("from_correspondent_id") == F.col("owner_id")))
-    rr = _recipients_resolved(recipients, dir_df)
+def outbound_edges(messages: DataFrame, recipients: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Recipient edges of the owner's messages, the owner as recipient excluded.
+
+    The owner's messages are selected before the fact-to-fact join.
+    """
+    sent = _resolved_flagged(messages, flagged).where(F.col("_from_owner"))
+    rr = _recipients_resolved(recipients, flagged).where(~F.col("_to_owner"))
     return (sent.join(rr, on=["user_id", "message_id"], how="inner")
-            .where(F.col("recipient_correspondent_id") != F.col("owner_id"))
             .select(*EDGE_COLUMNS))
 
 
+def activity(inbound: DataFrame, outbound: DataFrame) -> DataFrame:
+    """One row per counted event: outbound edges and inbound messages.
+
+    Columns: user_id, correspondent_id, correspondent_name, event_time, dt,
+    _sent (1 for an outbound edge) and _recv (1 for an inbound message).
+    Totals, first and last times of both directions then come from one
+    aggregation instead of joins between per-direction aggregates.
+    """
+    sent = outbound.select(
+        "user_id", F.col("recipient_correspondent_id").alias("correspondent_id"),
+        F.col("recipient_correspondent_name").alias("correspondent_name"),
+        event_time().alias("event_time"), F.lit(1).alias("_sent"), F.lit(0).alias("_recv"))
+    recv = inbound.select(
+        "user_id", F.col("from_correspondent_id").alias("correspondent_id"),
+        F.col("from_correspondent_name").alias("correspondent_name"),
+        event_time().alias("event_time"), F.lit(0).alias("_sent"), F.lit(1).alias("_recv"))
+    return sent.unionByName(recv).withColumn("dt", F.to_date("event_time"))
+
+
 def daily_sent(outbound: DataFrame) -> DataFrame:
     """Outbound edges per event day and recipient correspondent."""
     return (outbound
@@ -118,25 +157,14 @@ def daily_received(inbound: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages_received")))
 
 
-def daily_exchanged(inbound: DataFrame, outbound: DataFrame) -> DataFrame:
+def daily_exchanged(events: DataFrame) -> DataFrame:
     """Sent and received counts per correspondent and day, a missing side 0.
 
-    Computed as one aggregation over the union of both directions instead of
-    a full join of two aggregates.  An undated message never merges with the
-    other direction, so the direction joins the key when the day is NULL.
+    One aggregation over the activity table.  An undated message never merges
+    with the other direction, so the direction joins the key when the day is
+    NULL.
     """
-    sent = outbound.select(
-        "user_id", event_day().alias("dt"),
-        F.col("recipient_correspondent_id").alias("correspondent_id"),
-        F.col("recipient_correspondent_name").alias("correspondent_name"),
-        F.lit(1).alias("_sent"), F.lit(0).alias("_recv"))
-    recv = inbound.select(
-        "user_id", event_day().alias("dt"),
-        F.col("from_correspondent_id").alias("correspondent_id"),
-        F.col("from_correspondent_name").alias("correspondent_name"),
-        F.lit(0).alias("_sent"), F.lit(1).alias("_recv"))
-    both = sent.unionByName(recv).withColumn(
-        "_undated_side", F.when(F.col("dt").isNull(), F.col("_sent")))
+    both = events.withColumn("_undated_side", F.when(F.col("dt").isNull(), F.col("_sent")))
     return (both.groupBy("user_id", "dt", "correspondent_id", "correspondent_name",
                          "_undated_side")
             .agg(F.sum("_sent").cast("long").alias("messages_sent"),

@@ -228,3 +228,18 @@ def sample_name_counts(counts: DataFrame, fraction: float = 0.01, n: int = 100,
     u = (F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30))
     kept = counts.where(u < F.lit(fraction)).withColumn("_u", u)
     return kept.orderBy("_u", *counts.columns).limit(n).drop("_u")
+
+
+def normalize_sender_names(messages: DataFrame) -> DataFrame:
+    """Sender names with the 'Last, First' rule applied, addresses as written."""
+    return messages.select("user_id", "message_id",
+                           rewrite_last_first(F.col("from_real_name")).alias("from_real_name"),
+                           "from_email_address")
+
+
+def normalize_recipient_names(recipients: DataFrame) -> DataFrame:
+    """Recipient names with the 'Last, First' rule applied, addresses as written."""
+    return recipients.select(
+        "user_id", "message_id",
+        rewrite_last_first(F.col("recipient_real_name")).alias("recipient_real_name"),
+        "recipient_email_address")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from correspond.functions.joins import attach_per_tenant
+
 
 def tenant_ids(spark: SparkSession, tenants: DataFrame | Iterable[int]) -> DataFrame:
     """A one-column (user_id) DataFrame of the chosen tenants."""
@@ -24,8 +26,12 @@ def tenant_ids(spark: SparkSession, tenants: DataFrame | Iterable[int]) -> DataF
 
 
 def tenant_scan(table: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Rows of the chosen tenants, unchanged, repeats kept."""
-    return table.join(tenants.select("user_id"), on="user_id", how="left_semi")
+    """Rows of the chosen tenants, unchanged, repeats kept.
+
+    The tenant set is broadcast after a size check (or salted beyond it), so a
+    large tenant's rows are not hashed into one task.
+    """
+    return attach_per_tenant(table, tenants.select("user_id").distinct(), how="left_semi")
 
 
 def as_of_scan(table: DataFrame, ts) -> DataFrame:
@@ -35,8 +41,8 @@ def as_of_scan(table: DataFrame, ts) -> DataFrame:
 
 def without_tenants(table: DataFrame, tenants: DataFrame, key: str = "user_id") -> DataFrame:
     """``table`` minus the chosen tenants' rows; rows with a NULL tenant stay."""
-    ids = tenants.select(F.col("user_id").alias(key))
-    return table.join(ids, on=key, how="left_anti")
+    ids = tenants.select(F.col("user_id").alias(key)).distinct()
+    return attach_per_tenant(table, ids, key=key, how="left_anti")
 
 
 def progress_without_tenants(events: DataFrame, identities: DataFrame,

@@ -28,14 +28,27 @@ def first_contact(first_sent: str = "first_sent", first_received: str = "first_r
         .otherwise(F.col(first_received))
 
 
-def top_correspondents(since: DataFrame, first_last_recv: DataFrame, first_last_snt: DataFrame,
-                       k: int = 75, min_sent: int = 5) -> DataFrame:
-    """Top ``k`` per tenant by volume in ``since`` (an ``exchanged_since`` result)."""
-    recv = first_last_recv.select("user_id", "correspondent_id", "last_received")
-    sent = first_last_snt.select("user_id", "correspondent_id", "last_sent")
-    cand = (since.where(F.col("messages_sent") > min_sent)
-            .join(recv, on=["user_id", "correspondent_id"], how="inner")
-            .join(sent, on=["user_id", "correspondent_id"], how="inner")
+def top_correspondents(events: DataFrame, start, k: int = 75, min_sent: int = 5) -> DataFrame:
+    """Top ``k`` per tenant by volume since ``start``, from the activity table.
+
+    One aggregation yields, per correspondent, the totals since ``start``,
+    whether mail ever went each way, and the last time each way; candidates
+    were written to more than ``min_sent`` times since ``start`` and have
+    written at some time.
+    """
+    start_col = start if not isinstance(start, str) else F.to_date(F.lit(start))
+    in_window = F.col("dt") >= start_col
+    per = (events.groupBy("user_id", "correspondent_id", "correspondent_name")
+           .agg(F.sum(F.when(in_window, F.col("_sent")).otherwise(0)).alias("messages_sent"),
+                F.sum(F.when(in_window, F.col("_recv")).otherwise(0)).alias("messages_received"),
+                F.max("_sent").alias("_ever_sent"), F.max("_recv").alias("_ever_recv"),
+                F.max(F.when(F.col("_recv") == 1, F.col("event_time"))).alias("last_received"),
+                F.max(F.when(F.col("_sent") == 1, F.col("event_time"))).alias("last_sent")))
+    cand = (per.where((F.col("messages_sent") > min_sent) & (F.col("_ever_sent") == 1)
+                      & (F.col("_ever_recv") == 1))
+            .withColumn("messages_sent", F.col("messages_sent").cast("long"))
+            .withColumn("messages_received", F.col("messages_received").cast("long"))
+            .withColumn("messages_exchanged", F.col("messages_sent") + F.col("messages_received"))
             .withColumn("last_contact", last_contact()))
     w = Window.partitionBy("user_id").orderBy(F.col("messages_exchanged").desc(),
                                               F.col("correspondent_name").asc())

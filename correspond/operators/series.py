@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from correspond.functions.joins import attach_per_tenant
 from correspond.functions.ranking import rank_desc
 
 CALENDAR_START = "1970-01-01"
@@ -66,20 +67,28 @@ def mailbox_calendar(date_range: DataFrame) -> DataFrame:
 
 
 def dense_daily_grid(daily: DataFrame, date_range: DataFrame) -> DataFrame:
-    """Every correspondent with any activity on every mailbox day, zero-filled."""
+    """Every correspondent with any activity on every mailbox day, zero-filled.
+
+    Each correspondent's dated counts are gathered into a map (at most one
+    entry per calendar day), the tenant's span is attached with a
+    size-checked broadcast, and the days are generated from the map where the
+    correspondent's row lives.  The grid comes out partitioned by
+    (user_id, correspondent_id), which the trailing windows use as is.
+    """
     lo, hi = _clipped_range(F.col("min_date"), F.col("max_date"))
     spans = (date_range.select("user_id", lo.alias("lo"), hi.alias("hi"))
              .where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))))
-    people = daily.select("user_id", "correspondent_id", "correspondent_name").distinct()
-    grid = (people.join(spans, on="user_id", how="inner")
-            .select("user_id", "correspondent_id", "correspondent_name",
-                    F.explode(F.sequence("lo", "hi")).alias("dt")))
-    dated = (daily.where(F.col("dt").isNotNull())
-             .select("user_id", "correspondent_id", "dt", "messages_exchanged"))
-    return (grid.join(dated, on=["user_id", "correspondent_id", "dt"], how="left")
-            .select("user_id", "correspondent_id", "correspondent_name", "dt",
-                    F.coalesce("messages_exchanged", F.lit(0)).cast("long")
-                    .alias("messages_exchanged")))
+    per = (daily.groupBy("user_id", "correspondent_id")
+           .agg(F.max("correspondent_name").alias("correspondent_name"),
+                F.map_from_entries(F.collect_list(F.when(
+                    F.col("dt").isNotNull(),
+                    F.struct("dt", F.col("messages_exchanged").cast("long"))))).alias("_days")))
+    days = F.transform(F.sequence("lo", "hi"), lambda d: F.struct(
+        d.alias("dt"),
+        F.coalesce(F.try_element_at(F.col("_days"), d), F.lit(0)).cast("long")
+        .alias("messages_exchanged")))
+    return (attach_per_tenant(per, spans)
+            .select("user_id", "correspondent_id", "correspondent_name", F.inline(days)))
 
 
 def trailing_series(grid: DataFrame) -> DataFrame:

@@ -121,3 +121,15 @@ def message_lookup(spark: SparkSession, folder: str, wanted: DataFrame | None =
     if wanted is None:
         wanted = read_table(spark, folder, "messages").select("user_id", "message_id")
     return headers.lookup_messages(headers.extract(raw), wanted)
+
+
+def extract_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One parsed record per landed header record: ids, times, decoded subject,
+    address lists and the quarantine reason (NULL when the record is good)."""
+    ex = _extracted(spark, folder)
+    return ex.select("user_id", "uid", "message_id", "thread_id", "msg_uid", "landed_at",
+                     "date", "received", F.col("decoded.subject").alias("subject"),
+                     F.col("decoded.from_list").alias("from_list"),
+                     F.col("decoded.to_list").alias("to_list"),
+                     F.col("decoded.cc_list").alias("cc_list"),
+                     F.col("decoded.bcc_list").alias("bcc_list"), "error")

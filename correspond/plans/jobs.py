@@ -191,8 +191,7 @@ def first_last_sent(spark, folder):
 def top_correspondents(spark, folder, start: str = ALL_TIME_START, k: int = TOP_K):
     """The flagship report: top ``k`` correspondents per tenant since ``start``."""
     mb = _mailbox(spark, folder)
-    return reports.top_correspondents(mb.exchanged_since(start), mb.first_last_received,
-                                      mb.first_last_sent, k=k)
+    return reports.top_correspondents(mb.activity, start, k=k)
 
 
 def top_correspondents_1y(spark, folder, as_of: str = AS_OF, k: int = TOP_K):
@@ -270,7 +269,8 @@ def _named(spark, folder, name):
 
 def correspondent_daily(spark, folder, name: str | None = None):
     mb, name = _named(spark, folder, name)
-    return correspondent.correspondent_daily(mb.inbound, mb.outbound, name)
+    one = mb.restricted_to(name)
+    return correspondent.correspondent_daily(one.inbound, one.outbound, name)
 
 
 def correspondent_weekly(spark, folder, name: str | None = None):
@@ -287,15 +287,40 @@ def direction_series(spark, folder, name: str | None = None):
 
 def correspondent_threads(spark, folder, name: str | None = None):
     mb, name = _named(spark, folder, name)
-    return correspondent.correspondent_threads(mb.inbound, name)
+    return correspondent.correspondent_threads(mb.restricted_to(name).inbound, name)
 
 
 def messages_from_correspondent(spark, folder, name: str | None = None):
     mb, name = _named(spark, folder, name)
-    return correspondent.messages_from_correspondent(mb.inbound, name)
+    return correspondent.messages_from_correspondent(mb.restricted_to(name).inbound, name)
 
 
 def directory_rebuild_preview(spark, folder):
     """The computed directory (the stored form is written by ``directory_rebuild``)."""
     return _mailbox(spark, folder).computed_directory
 
+
+
+def distinct_senders(spark, folder):
+    """Lower-cased addresses seen as senders, per tenant."""
+    return identity.distinct_senders(_mailbox(spark, folder).sender_pairs)
+
+
+def distinct_recipients(spark, folder):
+    """Lower-cased addresses seen as recipients, per tenant."""
+    return identity.distinct_recipients(_mailbox(spark, folder).recipient_pairs)
+
+
+def distinct_names(spark, folder):
+    """The distinct best display names per tenant, before ids are assigned."""
+    return _mailbox(spark, folder).best_names.select("user_id", "correspondent_name").distinct()
+
+
+def normalize_sender_names(spark, folder):
+    """Sender (name, address) per message row after the 'Last, First' rewrite."""
+    return identity.normalize_sender_names(_mailbox(spark, folder).messages)
+
+
+def normalize_recipient_names(spark, folder):
+    """Recipient (name, address) per recipient row after the 'Last, First' rewrite."""
+    return identity.normalize_recipient_names(_mailbox(spark, folder).recipients)

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from correspond.functions.persist import materialize
 from correspond.operators import activity, identity, series
@@ -27,6 +28,7 @@ class Mailbox:
     accounts: DataFrame
     identities: DataFrame
     stored_directory: DataFrame | None = field(default=None)
+    flagged_override: DataFrame | None = field(default=None)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Mailbox":
@@ -109,27 +111,50 @@ class Mailbox:
             .distinct()
 
     # -- resolved views ------------------------------------------------------
+    @cached_property
+    def flagged_directory(self) -> DataFrame:
+        """The directory with the owner flag of each address."""
+        if self.flagged_override is not None:
+            return self.flagged_override
+        return activity.flag_owner(self.directory, self.accounts)
+
+    def restricted_to(self, name: str) -> "Mailbox":
+        """A view of this mailbox resolving only ``name`` and the owner.
+
+        Reports about one correspondent need no other directory rows; with
+        the directory cut down first, the fact joins meet a tiny lookup
+        instead of every correspondent.  Counts involving ``name`` are
+        unchanged.
+        """
+        flagged = self.flagged_directory.where(
+            (F.col("correspondent_name") == F.lit(name)) | F.col("is_owner"))
+        return Mailbox(self.messages, self.recipients, self.accounts, self.identities,
+                       stored_directory=self.directory, flagged_override=flagged)
+
     @cached_property
     def owners(self) -> DataFrame:
         return activity.owner_ids(self.directory_ids, self.accounts)
 
     @cached_property
     def resolved_messages(self) -> DataFrame:
-        return activity.resolved_messages(self.messages, self.directory)
+        return activity.resolved_messages(self.messages, self.flagged_directory)
 
     @cached_property
     def resolved_edges(self) -> DataFrame:
-        return activity.resolved_edges(self.resolved_messages, self.recipients, self.directory)
+        return activity.resolved_edges(self.messages, self.recipients, self.flagged_directory)
 
     @cached_property
     def inbound(self) -> DataFrame:
-        return activity.inbound_messages(self.resolved_messages, self.recipients,
-                                         self.directory, self.owners)
+        return activity.inbound_messages(self.messages, self.recipients, self.flagged_directory)
 
     @cached_property
     def outbound(self) -> DataFrame:
-        return activity.outbound_edges(self.resolved_messages, self.recipients,
-                                       self.directory, self.owners)
+        return activity.outbound_edges(self.messages, self.recipients, self.flagged_directory)
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """Outbound edges and inbound messages as one table of counted events."""
+        return activity.activity(self.inbound, self.outbound)
 
     # -- activity ------------------------------------------------------------
     @cached_property
@@ -142,7 +167,7 @@ class Mailbox:
 
     @cached_property
     def daily_exchanged(self) -> DataFrame:
-        return activity.daily_exchanged(self.inbound, self.outbound)
+        return activity.daily_exchanged(self.activity)
 
     @cached_property
     def first_last_received(self) -> DataFrame:

@@ -466,3 +466,15 @@ MESSAGES_FROM_CORRESPONDENT_SQL = with_directory(_CHOSEN_CTE) + """
 SELECT user_id, thread_id, message_id, received, substring(subject, 1, 95) AS subject
 FROM inbound_messages WHERE from_correspondent_name = (SELECT name FROM chosen)
 ORDER BY received DESC NULLS FIRST"""
+DISTINCT_SENDERS_SQL = with_directory() + (
+    "SELECT DISTINCT user_id, email_address FROM sender_name_pairs")
+DISTINCT_RECIPIENTS_SQL = with_directory() + (
+    "SELECT DISTINCT user_id, email_address FROM recipient_name_pairs")
+DISTINCT_NAMES_SQL = with_directory() + "SELECT DISTINCT user_id, correspondent_name FROM best_names"
+NORMALIZE_SENDER_NAMES_SQL = f"""
+SELECT user_id, message_id, {_rewrite('from_real_name')} AS from_real_name, from_email_address
+FROM messages"""
+NORMALIZE_RECIPIENT_NAMES_SQL = f"""
+SELECT user_id, message_id, {_rewrite('recipient_real_name')} AS recipient_real_name,
+       recipient_email_address
+FROM recipients"""

@@ -300,7 +300,7 @@ def report_bundle(spark, folder, as_of: str = AS_OF):
     """
     mb = Mailbox.from_folder(spark, folder)
     year = mb.exchanged_since(one_year_start(as_of))
-    top = reports.top_correspondents(year, mb.first_last_received, mb.first_last_sent, TOP_K)
+    top = reports.top_correspondents(mb.activity, one_year_start(as_of), TOP_K)
     stats = reports.correspondent_stats(mb.exchanged_since("1980-01-01"), year,
                                         mb.peaks(RANK_FROM), mb.first_last_sent,
                                         mb.first_last_received, as_of)
@@ -339,8 +339,7 @@ def nightly_refresh(spark, folder, now: str = NOW):
                        maintenance.tenant_scan(mb.identities, stale))
     dstore = _store(spark, "nightly_derived")
     derived.publish_directory(dstore, affected.computed_directory)
-    top = reports.top_correspondents(affected.exchanged_since(one_year_start(now[:10])),
-                                     affected.first_last_received, affected.first_last_sent)
+    top = reports.top_correspondents(affected.activity, one_year_start(now[:10]))
     state = sync.sync_status_report(
         mb.accounts, sync.sync_state(_t(spark, folder, "progress_events"), mb.identities))
     appended = store.read("messages").groupBy("user_id").agg(

@@ -37,19 +37,16 @@ def test_name_ties_pick_the_smaller_name(spark):
 
 
 def test_top_k_threshold_and_ties(spark):
-    since = spark.createDataFrame(
-        [(1, i, f"P{i}", sent, 1, sent + 1, 1) for i, sent in [(1, 5), (2, 6), (3, 6), (4, 9)]],
-        "user_id long, correspondent_id long, correspondent_name string, messages_sent long, "
-        "messages_received long, messages_exchanged long, mx_rank int")
     t = dt.datetime(2015, 1, 1)
-    recv = spark.createDataFrame([(1, i, f"P{i}", t, t) for i in range(1, 5)],
-                                 "user_id long, correspondent_id long, correspondent_name string, "
-                                 "first_received timestamp, last_received timestamp")
-    sent = spark.createDataFrame([(1, i, f"P{i}", t, t) for i in range(1, 5)],
-                                 "user_id long, correspondent_id long, correspondent_name string, "
-                                 "first_sent timestamp, last_sent timestamp")
-    top = reports.top_correspondents(since, recv, sent, k=2).collect()
-    assert [r.correspondent_name for r in top] == ["P4", "P2"]
+    events = []
+    for i, sent in [(1, 5), (2, 6), (3, 6), (4, 9)]:
+        events += [(1, i, f"P{i}", t, 1, 0)] * sent + [(1, i, f"P{i}", t, 0, 1)]
+    events.append((1, 5, "P5", t, 1, 0))
+    df = spark.createDataFrame(events, "user_id long, correspondent_id long, "
+                                       "correspondent_name string, event_time timestamp, "
+                                       "_sent int, _recv int").withColumn("dt", F.to_date("event_time"))
+    top = reports.top_correspondents(df, "2014-01-01", k=2).collect()
+    assert [(r.correspondent_name, r.messages_exchanged) for r in top] == [("P4", 10), ("P2", 7)]
 
 
 def test_rank_desc_equals_rank(spark):
