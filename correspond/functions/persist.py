@@ -27,7 +27,15 @@ def checkpoint_configured(df: DataFrame) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a DataFrame reading the stored result."""
+    """Compute ``df`` once and return a DataFrame reading the stored result.
+
+    Writing a checkpoint runs the plan a second time unless its blocks are
+    cached, so the rows are persisted for the duration of the write.
+    """
     if checkpoint_configured(df):
-        return df.checkpoint(eager=True)
+        held = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return held.checkpoint(eager=True)
+        finally:
+            held.unpersist(blocking=False)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

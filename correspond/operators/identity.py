@@ -126,18 +126,30 @@ def owner_addresses(identities: DataFrame) -> DataFrame:
             .select("user_id", F.lower("email").alias("email_address")).distinct())
 
 
-def best_names(ranked_owner_pairs: DataFrame, identities: DataFrame, accounts: DataFrame) -> DataFrame:
+def top_name_per_address(pairs: DataFrame) -> DataFrame:
+    """The rank-1 name of each address: most used, then the smaller name.
+
+    An aggregation (map-side combined) instead of a ranking window: the
+    minimum of (-count, name) is the first row of the ranking order.
+    """
+    best = F.min(F.struct((-F.col("message_count")).alias("k"),
+                          F.col("correspondent_name").alias("n")))
+    return (pairs.groupBy("user_id", "email_address").agg(best.alias("_b"))
+            .select("user_id", "email_address", F.col("_b.n").alias("correspondent_name")))
+
+
+def best_names(owner_pairs: DataFrame, identities: DataFrame, accounts: DataFrame) -> DataFrame:
     """One best display name per correspondent address.
 
-    The owner's own addresses carry the account's real name; every other
-    address the owner wrote to carries its rank-1 name.
+    ``owner_pairs`` are the name pairs of addresses the owner wrote to.  The
+    owner's own addresses carry the account's real name; every other address
+    carries its rank-1 name.
     """
     own = owner_addresses(identities)
     names = (accounts.where(F.col("real_name").isNotNull())
              .select(F.col("id").alias("user_id"), F.col("real_name").alias("correspondent_name")))
     owner_rows = own.join(names, on="user_id", how="inner")
-    others = (ranked_owner_pairs.where(F.col("rank") == 1)
-              .select("user_id", "email_address", "correspondent_name")
+    others = (top_name_per_address(owner_pairs)
               .join(own, on=["user_id", "email_address"], how="left_anti"))
     return owner_rows.select("user_id", "email_address", "correspondent_name") \
         .unionByName(others)

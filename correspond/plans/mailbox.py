@@ -69,6 +69,12 @@ class Mailbox:
     def owner_recipients(self) -> DataFrame:
         return identity.owner_recipients(self.messages, self.recipients, self.identities)
 
+    @cached_property
+    def owner_pairs(self) -> DataFrame:
+        """Name pairs of the addresses the owner wrote to."""
+        return self.all_pairs.join(self.owner_recipients, on=["user_id", "email_address"],
+                                   how="left_semi")
+
     @cached_property
     def ranked_pairs(self) -> DataFrame:
         """Ranked names of the addresses the owner wrote to.
@@ -76,13 +82,11 @@ class Mailbox:
         The ranks need only those addresses' own names, so the restriction
         is applied before ranking; it does not change any rank.
         """
-        return identity.rank_name_pairs(
-            self.all_pairs.join(self.owner_recipients, on=["user_id", "email_address"],
-                                how="left_semi"))
+        return identity.rank_name_pairs(self.owner_pairs)
 
     @cached_property
     def best_names(self) -> DataFrame:
-        return identity.best_names(self.ranked_pairs, self.identities, self.accounts)
+        return identity.best_names(self.owner_pairs, self.identities, self.accounts)
 
     @cached_property
     def correspondent_ids(self) -> DataFrame:
