@@ -24,9 +24,27 @@ def attach_per_tenant(df: DataFrame, per_tenant: DataFrame, key: str = "user_id"
     left_semi or left_anti.
     """
     if per_tenant.count() <= max_broadcast_rows:
-        return df.join(F.broadcast(per_tenant), on=key, how=how)
+        return _keep_order(df.join(F.broadcast(per_tenant), on=key, how=how), df)
     spread = per_tenant.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
                                .alias("_salt"))
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
                                            F.lit(salts)).cast("int"))
-    return salted.join(spread, on=[key, "_salt"], how=how).drop("_salt")
+    return _keep_order(salted.join(spread, on=[key, "_salt"], how=how).drop("_salt"), df)
+
+
+def _keep_order(joined: DataFrame, left: DataFrame) -> DataFrame:
+    """The left side's columns in their order, then the columns the join added."""
+    added = [c for c in joined.columns if c not in left.columns]
+    return joined.select(*left.columns, *added)
+
+
+def join_checked(df: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a large ``df`` with a lookup side, broadcasting it only when counted small.
+
+    Beyond the row limit this is a shuffle join; adaptive execution then
+    splits partitions made large by hot keys.
+    """
+    if small.count() <= max_broadcast_rows:
+        return _keep_order(df.join(F.broadcast(small), on=on, how=how), df)
+    return _keep_order(df.join(small, on=on, how=how), df)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from correspond.functions.expressions import event_day, event_time
+from correspond.functions.joins import join_checked
 from correspond.functions.ranking import rank_desc
 from correspond.sources.tables import MESSAGE_COLUMNS
 
@@ -69,7 +70,7 @@ def owner_ids(ids: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _resolved_flagged(messages: DataFrame, flagged: DataFrame) -> DataFrame:
     m = messages.withColumn("_from_addr", F.lower("from_email_address"))
-    return m.join(_sender_lookup(flagged), on=["user_id", "_from_addr"], how="inner") \
+    return join_checked(m, _sender_lookup(flagged), on=["user_id", "_from_addr"]) \
         .drop("_from_addr")
 
 
@@ -82,7 +83,7 @@ def _recipients_resolved(recipients: DataFrame, flagged: DataFrame) -> DataFrame
     r = recipients.select("user_id", "message_id", "recipient_real_name",
                           "recipient_email_address", "recipient_type",
                           F.lower("recipient_email_address").alias("_to_addr"))
-    return (r.join(_recipient_lookup(flagged), on=["user_id", "_to_addr"], how="inner")
+    return (join_checked(r, _recipient_lookup(flagged), on=["user_id", "_to_addr"])
             .drop("_to_addr"))
 
 
@@ -101,7 +102,8 @@ def inbound_messages(messages: DataFrame, recipients: DataFrame,
                    .select("user_id", F.col("email_address").alias("_to_addr")))
     to_owner = (recipients.select("user_id", "message_id",
                                   F.lower("recipient_email_address").alias("_to_addr"))
-                .join(owner_addrs, on=["user_id", "_to_addr"], how="left_semi")
+                .transform(lambda r: join_checked(r, owner_addrs, on=["user_id", "_to_addr"],
+                                                  how="left_semi"))
                 .select("user_id", "message_id"))
     return (_resolved_flagged(messages, flagged)
             .where(~F.col("_from_owner"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from correspond.functions.joins import join_checked
+
 
 def primary_key_check(df: DataFrame, keys: list[str], table_name: str) -> DataFrame:
     """Row count versus distinct key count; NULL counts as a value."""
@@ -56,7 +58,7 @@ def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
         not_null = cond if not_null is None else not_null & cond
     repeated = (df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(*keys))
-    return df.join(repeated, on=keys, how="left_semi")
+    return join_checked(df, repeated, on=keys, how="left_semi")
 
 
 def invariant_report(tenants: DataFrame, relations: dict[str, DataFrame]) -> DataFrame:

@@ -86,7 +86,10 @@ class Mailbox:
 
     @cached_property
     def best_names(self) -> DataFrame:
-        return identity.best_names(self.owner_pairs, self.identities, self.accounts)
+        """Best names, materialised: the id numbering samples and then reads them,
+        and the directory joins them again."""
+        return materialize(identity.best_names(self.owner_pairs, self.identities,
+                                               self.accounts))
 
     @cached_property
     def correspondent_ids(self) -> DataFrame:

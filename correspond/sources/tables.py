@@ -108,7 +108,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema."""
+    """Read ``<folder>/<name>.parquet`` with its declared schema.
+
+    All days, day differences and text timestamps are defined in UTC, so the
+    session clock is pinned to UTC for the jobs that read these tables.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     schema = SCHEMAS[name]
     df = spark.read.parquet(table_path(folder, name))
     # Cast to the declared types so that files written with narrower integer
