@@ -8,7 +8,10 @@ is the owner's messages, one edge per recipient row, so To plus Cc for one
 person counts twice.
 
 Plan notes: the facts pair on (user_id, message_id); the directory joins on
-(user_id, email_address) and is many-to-one, so no fact row multiplies.
+(user_id, email_address) and is many-to-one, so no fact row multiplies.  The
+directory side is left to adaptive execution: it becomes a broadcast when its
+measured size is under the broadcast threshold, and otherwise a shuffle join
+whose partitions swollen by hot addresses (mailing lists) are split.
 The owner's messages are selected before the fact-to-fact join, so the
 recipient scan only meets the owner's sent mail.
 """
@@ -19,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from correspond.functions.expressions import event_day, event_time
-from correspond.functions.joins import join_checked
 from correspond.functions.ranking import rank_desc
 from correspond.sources.tables import MESSAGE_COLUMNS
 
@@ -70,7 +72,7 @@ def owner_ids(ids: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _resolved_flagged(messages: DataFrame, flagged: DataFrame) -> DataFrame:
     m = messages.withColumn("_from_addr", F.lower("from_email_address"))
-    return join_checked(m, _sender_lookup(flagged), on=["user_id", "_from_addr"]) \
+    return m.join(_sender_lookup(flagged), on=["user_id", "_from_addr"], how="inner") \
         .drop("_from_addr")
 
 
@@ -83,7 +85,7 @@ def _recipients_resolved(recipients: DataFrame, flagged: DataFrame) -> DataFrame
     r = recipients.select("user_id", "message_id", "recipient_real_name",
                           "recipient_email_address", "recipient_type",
                           F.lower("recipient_email_address").alias("_to_addr"))
-    return (join_checked(r, _recipient_lookup(flagged), on=["user_id", "_to_addr"])
+    return (r.join(_recipient_lookup(flagged), on=["user_id", "_to_addr"], how="inner")
             .drop("_to_addr"))
 
 
@@ -102,8 +104,7 @@ def inbound_messages(messages: DataFrame, recipients: DataFrame,
                    .select("user_id", F.col("email_address").alias("_to_addr")))
     to_owner = (recipients.select("user_id", "message_id",
                                   F.lower("recipient_email_address").alias("_to_addr"))
-                .transform(lambda r: join_checked(r, owner_addrs, on=["user_id", "_to_addr"],
-                                                  how="left_semi"))
+                .join(owner_addrs, on=["user_id", "_to_addr"], how="left_semi")
                 .select("user_id", "message_id"))
     return (_resolved_flagged(messages, flagged)
             .where(~F.col("_from_owner"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import os
 
@@ -89,4 +90,4 @@ def test_restricted_mailbox_gives_the_same_correspondent_counts(spark):
     full = correspondent.correspondent_daily(mb.inbound, mb.outbound, name)
     one = mb.restricted_to(name)
     cut = correspondent.correspondent_daily(one.inbound, one.outbound, name)
-    assert sorted(full.collect()) == sorted(cut.collect())
+    assert collections.Counter(full.collect()) == collections.Counter(cut.collect())
