@@ -156,4 +156,4 @@ def top_ranked_series(ranked_series: DataFrame, one_year: DataFrame, k: int = 5)
     """
     top = one_year.where(F.col("mx_rank") <= k).select("user_id", "correspondent_id")
     return (ranked_series.join(top, on=["user_id", "correspondent_id"], how="left_semi")
-            .orderBy("user_id", "dt", "daily_rank", "correspondent_id"))
+            .orderBy("dt", "daily_rank", "correspondent_id", "user_id"))

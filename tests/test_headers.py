@@ -9,11 +9,18 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from correspond.functions.mailparse import decode_words, parse_address_list
 from correspond.operators import headers
+from correspond.plans import ingest
 from correspond.plans.ingest import ingest_into_store
 from correspond.sources.factstore import FactStore
-from correspond.sources.tables import FAILURES_SCHEMA, MESSAGES_SCHEMA, RAW_HEADERS_SCHEMA
+from correspond.sources.tables import (
+    FAILURES_SCHEMA,
+    MESSAGES_SCHEMA,
+    RAW_HEADERS_SCHEMA,
+    read_table,
+)
 
 LANDED = dt.datetime(2015, 1, 9, 12, 0)
 
@@ -121,3 +128,17 @@ def test_ingest_is_idempotent_and_atomic(spark, scratch_dir):
     assert [r.recipient_email_address for r in store.read("recipients").collect()] == [
         "b@example.com"]
     assert store.committed_batches() == {0, 1}
+
+
+def test_batch_ingest_over_landed_tables(spark):
+    """Every appended message is new to its tenant, appears once, has an id
+    from the landed envelopes and the run's single load time."""
+    folder = data_dir("sf0.001")
+    new = ingest.header_batch_ingest(spark, folder, load_time=LANDED)
+    keys = new.select("user_id", "message_id")
+    assert keys.count() == keys.distinct().count()
+    loaded = read_table(spark, folder, "messages").select("user_id", "message_id")
+    assert keys.join(loaded, ["user_id", "message_id"], "left_semi").count() == 0
+    parsed = headers.envelope_parse(read_table(spark, folder, "raw_headers"))
+    assert keys.join(parsed, ["user_id", "message_id"], "left_anti").count() == 0
+    assert new.select(F.countDistinct("created_at")).first()[0] == 1

@@ -66,3 +66,16 @@ def test_ordinal_ids_span_partitions(spark):
     w = Window.partitionBy("g").orderBy("name")
     ref = df.withColumn("id", F.row_number().over(w).cast("long"))
     assert sorted(ours.collect()) == sorted(ref.collect())
+
+
+def test_sample_is_seeded_and_bounded(spark):
+    counts = spark.createDataFrame([(1, f"a{i}@x", f"N{i}", i) for i in range(20000)],
+                                   "user_id long, email_address string, "
+                                   "correspondent_name string, message_count long")
+    first = identity.sample_name_counts(counts, 0.01, 100, seed=5).collect()
+    again = identity.sample_name_counts(counts, 0.01, 100, seed=5).collect()
+    other = identity.sample_name_counts(counts, 0.01, 100, seed=6).collect()
+    assert sorted(first) == sorted(again) and sorted(first) != sorted(other)
+    assert len(first) == 100 and len(set(first)) == 100
+    small = identity.sample_name_counts(counts, 0.001, 100, seed=5).count()
+    assert abs(small - 20) <= 4 * 20 ** 0.5 + 4
