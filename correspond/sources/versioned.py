@@ -71,3 +71,15 @@ class VersionedTables:
             if table in tables:
                 return self.spark.read.parquet(self._folder(table, v, attempt))
         return None
+
+    def read_all(self, table: str) -> DataFrame | None:
+        """Every committed version of ``table`` with its number in ``_version``."""
+        parts = [self.spark.read.parquet(self._folder(table, v, a))
+                 .withColumn("_version", F.lit(v).cast("long"))
+                 for v, a, tables in self._commits() if table in tables]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
