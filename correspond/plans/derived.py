@@ -43,13 +43,23 @@ def stored_directory(store: VersionedTables, version: int | None = None) -> Data
         .select("user_id", "correspondent_id", "correspondent_name", "email_address")
 
 
+ROWS_PER_FILE = 1_000_000
+
+
 def publish_directory(store: VersionedTables, directory: DataFrame) -> int:
-    """Replace both directory tables together, sorted for tenant-led reads."""
+    """Replace both directory tables together, compacted and sorted for tenant-led reads.
+
+    Each table is range partitioned on its tenant-led key into files of about
+    a million rows, so files stay few and each covers a narrow key range.
+    """
     tables = directory_tables(directory)
-    return store.publish(
-        tables,
-        sort_by={"correspondent_names": ["user_id", "correspondent_name"],
-                 "correspondent_emails": ["user_id", "email_address"]})
+    keys = {"correspondent_names": ["user_id", "correspondent_name"],
+            "correspondent_emails": ["user_id", "email_address"]}
+    compacted = {}
+    for name, df in tables.items():
+        files = max(1, -(-df.count() // ROWS_PER_FILE))
+        compacted[name] = df.repartitionByRange(files, *keys[name])
+    return store.publish(compacted, sort_by=keys)
 
 
 def derived_summary(mb: Mailbox) -> DataFrame:

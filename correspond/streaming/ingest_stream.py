@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from correspond.plans.ingest import ingest_new_mail
 from correspond.sources.factstore import FactStore
-from correspond.sources.tables import RAW_HEADERS_SCHEMA
+from correspond.sources.landed import stream_landed_headers
 
 
 def _batch_time() -> dt.datetime:
@@ -31,18 +31,14 @@ def _batch_time() -> dt.datetime:
 def start_header_stream(spark: SparkSession, landed_dir: str, store: FactStore,
                         checkpoint: str, base_messages: DataFrame, base_failures: DataFrame,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        file_glob: str | None = None):
-    """Start the ingest stream over Parquet files landing in ``landed_dir``.
+                        file_glob: str | None = None, fmt: str = "parquet"):
+    """Start the ingest stream over files landing in ``landed_dir``.
 
     ``file_glob`` restricts the files read (e.g. one table's file in a shared
-    folder).  Returns the running ``StreamingQuery``.
+    folder); ``fmt`` is the landed file format (parquet or json).  Returns the
+    running ``StreamingQuery``.
     """
-    reader = spark.readStream.schema(RAW_HEADERS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    landed = reader.parquet(landed_dir)
+    landed = stream_landed_headers(spark, landed_dir, fmt, max_files_per_trigger, file_glob)
     base_loaded = base_messages.select("user_id", "message_id")
     base_failed = base_failures.select("user_id", "message_id")
 
