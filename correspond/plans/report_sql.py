@@ -1,4 +1,4 @@
-"""Reference SQL for the mailbox reports, in DuckDB's dialect.
+"""SQL statements of what the mailbox reports return, in DuckDB's dialect.
 
 Each constant states, over the tables ``messages``, ``recipients``,
 ``accounts`` and ``identities`` (and ``calendar_days`` built inline), what one

@@ -161,3 +161,20 @@ def test_clustered_tables_keep_rows(spark, scratch_dir, n):
     m_name, r_name = exports.write_clustered_facts(df, rec, scratch_dir, buckets=n)
     assert quality.result_compare(df, spark.table(m_name).select(*df.columns)).count() == 0
     assert spark.table(r_name).count() == 1
+
+
+def test_load_errors_find_bad_fields(spark, scratch_dir):
+    """Staged text with a bad timestamp, a bad integer and an over-long id."""
+    path = os.path.join(scratch_dir, "bad")
+    os.makedirs(path)
+    nul = "\u0000"
+    with open(os.path.join(path, "part.csv"), "w", encoding="utf-8") as f:
+        f.write(f"ok1,t,2015-01-01 00:00:00,n,a,s,{nul},{nul},2015-01-01 00:00:00,u,1,"
+                f"2015-01-01 00:00:00\n")
+        f.write(f"{'x' * 30},t,yesterday,n,a,s,{nul},seven,{nul},u,1,2015-01-01 00:00:00\n")
+    errors = staging_csv.load_errors(staging_csv.read_staging_text(spark, path, MESSAGES_SCHEMA),
+                                     MESSAGES_SCHEMA, staging_csv.MESSAGE_LIMITS)
+    got = sorted((r.record, r.column) for r in errors.collect())
+    assert got == [(2, "message_id"), (2, "received"), (2, "size_estimate")]
+    report = staging_csv.load_error_report(errors, n=2).collect()
+    assert len(report) == 2 and all(len(r.value) <= 63 for r in report)

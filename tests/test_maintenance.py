@@ -91,3 +91,22 @@ def test_restricted_mailbox_gives_the_same_correspondent_counts(spark):
     one = mb.restricted_to(name)
     cut = correspondent.correspondent_daily(one.inbound, one.outbound, name)
     assert collections.Counter(full.collect()) == collections.Counter(cut.collect())
+
+
+def test_purge_drops_progress_of_removed_accounts(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    gone = spark.createDataFrame([(1,)], "user_id long")
+    out = table_jobs.tenant_purge(spark, folder, tenants=gone, out=scratch_dir)
+    left = {r.table_name: r.rows_left for r in out.collect()}
+    uids = {r.uid for r in read_table(spark, folder, "identities").where("user_id = 1").collect()}
+    events = read_table(spark, folder, "progress_events") \
+        .withColumn("u", F.get_json_object("payload", "$.tenant_uid")).collect()
+    assert left["progress_events"] == sum(1 for e in events if e.u not in uids)
+
+
+def test_report_bundle_holds_the_reports(spark, golden):
+    bundle = table_jobs.report_bundle(spark, golden, as_of="2015-01-10")
+    kinds = {r.report for r in bundle.select("report").distinct().collect()}
+    assert kinds <= {"top_correspondents", "owed_mail", "lost_touch", "top_series"}
+    owed = bundle.where("report = 'owed_mail' AND user_id = 1").collect()
+    assert [r.correspondent_name for r in owed] == ["Ada Stone"]

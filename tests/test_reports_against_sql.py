@@ -1,4 +1,4 @@
-"""Every report with reference SQL equals that SQL run in DuckDB.
+"""Every report that has a SQL statement of its result equals that SQL run in DuckDB.
 
 The SQL states each report in its plain logical shape (full joins of daily
 aggregates, rank windows, a dense day grid), so it checks the Spark plans'
