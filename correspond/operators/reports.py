@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from correspond.functions.ranking import rank_desc
+
 TOP_COLUMNS = ["user_id", "correspondent_name", "messages_sent", "messages_received",
                "messages_exchanged", "last_contact"]
 
@@ -66,40 +68,53 @@ STATS_COLUMNS = [
 ]
 
 
-def correspondent_stats(all_time: DataFrame, one_year: DataFrame, peaks: DataFrame,
-                        first_last_snt: DataFrame, first_last_recv: DataFrame,
-                        as_of: str) -> DataFrame:
+def correspondent_stats(events: DataFrame, peaks: DataFrame, as_of: str,
+                        year_start: str, epoch: str = "1980-01-01") -> DataFrame:
     """All-time and one-year statistics, peaks, contact times and mail owed.
 
-    ``all_time`` and ``one_year`` are ``exchanged_since`` results (since 1980
-    and since one calendar year before ``as_of``).  The base set is every
-    correspondent with mail since 1980; the other parts are left-joined by id
-    and stay NULL when absent.  ``as_of`` does not hide later mail.
+    One aggregation over the activity table gives the all-time totals (dated
+    mail since ``epoch``), the one-year totals (dated mail since
+    ``year_start``, no upper bound) and the first and last times each way;
+    the one-year rank comes from the value histogram and the peaks from the
+    ranked daily series.  The base set is every correspondent with dated mail
+    since ``epoch``; one-year columns are NULL for someone with no mail that
+    year.  ``as_of`` does not hide later mail.
     """
     key = ["user_id", "correspondent_id"]
-    base = all_time.select(
-        *key, "correspondent_name",
-        F.col("messages_sent").alias("total_sent"),
-        F.col("messages_received").alias("total_received"),
-        F.col("messages_exchanged").alias("total_exchanged"),
-        F.when(F.col("messages_sent") != 0,
-               F.col("messages_received").cast("double") / F.col("messages_sent"))
-        .alias("recv_sent_ratio"))
-    year = one_year.select(*key,
-                           F.col("messages_sent").alias("sent_1y"),
-                           F.col("messages_received").alias("received_1y"),
-                           F.col("messages_exchanged").alias("exchanged_1y"),
-                           F.col("mx_rank").alias("rank_1y"))
+    since_epoch = F.col("dt") >= F.to_date(F.lit(epoch))
+    since_year = F.col("dt") >= F.to_date(F.lit(year_start))
+    sent, recv = F.col("_sent") == 1, F.col("_recv") == 1
+
+    def count(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    per = (events.groupBy(*key, "correspondent_name")
+           .agg(count(since_epoch & sent).alias("total_sent"),
+                count(since_epoch & recv).alias("total_received"),
+                F.max(since_epoch).alias("_in_base"),
+                count(since_year & sent).alias("_sent_1y"),
+                count(since_year & recv).alias("_received_1y"),
+                F.max(since_year).alias("_in_year"),
+                F.min(F.when(sent, F.col("event_time"))).alias("first_sent"),
+                F.max(F.when(sent, F.col("event_time"))).alias("last_sent"),
+                F.min(F.when(recv, F.col("event_time"))).alias("first_received"),
+                F.max(F.when(recv, F.col("event_time"))).alias("last_received"))
+           .where(F.col("_in_base")))
+    per = per.withColumn("total_exchanged", F.col("total_sent") + F.col("total_received"))
+    year = (per.where(F.col("_in_year"))
+            .select(*key, F.col("_sent_1y").alias("sent_1y"),
+                    F.col("_received_1y").alias("received_1y"),
+                    (F.col("_sent_1y") + F.col("_received_1y")).alias("exchanged_1y")))
+    year = rank_desc(year, ["user_id"], "exchanged_1y", "rank_1y")
     peak = peaks.select(*key, "max_mx_trailing30", "max_mx_trailing90", "historical_rank",
                         "top_daily_rank")
-    snt = first_last_snt.select(*key, "first_sent", "last_sent")
-    rcv = first_last_recv.select(*key, "first_received", "last_received")
     as_of_day = F.to_date(F.lit(as_of))
     owed = F.col("last_received") > F.col("last_sent")
-    return (base.join(year, on=key, how="left")
+    ratio = F.when(F.col("total_sent") != 0,
+                   F.col("total_received").cast("double") / F.col("total_sent"))
+    return (per.join(year, on=key, how="left")
             .join(peak, on=key, how="left")
-            .join(snt, on=key, how="left")
-            .join(rcv, on=key, how="left")
+            .withColumn("recv_sent_ratio", ratio)
             .withColumn("first_contact", first_contact())
             .withColumn("last_contact", last_contact())
             .withColumn("owed_mail", owed)

@@ -225,9 +225,8 @@ def historical_peaks(spark, folder, rank_from: str = RANK_FROM):
 
 
 def _stats(mb: Mailbox, as_of: str) -> DataFrame:
-    return reports.correspondent_stats(
-        mb.exchanged_since(ALL_TIME_START), mb.exchanged_since(one_year_start(as_of)),
-        mb.peaks(RANK_FROM), mb.first_last_sent, mb.first_last_received, as_of)
+    return reports.correspondent_stats(mb.activity, mb.peaks(RANK_FROM), as_of,
+                                       one_year_start(as_of), ALL_TIME_START)
 
 
 def correspondent_stats(spark, folder, as_of: str = AS_OF):

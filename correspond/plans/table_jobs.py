@@ -301,9 +301,8 @@ def report_bundle(spark, folder, as_of: str = AS_OF):
     mb = Mailbox.from_folder(spark, folder)
     year = mb.exchanged_since(one_year_start(as_of))
     top = reports.top_correspondents(mb.activity, one_year_start(as_of), TOP_K)
-    stats = reports.correspondent_stats(mb.exchanged_since("1980-01-01"), year,
-                                        mb.peaks(RANK_FROM), mb.first_last_sent,
-                                        mb.first_last_received, as_of)
+    stats = reports.correspondent_stats(mb.activity, mb.peaks(RANK_FROM), as_of,
+                                        one_year_start(as_of))
     owed = reports.owed_mail(reports.owed_mail_detail(stats))
     lost = reports.lost_touch(reports.rank_drop(stats, as_of))
     top_series = series.series_by_correspondent(

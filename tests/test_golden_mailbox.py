@@ -48,9 +48,8 @@ def test_edges(spark, folder):
 
 def test_stats(spark, folder):
     mb = Mailbox.from_folder(spark, folder)
-    stats = reports.correspondent_stats(
-        mb.exchanged_since("1980-01-01"), mb.exchanged_since("2014-01-10"),
-        mb.peaks("2006-01-01"), mb.first_last_sent, mb.first_last_received, AS_OF)
+    stats = reports.correspondent_stats(mb.activity, mb.peaks("2006-01-01"), AS_OF,
+                                        "2014-01-10")
     by_name = {r.correspondent_name: r for r in stats.where("user_id = 1").collect()}
     ada, bob = by_name["Ada Stone"], by_name["Bob@example.com"]
     assert (ada.total_sent, ada.total_received) == (3, 2)
