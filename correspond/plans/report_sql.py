@@ -478,3 +478,47 @@ NORMALIZE_RECIPIENT_NAMES_SQL = f"""
 SELECT user_id, message_id, {_rewrite('recipient_real_name')} AS recipient_real_name,
        recipient_email_address
 FROM recipients"""
+DIRECTORY_REBUILD_SQL = DIRECTORY_SQL
+RESULT_JSON_EXPORT_SQL = DAILY_EXCHANGED_SQL
+
+
+def _key_check(relation: str, source: str, keys: list[str]) -> str:
+    cols = ", ".join(keys)
+    return f"""
+  SELECT user_id, '{relation}' AS relation, 'key:{",".join(keys)}' AS check_name,
+         count(*) = count(DISTINCT ({cols})) AS ok
+  FROM {source} GROUP BY user_id"""
+
+
+def _case_check(relation: str, source: str) -> str:
+    return f"""
+  SELECT user_id, '{relation}' AS relation, 'lower:email_address' AS check_name,
+         count(DISTINCT email_address) = count(DISTINCT lower(email_address)) AS ok
+  FROM {source} GROUP BY user_id"""
+
+
+_CHECKS = [
+    _key_check("messages", "messages", ["message_id"]),
+    _key_check("correspondent_ids", "correspondent_ids", ["correspondent_name"]),
+    _key_check("correspondent_ids", "correspondent_ids", ["correspondent_id"]),
+    _key_check("sender_name_pairs", "sender_name_pairs", ["email_address", "correspondent_name"]),
+    _key_check("recipient_only_addresses", "recipient_only_addresses", ["email_address"]),
+    _key_check("owner_recipients", "owner_recipients", ["email_address"]),
+    _key_check("all_name_pairs", "all_name_pairs", ["email_address", "correspondent_name"]),
+    _key_check("best_names", "best_names", ["email_address"]),
+    _key_check("directory_rebuild", "directory", ["email_address"]),
+    _key_check("stored_emails", "directory", ["email_address"]),
+    _case_check("recipient_only_name_pairs", "recipient_only_name_pairs"),
+    _case_check("owner_recipients", "owner_recipients"),
+    _case_check("all_name_pairs", "all_name_pairs"),
+    _case_check("best_names", "best_names"),
+    _case_check("directory_rebuild", "directory"),
+    _case_check("stored_emails", "directory"),
+]
+
+INVARIANT_REPORT_SQL = with_directory("checks AS (" + "\n  UNION ALL".join(_CHECKS) + ")") + """
+SELECT t.user_id, c.relation, c.check_name, coalesce(k.ok, true) AS ok
+FROM (SELECT DISTINCT user_id FROM messages) t
+CROSS JOIN (SELECT DISTINCT relation, check_name FROM checks) c
+LEFT JOIN checks k
+  ON k.user_id = t.user_id AND k.relation = c.relation AND k.check_name = c.check_name"""

@@ -251,3 +251,16 @@ SELECT message_id, thread_id, CAST(date_trunc('second', timezone('UTC', received
        CAST(date_trunc('second', timezone('UTC', date)) AS TIMESTAMP) AS date, uid, user_id,
        CAST(date_trunc('second', timezone('UTC', created_at)) AS TIMESTAMP) AS created_at
 FROM messages"""
+
+ENVELOPE_PARSE_SQL = """
+SELECT user_id, uid,
+       lower(hex(CAST(regexp_extract(envelope, '(^|[^\\w-])X-GM-MSGID (\\d+)', 2) AS UBIGINT)))
+         AS message_id,
+       lower(hex(CAST(regexp_extract(envelope, '(^|[^\\w-])X-GM-THRID (\\d+)', 2) AS UBIGINT)))
+         AS thread_id,
+       CAST(regexp_extract(envelope, '(^|[^\\w-])UID (\\d+)', 2) AS BIGINT) AS msg_uid,
+       timezone('UTC', landed_at) AS landed_at
+FROM raw_headers
+WHERE regexp_matches(envelope, '(^|[^\\w-])X-GM-MSGID \\d+')
+  AND regexp_matches(envelope, '(^|[^\\w-])X-GM-THRID \\d+')
+  AND regexp_matches(envelope, '(^|[^\\w-])UID \\d+')"""

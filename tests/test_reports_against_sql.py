@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck_over, rows_of_duck, rows_of_spark
-from correspond.plans import jobs, report_sql, table_jobs, table_sql
+from correspond.plans import ingest, jobs, report_sql, table_jobs, table_sql
 
 REPORTS = sorted(n for n in dir(jobs) if hasattr(report_sql, n.upper() + "_SQL"))
 # The dense-grid reports are large; check them on the smallest tables.
@@ -40,13 +40,21 @@ def test_odd_tables(spark, name):
     assert rows_of_spark(df) == expected
 
 
-TABLE_JOBS = sorted(n for n in dir(table_jobs) if hasattr(table_sql, n.upper() + "_SQL"))
+def _table_sql(name):
+    key = name.upper() + "_SQL"
+    return getattr(table_sql, key, None) or getattr(report_sql, key, None)
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
+TABLE_JOBS = sorted(n for n in dir(table_jobs)
+                    if callable(getattr(table_jobs, n)) and _table_sql(n) is not None)
+HEADER_JOBS = ["envelope_parse"]
+
+
+@pytest.mark.parametrize("name", TABLE_JOBS + HEADER_JOBS)
 def test_table_job_matches_sql(spark, name):
     folder = data_dir("sf0.01")
-    df = getattr(table_jobs, name)(spark, folder)
-    cols, expected = rows_of_duck(duck_over(folder), getattr(table_sql, name.upper() + "_SQL"))
+    module = ingest if name in HEADER_JOBS else table_jobs
+    df = getattr(module, name)(spark, folder)
+    cols, expected = rows_of_duck(duck_over(folder), _table_sql(name))
     assert df.columns == cols
     assert rows_of_spark(df) == expected
