@@ -280,7 +280,10 @@ def sync_status_report(spark, folder):
 
 
 def stale_syncs(spark, folder, now: str = NOW):
-    return sync.stale_syncs(_t(spark, folder, "syncs"), now)
+    """Sync rows due for a request, stamped; the stamped table is published too."""
+    syncs = _t(spark, folder, "syncs")
+    _store(spark, "syncs").publish({"syncs": sync.stamp_requests(syncs, now)})
+    return sync.stale_syncs(syncs, now)
 
 
 def header_stream_ingest(spark, folder):
