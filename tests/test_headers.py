@@ -15,6 +15,7 @@ from correspond.operators import headers
 from correspond.plans import ingest
 from correspond.plans.ingest import ingest_into_store
 from correspond.sources.factstore import FactStore
+from correspond.sources.landed import read_landed_headers
 from correspond.sources.tables import (
     FAILURES_SCHEMA,
     MESSAGES_SCHEMA,
@@ -142,3 +143,12 @@ def test_batch_ingest_over_landed_tables(spark):
     parsed = headers.envelope_parse(read_table(spark, folder, "raw_headers"))
     assert keys.join(parsed, ["user_id", "message_id"], "left_anti").count() == 0
     assert new.select(F.countDistinct("created_at")).first()[0] == 1
+
+
+def test_landed_json_records_read_with_declared_schema(spark, scratch_dir):
+    b = block("From: Ann <ann@example.com>", "Subject: hi")
+    df = raw(spark, [("1 (X-GM-MSGID 10 X-GM-THRID 10 UID 1)", b)])
+    df.write.json(scratch_dir + "/landed")
+    back = read_landed_headers(spark, scratch_dir + "/landed", fmt="json")
+    assert back.schema == RAW_HEADERS_SCHEMA
+    assert back.collect() == df.collect()
