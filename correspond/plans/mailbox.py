@@ -40,6 +40,20 @@ class Mailbox:
             identities=read_table(spark, folder, "identities"),
         )
 
+    @classmethod
+    def from_clustered(cls, spark: SparkSession, messages_table: str, recipients_table: str,
+                       folder: str, stored_directory: DataFrame | None = None) -> "Mailbox":
+        """Facts from bucketed catalog tables (``write_clustered_facts``), account
+        tables from ``<folder>``; joins on the message key then read matching
+        buckets without a shuffle."""
+        return cls(
+            messages=spark.table(messages_table),
+            recipients=spark.table(recipients_table),
+            accounts=read_table(spark, folder, "accounts"),
+            identities=read_table(spark, folder, "identities"),
+            stored_directory=stored_directory,
+        )
+
     # -- identity resolution -------------------------------------------------
     @cached_property
     def sender_pairs(self) -> DataFrame:
