@@ -115,8 +115,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(folder, name))
-    # Cast to the declared types so that files written with narrower integer
-    # or zoned timestamp types all present the same schema.
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    # The declared schema spares the footer inference job, and columns are
+    # matched by name, so extra columns in a file are ignored.
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
