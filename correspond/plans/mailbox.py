@@ -21,6 +21,10 @@ from correspond.operators import activity, identity, series
 from correspond.sources.tables import read_table
 
 
+# Largest directory (rows) shipped whole to every task as a broadcast.
+BROADCAST_DIRECTORY_ROWS = 1_000_000
+
+
 @dataclass
 class Mailbox:
     messages: DataFrame
@@ -131,10 +135,19 @@ class Mailbox:
     # -- resolved views ------------------------------------------------------
     @cached_property
     def flagged_directory(self) -> DataFrame:
-        """The directory with the owner flag of each address."""
-        if self.flagged_override is not None:
-            return self.flagged_override
-        return activity.flag_owner(self.directory, self.accounts)
+        """The directory with the owner flag of each address.
+
+        The directory is the lookup side of every fact join.  It is counted
+        once (it is stored or checkpointed, so this is cheap) and marked for
+        broadcast only when it has at most ``BROADCAST_DIRECTORY_ROWS`` rows;
+        a larger directory is joined by shuffle, where adaptive execution
+        splits partitions swollen by hot addresses.
+        """
+        flagged = self.flagged_override if self.flagged_override is not None \
+            else activity.flag_owner(self.directory, self.accounts)
+        if flagged.count() <= BROADCAST_DIRECTORY_ROWS:
+            return F.broadcast(flagged)
+        return flagged
 
     def restricted_to(self, name: str) -> "Mailbox":
         """A view of this mailbox resolving only ``name`` and the owner.
