@@ -9,9 +9,9 @@ person counts twice.
 
 Plan notes: the facts pair on (user_id, message_id); the directory joins on
 (user_id, email_address) and is many-to-one, so no fact row multiplies.  The
-directory side is left to adaptive execution: it becomes a broadcast when its
-measured size is under the broadcast threshold, and otherwise a shuffle join
-whose partitions swollen by hot addresses (mailing lists) are split.
+caller decides how the directory side travels (``Mailbox`` broadcasts it when
+its counted size is small); otherwise it is a shuffle join whose partitions
+swollen by hot addresses (mailing lists) adaptive execution splits.
 The owner's messages are selected before the fact-to-fact join, so the
 recipient scan only meets the owner's sent mail.
 """
