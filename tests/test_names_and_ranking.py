@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import collections
+
 import datetime as dt
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from correspond.functions.expressions import display_name, rewrite_last_first
+from correspond.functions.joins import attach_per_tenant, join_checked
 from correspond.functions.ranking import ordinal_ids, rank_desc
 from correspond.operators import identity, reports
 
@@ -79,3 +82,18 @@ def test_sample_is_seeded_and_bounded(spark):
     assert len(first) == 100 and len(set(first)) == 100
     small = identity.sample_name_counts(counts, 0.001, 100, seed=5).count()
     assert abs(small - 20) <= 4 * 20 ** 0.5 + 4
+
+
+def test_salted_tenant_joins_equal_plain_joins(spark):
+    """Beyond the broadcast limit the per-tenant join is salted; results must not change."""
+    big = spark.createDataFrame([(t, i) for t in (1, 1, 1, 2, 3, None) for i in range(50)],
+                                "user_id long, i long")
+    per = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "user_id long, v string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = big.join(per, on="user_id", how=how)
+        salted = attach_per_tenant(big, per, how=how, max_broadcast_rows=0, salts=7)
+        assert salted.columns[:2] == ["user_id", "i"]
+        want = collections.Counter(plain.collect())
+        assert collections.Counter(salted.select(*plain.columns).collect()) == want
+        checked = join_checked(big, per, on=["user_id"], how=how, max_broadcast_rows=0)
+        assert collections.Counter(checked.select(*plain.columns).collect()) == want
