@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import collections
-
 import datetime as dt
 
 from pyspark.sql import Window
