@@ -29,6 +29,12 @@ COMMIT_SCHEMA = T.StructType([
 
 FACT_TABLES = ("messages", "recipients", "failures")
 
+GENERATION_SCHEMA = T.StructType([
+    T.StructField("upto", T.LongType()),
+    T.StructField("token", T.StringType()),
+    T.StructField("tables", T.ArrayType(T.StringType())),
+])
+
 
 class FactStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -54,14 +60,76 @@ class FactStore:
     def committed_batches(self) -> set[int]:
         return {b for b, _, _ in self.commits()}
 
+    def _generation(self) -> tuple[int, str, list[str]] | None:
+        """The newest compaction: (last batch it holds, folder token, tables)."""
+        try:
+            rows = self.spark.read.schema(GENERATION_SCHEMA).json(
+                os.path.join(self.root, "_generations")).collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        if not rows:
+            return None
+        best = max(rows, key=lambda r: (r["upto"], r["token"]))
+        return best["upto"], best["token"], list(best["tables"] or [])
+
     def read(self, table: str) -> DataFrame:
-        """The committed rows of ``table``; empty with the table's schema when none."""
+        """The committed rows of ``table``; empty with the table's schema when none.
+
+        After a compaction, the compacted folder stands in for every batch up
+        to the one it holds; later batches are read from their own folders.
+        """
+        return self._read_paths(table, self._paths(table))
+
+    def _paths(self, table: str, last: int | None = None) -> list[str]:
+        """Folders holding ``table``'s committed rows (batches up to ``last``)."""
+        gen = self._generation()
+        upto = gen[0] if gen else -1
+        paths = [self._folder(table, b, a) for b, a, tables in self.commits()
+                 if table in tables and b > upto and (last is None or b <= last)]
+        if gen and table in gen[2]:
+            paths.insert(0, os.path.join(self.root, table, f"compacted={gen[1]}"))
+        return paths
+
+    def _read_paths(self, table: str, paths: list[str]) -> DataFrame:
         schema = SCHEMAS[table]
-        paths = [self._folder(table, b, a) for b, a, tables in self.commits() if table in tables]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def compact(self, rows_per_file: int = 1_000_000) -> int | None:
+        """Rewrite all committed batches into one folder per table.
+
+        Readers switch to the compacted folders only when the generation
+        record is appended, after every folder is written; the batch folders
+        stay in place (nothing is deleted) and batch ids stay committed, so
+        replays are still recognised.  Returns the last batch compacted.
+        """
+        done = self.committed_batches()
+        if not done:
+            return None
+        upto = max(done)
+        gen = self._generation()
+        if gen and gen[0] >= upto:
+            return gen[0]
+        token = uuid.uuid4().hex
+        tables = []
+        for table in FACT_TABLES:
+            rows = self._read_paths(table, self._paths(table, last=upto))
+            n = rows.count()
+            if n == 0:
+                continue
+            files = max(1, -(-n // rows_per_file))
+            rows.repartitionByRange(files, "user_id", "message_id") \
+                .sortWithinPartitions("user_id", "message_id") \
+                .write.mode("errorifexists").parquet(
+                    os.path.join(self.root, table, f"compacted={token}"))
+            tables.append(table)
+        self.spark.createDataFrame([(int(upto), token, tables)], GENERATION_SCHEMA) \
+            .coalesce(1).write.mode("append").json(os.path.join(self.root, "_generations"))
+        return upto
+
     def _folder(self, table: str, batch: int, attempt: str) -> str:
         return os.path.join(self.root, table, f"batch={batch}", f"attempt={attempt}")
 

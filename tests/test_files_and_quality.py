@@ -6,6 +6,7 @@ the tests.
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import os
 
@@ -178,3 +179,17 @@ def test_load_errors_find_bad_fields(spark, scratch_dir):
     assert got == [(2, "message_id"), (2, "received"), (2, "size_estimate")]
     report = staging_csv.load_error_report(errors, n=2).collect()
     assert len(report) == 2 and all(len(r.value) <= 63 for r in report)
+
+
+def test_fact_store_compaction_keeps_rows_and_replays(spark, scratch_dir):
+    store = FactStore(spark, scratch_dir)
+    df = odd_messages(spark)
+    store.append(0, {"messages": df.where("message_id = 'a1'")}, T0)
+    store.append(1, {"messages": df.where("message_id = 'a2'")}, T0)
+    before = collections.Counter(store.read("messages").collect())
+    assert store.compact() == 1
+    assert collections.Counter(store.read("messages").collect()) == before
+    assert store.append(1, {"messages": df}, T0) is False
+    store.append(2, {"messages": df.where("message_id = 'a3'")}, T0)
+    assert store.read("messages").count() == 4
+    assert store.compact() == 2 and store.read("messages").count() == 4
