@@ -164,6 +164,8 @@ class Mailbox:
 
     @cached_property
     def owners(self) -> DataFrame:
+        """(user_id, owner_id): each tenant's own correspondent id, for callers
+        that report on the owner; the resolved views use the directory flag."""
         return activity.owner_ids(self.directory_ids, self.accounts)
 
     @cached_property
