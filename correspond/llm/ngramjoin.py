@@ -48,7 +48,7 @@ class WordHashes(dict):
     """Remembers the 64-bit hash of every word, up to a bound on memory."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

@@ -59,7 +59,7 @@ class WordTable(dict):
     hold until then.
     """
 
-    def __init__(self, compute: Callable[[str], Iterable[float]], width: int, limit: int = 500_000):
+    def __init__(self, compute: Callable[[str], Iterable[float]], width: int, limit: int = 300_000):
         super().__init__()
         self.compute, self.width, self.limit, self.rows = compute, width, limit, array("d")
 

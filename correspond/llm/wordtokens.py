@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 # Words a worker process remembers before it starts afresh; this bounds its
 # memory and never changes a result.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 500_000
 
 _loaded: dict[int, "WordTokens"] = {}
 
