@@ -1,37 +1,33 @@
 """Byte-level byte-pair encoding and decoding.
 
-A text is split into words by the tokenizer's pattern.  Each task numbers the
-distinct words of a block of texts; Spark's higher-order functions then encode
-every distinct word once, and the block's texts are put together from the
-results.  Encoding a word starts from its single bytes and merges, again and
-again, the neighbours whose union has the lowest rank.  The ranks are literals
-of the plan.  Decoding joins the byte pieces that the ids stand for.
+A text is split into words by the tokenizer's pattern.  Encoding a word starts
+from its single bytes and merges, again and again, the neighbours whose union
+has the lowest rank.  Every distinct word is encoded once per worker process
+and remembered; a text's ids are those of its words, one after the other.
+Decoding joins the byte pieces that the ids stand for.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from correspond.llm.texts import per_text
+
 # The public split pattern of this family of tokenizers.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space other than single spaces and line feeds between words; a text
 # without it can be cut before every space without changing how it is split.
 IRREGULAR = re.compile(r"[^\S \n]| [ \n]|\n |^ | $")
-BORDER = 0xFFFF
-# Sizes of the merge tables in bits, and the hash bits that each one drops.
-TABLES = ((19, 24), (17, 9), (15, 17))
-MULTIPLIER = 668265263
-BLOCK_BYTES = 64_000_000
+MAX_REMEMBERED = 400_000
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -40,141 +36,73 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def merge_tables(ranks: dict[bytes, int]) -> list[np.ndarray]:
-    """All possible merges, hashed by their two ids.
-
-    An entry holds the pair (plus one) above 16 bits of the merged id.  What
-    finds its slot taken goes to the next, smaller table.
-    """
-    left = [((ranks[token[:i]] << 16) + ranks[token[i:]] + 1, rank) for token, rank in ranks.items()
-            for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-    tables = []
-    for bits, dropped in TABLES:
-        table, rest = np.zeros(1 << bits, np.int64), []
-        for pair, rank in left:
-            slot = (pair * MULTIPLIER >> dropped) % (1 << bits)
-            if table[slot]:
-                rest.append((pair, rank))
-            else:
-                table[slot] = pair << 16 | rank
-        tables.append(table)
-        left = rest
-    if left or max(ranks.values()) >= BORDER:
-        raise ValueError("the vocabulary is too large for these merge tables")
-    return tables
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def encode_words(words: Column, tables: list[np.ndarray]) -> Column:
-    """The ids of every word, given as an array of its bytes' ids between two borders."""
-    literals = F.struct(*[F.split(F.lit(",".join(map(str, t.tolist()))), ",").cast("array<bigint>").alias(f"t{i}")
-                          for i, t in enumerate(tables)])
-
-    def encode(tables: Column) -> Column:
-        def merged(a: Column, b: Column) -> Column:
-            """The id that two neighbours merge into; 65536 or more if they don't."""
-            return _let(F.shiftleft(a.cast("long"), 16) + b + 1, lambda pair: F.least(*[
-                F.get(tables[f"t{i}"], (F.shiftright(pair * MULTIPLIER, dropped) % (1 << bits)).cast("int"))
-                .bitwiseXOR(F.shiftleft(pair, 16)) for i, (bits, dropped) in enumerate(TABLES)]))
-
-        def merge_best(state: Column, _: Column) -> Column:
-            ids, near = state["ids"], state["near"]
-            return _let(F.array_min(near), lambda best: F.when(best >= BORDER, state).otherwise(
-                _let(F.array_position(near, best).cast("int"), lambda at: F.struct(
-                    F.concat(F.slice(ids, F.lit(1), at - 1), F.array(best.cast("int")),
-                             F.slice(ids, at + 2, F.size(ids))).alias("ids"),
-                    F.concat(F.slice(near, F.lit(1), at - 2),
-                             F.array(merged(F.get(ids, at - 2), best), merged(best, F.get(ids, at + 1))),
-                             F.slice(near, at + 2, F.size(near))).alias("near")))))
-
-        def encode_word(ids: Column) -> Column:
-            near = F.transform(F.sequence(F.lit(0), F.size(ids) - 2),
-                               lambda i: merged(F.get(ids, i), F.get(ids, i + 1)))
-            return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(ids) - 3, F.lit(1))),
-                               F.struct(ids.alias("ids"), near.alias("near")), merge_best,
-                               lambda s: F.slice(s["ids"], F.lit(2), F.size(s["ids"]) - 2))
-        return F.transform(words, encode_word)
-
-    return _let(literals, encode)
-
-
-class WordNumbers(dict):
-    """Numbers the distinct words of a block.
-
-    Maps a stretch of text to its words' numbers as 32-bit integers, so that a
-    stretch met again is split only once.
-    """
-
-    def __init__(self):
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word: the lowest-ranked neighbours merge first, the leftmost of equals."""
+    if word in ranks:
+        return [ranks[word]]
+    ends = list(range(1, len(word) + 1))  # where the piece that begins here ends; 0 once merged away
+    before = list(range(-1, len(word) - 1))
+    queue = [(ranks[word[i:i + 2]], i, i + 2) for i in range(len(word) - 1) if word[i:i + 2] in ranks]
+    heapq.heapify(queue)
+    while queue:
+        _, start, end = heapq.heappop(queue)
+        middle = ends[start]
+        if not middle or middle >= end or ends[middle] != end:
+            continue  # one of the two pieces has merged with another meanwhile
+        ends[start], ends[middle] = end, 0
+        if end < len(word):
+            before[end] = start
+            if (rank := ranks.get(word[start:ends[end]])) is not None:
+                heapq.heappush(queue, (rank, start, ends[end]))
+        if start and (rank := ranks.get(word[before[start]:end])) is not None:
+            heapq.heappush(queue, (rank, before[start], end))
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+
+
+class WordIds(dict):
+    """Maps a stretch of text to its ids as little-endian 32-bit integers."""
+
+    def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.words: dict[str, int] = {}
-        self.split = regex.compile(SPLIT).findall
+        self.ranks, self.split = ranks, regex.compile(SPLIT).findall
 
     def __missing__(self, stretch: str) -> bytes:
-        numbers = self[stretch] = np.array([self.words.setdefault(w, len(self.words))
-                                            for w in self.split(stretch)], np.int32).tobytes()
-        return numbers
+        words = self.split(stretch)
+        if len(words) > 1:
+            ids = b"".join([self[word] for word in words])
+        else:
+            ids = np.array(merge_word(stretch.encode(), self.ranks) if stretch else [], "<u4").tobytes()
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
+        if len(stretch) < 100:
+            self[stretch] = ids
+        return ids
 
     def of(self, text: str) -> bytes:
-        if IRREGULAR.search(text) or not text:
-            return self[text] if len(text) < 50 else self.__missing__(text)
+        if not text or IRREGULAR.search(text):
+            return b"".join(map(self.__getitem__, self.split(text)))
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + word] for word in rest])
 
 
+_loaded: list = [None, None]
+
+
+def _word_ids(ranks) -> WordIds:
+    """The worker process's encoder for the broadcast ranks, made on first use."""
+    if _loaded[0] is not ranks.value:
+        _loaded[:] = [ranks.value, WordIds(ranks.value)]
+    return _loaded[1]
+
+
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of every text as little-endian 32-bit integers.
 
-    A NULL or empty text has no ids.  All columns of ``df`` stay, but an
-    existing ``ids`` is replaced.
+    A NULL or empty text has no ids.  An existing column ``ids`` is replaced.
     """
-    df = df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() != "ids"])
-    place = df.columns.index(text)
-    byte_ids = [ranks[bytes([b])] for b in range(256)]
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in _slices(batch, place):
-                numbers = WordNumbers()
-                found = [numbers.of(t or "") for t in rows[place].to_pylist()]
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema) as writer:
-                    writer.write_batch(rows)
-                words = [[BORDER - 1, *[byte_ids[b] for b in w.encode()], BORDER - 1] for w in numbers.words]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([found], pa.list_(pa.binary())),
-                     pa.array([words], pa.list_(pa.list_(pa.int32())))], ["rows", "numbers", "words"])
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                with pa.ipc.open_stream(batch[0][i].as_buffer()) as reader:
-                    rows = reader.read_next_batch()
-                encoded = batch[2][i].values
-                ends = encoded.offsets.to_numpy()
-                data, cut = encoded.values.to_numpy().astype("<u4").tobytes(), (ends * 4).tolist()
-                words = [data[a:b] for a, b in zip(cut, cut[1:])]
-                ids = [b"".join([words[k] for k in np.frombuffer(n.as_buffer(), np.int32).tolist()])
-                       for n in batch[1][i].values]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.binary())],
-                                                 [*rows.schema.names, "ids"])
-
-    blocks = df.mapInArrow(number, "rows binary, numbers array<binary>, words array<array<int>>")
-    encoded = blocks.select("rows", "numbers", encode_words(F.col("words"), merge_tables(ranks)).alias("words"))
-    return encoded.mapInArrow(assemble, df.withColumn("ids", F.lit(b"")).schema)
-
-
-def _slices(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows of about ``BLOCK_BYTES`` of text."""
-    sizes = pc.fill_null(pc.binary_length(batch[place]), 0).to_numpy(zero_copy_only=False)
-    cuts = np.flatnonzero(np.diff(sizes.cumsum() // BLOCK_BYTES)) + 1
-    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
-        if end > start:
-            yield batch.slice(start, end - start)
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    ids = per_text(df[f"`{text}`"], lambda: _word_ids(shared).of, pa.binary())
+    return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() != "ids"], ids.alias("ids"))
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:

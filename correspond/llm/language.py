@@ -9,7 +9,7 @@ scores are as high as possible when every change of language costs a penalty.
 from __future__ import annotations
 
 import re
-import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,25 +28,43 @@ SCRIPTS = [(0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530,
            (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"),
            (0x3130, "hangul"), (0x3190, "other"), (0x3400, "han"), (0xA000, "other"),
            (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other")]
-SCRIPT_STARTS = np.array([s for s, _ in SCRIPTS])
+SCRIPT_STARTS = [s for s, _ in SCRIPTS]
+SECOND_SCRIPT = chr(SCRIPT_STARTS[1])
 WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 
 
 def script_of(word: str) -> str:
-    return SCRIPTS[int(np.searchsorted(SCRIPT_STARTS, ord(word[0]), side="right")) - 1][1]
+    if word[0] < SECOND_SCRIPT:
+        return SCRIPTS[0][1]
+    return SCRIPTS[bisect_right(SCRIPT_STARTS, ord(word[0])) - 1][1]
 
 
-def ngram_buckets(word: str) -> list[int]:
-    """Hashed n-grams of 1 to 4 characters of a word and its borders."""
-    framed = f" {word} "
-    return [zlib.crc32(framed[i:i + n].encode("utf-8", "replace")) % BUCKETS
-            for n in (1, 2, 3, 4) for i in range(len(framed) - n + 1)]
+def ngram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of 1 to 4 bytes of all words and their borders.
+
+    Returns the number of the word that each n-gram belongs to, and its bucket.
+    """
+    data = np.frombuffer(f" {' '.join(words)} ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
+    border = data == 32
+    word = np.cumsum(border) - 1  # a space belongs to the word after it
+    owners, buckets = [], []
+    total = np.zeros(len(data), np.uint32)
+    inside = np.ones(len(data), bool)
+    for n in range(1, 5):
+        last = data[n - 1:]
+        total, inside = total[:len(last)] * np.uint32(0x01000193) + last + np.uint32(n), inside[:len(last)]
+        if n > 2:
+            inside = inside & ~border[n - 2:len(border) - 1]  # a border can only be at either end
+        kept = inside & ~(border[:len(last)] & (last == 32))
+        owners.append(word[:len(last)][kept])
+        buckets.append((total[kept] ^ (total[kept] >> np.uint32(15))) % BUCKETS)
+    return np.concatenate(owners), np.concatenate(buckets).astype(np.int64)
 
 
 def train_languages(df: DataFrame, text: str = "text", lang: str = "lang",
-                    max_rows: int = 20_000) -> "LanguageModel":
+                    max_rows: int = 6_000) -> "LanguageModel":
     """Learn every language of ``lang`` from a sample of about ``max_rows`` texts.
 
     Rows without a text or a language teach nothing.  The sample is shared out
@@ -61,14 +79,20 @@ def train_languages(df: DataFrame, text: str = "text", lang: str = "lang",
         if sizes else rows
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, scripts = Counter(), Counter()
+        words: dict[str, Counter] = {}
         for batch in batches:
             for name, value in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                for word, n in Counter(WORD.findall(value.lower())).items():
-                    scripts[name, script_of(word)] += n
-                    for bucket in ngram_buckets(word):
-                        ngrams[name, bucket] += n
-        rows = [(a, "", b, n) for (a, b), n in ngrams.items()] + [(a, s, -1, n) for (a, s), n in scripts.items()]
+                words.setdefault(name, Counter()).update(WORD.findall(value.lower()))
+        rows = []
+        for name, found in words.items():
+            times = np.fromiter(found.values(), np.int64, len(found))
+            owner, bucket = ngram_buckets(list(found))
+            seen = np.bincount(bucket, times[owner], BUCKETS).astype(np.int64) if found else np.zeros(1, int)
+            rows += [(name, "", b, int(seen[b])) for b in np.flatnonzero(seen).tolist()]
+            scripts = Counter()
+            for word, n in found.items():
+                scripts[script_of(word)] += n
+            rows += [(name, script, -1, n) for script, n in scripts.items()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
                                              ["lang", "script", "bucket", "n"])
@@ -93,17 +117,22 @@ class LanguageModel:
         self.scores = np.log(seen / seen.sum(axis=0)).astype(np.float32) if languages else seen
         total = sum(written.values()) if written else 0
         # A language is a candidate for a script that a hundredth of its words use.
-        self.excluded = {s: np.where(n >= 0.01 * total, 0.0, -1e6) for s, n in written.items()}
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """A word's letters, then its score for every language."""
-        letters = sum(map(str.isalpha, word))
-        scores = self.scores[ngram_buckets(word)].mean(axis=0) * min(letters, 12) if letters else \
-            np.zeros(len(self.languages))
-        excluded = self.excluded.get(script_of(word))
-        if letters and excluded is not None and excluded.any() and not excluded.all():
-            scores = scores + excluded
-        return np.concatenate([[letters], scores])
+        excluded = {s: np.where(n >= 0.01 * total, 0.0, -1e6) for s, n in written.items()}
+        self.excluded = {s: x for s, x in excluded.items() if x.any() and not x.all()}
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """For every word its letters, then its score for every language."""
+        owner, bucket = ngram_buckets(words)
+        found = np.bincount(owner, minlength=len(words))
+        letters = np.array([len(w) if w.isalpha() else sum(map(str.isalpha, w)) for w in words], float)
+        scores = np.stack([np.bincount(owner, column[bucket], len(words)) for column in self.scores.T], axis=1) \
+            if self.languages else np.zeros((len(words), 0))
+        scores *= (np.minimum(letters, 12) / found)[:, None]
+        for i, word in enumerate(words):
+            excluded = self.excluded.get(script_of(word)) if self.excluded else None
+            if excluded is not None:
+                scores[i] += excluded
+        return np.column_stack([letters, scores])
 
 
 def viterbi(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
@@ -153,9 +182,7 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text",
 
     @F.arrow_udf(ddl(kind))
     def label(values: pa.Array) -> pa.Array:
-        known = _word_table(shared.value)
-        known.begin()
-        rows = []
+        known, rows = _word_table(shared.value), []
         for at in range(0, len(values), 2000):
             rows += _label(shared.value, known, values[at:at + 2000].to_pylist(), penalty)
         return pa.array(rows, kind)
@@ -173,10 +200,8 @@ def _word_table(model: LanguageModel) -> WordTable:
 
 
 def _label(model: LanguageModel, known: WordTable, texts: list, penalty: float) -> list[dict]:
-    numbers = [known.numbers(WORD.findall((value or "").lower())) for value in texts]
-    lengths = np.array([len(n) for n in numbers])
+    values, lengths = known.lookup([WORD.findall((value or "").lower()) for value in texts])
     ends = lengths.cumsum()
-    values = known.values()[np.concatenate(numbers)] if ends[-1] else np.zeros((0, known.width))
     names, letters = model.languages, values[:, 0]
     labels = viterbi(values[:, 1:], ends - lengths, lengths, penalty) if names else np.zeros(len(values), int)
     rows = []

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -53,35 +52,30 @@ def with_fields(df, struct: Column, names: list[str]):
 class WordTable(dict):
     """Numbers computed once per distinct word, for texts looked up in bulk.
 
-    ``compute(word)`` gives the ``width`` numbers of a word.  The table maps a
-    word to its row in ``values()``.  ``begin()`` empties a table that has
-    grown beyond ``limit`` words; call it before a batch, since row numbers
-    hold until then.
+    ``compute(words)`` gives a row of ``width`` numbers for each of many new
+    words.  The table maps a word to its row.  It starts afresh between
+    lookups once it has grown beyond ``limit`` words.
     """
 
-    def __init__(self, compute: Callable[[str], Iterable[float]], width: int, limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, limit: int = 300_000):
         super().__init__()
-        self.compute, self.width, self.limit, self.rows = compute, width, limit, array("d")
+        self.compute, self.limit = compute, limit
+        self.rows, self.new = np.zeros((1024, width)), []
 
     def __missing__(self, word: str) -> int:
-        number = len(self)
-        self.rows.extend(self.compute(word))
-        self[word] = number
+        number = self[word] = len(self)
+        self.new.append(word)
         return number
 
-    def begin(self) -> None:
+    def lookup(self, texts: Iterable[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of all words of several texts, and how many words each has."""
         if len(self) > self.limit:
             self.clear()
-            self.rows = array("d")
-
-    def lookup(self, words: Sequence[str]) -> np.ndarray:
-        """The numbers of every word, one row each."""
-        numbers = self.numbers(words)
-        return np.frombuffer(self.rows, float).reshape(-1, self.width)[numbers] if len(numbers) else \
-            np.zeros((0, self.width))
-
-    def numbers(self, words: Sequence[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-
-    def values(self) -> np.ndarray:
-        return np.frombuffer(self.rows, float).reshape(-1, self.width).copy()
+        numbers = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
+        if self.new:
+            while len(self) > len(self.rows):
+                self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+            self.rows[len(self) - len(self.new):len(self)] = self.compute(self.new)
+            self.new = []
+        every = np.concatenate([np.zeros(0, np.int64), *numbers])
+        return self.rows[every], np.array([len(n) for n in numbers], np.int64)

@@ -20,14 +20,21 @@ from pyspark.sql import functions as F
 from correspond.llm.texts import WordTable, ddl, with_fields
 
 BUCKETS = 1 << 18
+STEMS = (4, 5, 6)    # bytes
+WIDTH = len(STEMS) + 1
+MIN_DEVIATION = 4.0  # standard deviations from the share of toxic documents
 EDGES = re.compile(r"^\W+|\W+$")
 SENTENCE_END = re.compile(r"[.!?]\W*$")
 
 
-def word_bucket(word: str) -> int:
-    """The hashed feature of a word without the punctuation around it; 0 for none."""
-    core = EDGES.sub("", word)
-    return 1 + zlib.crc32(core.encode("utf-8", "replace")) % (BUCKETS - 1) if core else 0
+def word_buckets(word: str) -> list[int]:
+    """Hashed features of a word without the punctuation around it; 0 for none.
+
+    Besides the word these are its first letters, which inflected forms share.
+    """
+    core = EDGES.sub("", word).encode("utf-8", "replace")
+    return [1 + zlib.crc32(core[:n], n) % (BUCKETS - 1) if len(core) >= n else 0 for n in STEMS] + \
+        [1 + zlib.crc32(core) % (BUCKETS - 1) if core else 0]
 
 
 def ends_sentence(word: str) -> bool:
@@ -43,12 +50,14 @@ class ToxicityModel:
     def __init__(self, weights: np.ndarray, bias: float):
         self.weights, self.bias = weights, bias
 
-    def word_values(self, word: str) -> tuple[float, float]:
-        return self.weights[word_bucket(word)], ends_sentence(word)
+    def word_values(self, words: list[str]) -> np.ndarray:
+        """For every word its weight and whether it ends a sentence."""
+        return np.column_stack([self.weights[np.array([word_buckets(w) for w in words])].sum(axis=1),
+                                [ends_sentence(w) for w in words]])
 
 
 def train_toxicity(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   label: str = "toxic", max_rows: int = 10_000, epochs: int = 60) -> ToxicityModel:
+                   label: str = "toxic", max_rows: int = 5_000, epochs: int = 150) -> ToxicityModel:
     """Fit sentence scores to document labels on about ``max_rows`` labelled texts.
 
     The sample is picked by a hash of the document id, half of it from either
@@ -68,12 +77,12 @@ def train_toxicity(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
 
     @F.arrow_udf("struct<word:array<int>,first:array<int>>")
     def features(values: pa.Array) -> pa.Array:
-        table = WordTable(lambda w: (word_bucket(w), ends_sentence(w)), 2)
+        table = WordTable(lambda words: np.array([[*word_buckets(w), ends_sentence(w)] for w in words]), WIDTH + 1)
         out = []
         for value in values:
-            known = table.lookup(value.as_py().lower().split())
-            out.append({"word": known[:, 0].astype(np.int32),
-                        "first": sentence_starts(known[:, 1]).astype(np.int32)})
+            known, _ = table.lookup([value.as_py().lower().split()])
+            out.append({"word": known[:, :WIDTH].astype(np.int32).ravel(),
+                        "first": sentence_starts(known[:, WIDTH]).astype(np.int32)})
         return pa.array(out, pa.struct([("word", pa.list_(pa.int32())), ("first", pa.list_(pa.int32()))]))
 
     data = rows.select("y", features("text").alias("f")).select("y", "f.*").toArrow()
@@ -89,13 +98,18 @@ def _fit(y: np.ndarray, words: pa.ListArray, firsts: pa.ListArray, epochs: int)
     n_words, n_sentences = (np.diff(x.offsets.to_numpy()) for x in (words, firsts))
     word = words.flatten().to_numpy()
     doc_of_sentence = np.repeat(np.arange(len(y)), n_sentences)
-    first = firsts.flatten().to_numpy() + (n_words.cumsum() - n_words)[doc_of_sentence]
+    first = firsts.flatten().to_numpy() * WIDTH + (n_words.cumsum() - n_words)[doc_of_sentence]
     sentence_of_word = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
-    # A word counts once per sentence; words met in one document only teach nothing.
+    # A word counts once per sentence.  Only words whose documents are clearly
+    # more often toxic, or more often clean, than others can teach anything.
     pairs = np.unique(sentence_of_word * BUCKETS + word)
     sentence, word = pairs // BUCKETS, pairs % BUCKETS
-    in_docs = np.bincount(np.unique(doc_of_sentence[sentence] * BUCKETS + word) % BUCKETS, minlength=BUCKETS)
-    known = (in_docs[word] >= 5) & (word > 0)
+    in_docs = np.unique(doc_of_sentence[sentence] * BUCKETS + word)
+    docs = np.bincount(in_docs % BUCKETS, minlength=BUCKETS)
+    toxic = np.bincount(in_docs % BUCKETS, y[in_docs // BUCKETS], BUCKETS)
+    share = y.mean()
+    telling = np.abs(toxic - docs * share) >= MIN_DEVIATION * np.sqrt(docs * share * (1 - share) + 1)
+    known = telling[word] & (word > 0)
     sentence, word = sentence[known], word[known]
     squares, bias_square = np.full(BUCKETS, 1e-6), 1e-6
     for _ in range(epochs):
@@ -104,9 +118,9 @@ def _fit(y: np.ndarray, words: pa.ListArray, firsts: pa.ListArray, epochs: int)
         all_clean = np.minimum(np.bincount(doc_of_sentence, clean, len(y)), -1e-9)
         pull = np.where(y > 0, np.exp(all_clean) / -np.expm1(all_clean), -1.0)
         step = pull[doc_of_sentence] * -np.expm1(clean)
-        slope = (np.bincount(word, step[sentence], BUCKETS) - 0.5 * weights) / len(y)
+        slope = (np.bincount(word, step[sentence], BUCKETS) - 0.1 * weights) / len(y)
         squares += slope ** 2
-        weights += 0.5 * slope / np.sqrt(squares)
+        weights += slope / np.sqrt(squares)
         slope = step.sum() / len(y)
         bias_square += slope ** 2
         bias += 0.2 * slope / np.sqrt(bias_square)
@@ -129,7 +143,6 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
     @F.arrow_udf(ddl(kind))
     def score(values: pa.Array) -> pa.Array:
         table = _word_table(shared.value)
-        table.begin()
         return pa.array([_score(shared.value, table, value.as_py() or "") for value in values], kind)
 
     return with_fields(df, score(df[f"`{text}`"]), [f.name for f in kind])
@@ -140,7 +153,6 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(values: pa.Array) -> pa.Array:
         table = _word_table(model)
-        table.begin()
         return pa.array([_score(model, table, value.as_py() or "")["score"] for value in values], pa.float64())
 
     return score(text)
@@ -156,7 +168,7 @@ def _word_table(model: ToxicityModel) -> WordTable:
 
 
 def _score(model: ToxicityModel, table: WordTable, text: str) -> dict:
-    values = table.lookup(text.lower().split())
+    values, _ = table.lookup([text.lower().split()])
     if not len(values):
         return {"score": 0.0, "predicted": 0, "toxic_sentences": []}
     first = sentence_starts(values[:, 1])

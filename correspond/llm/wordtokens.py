@@ -8,6 +8,7 @@ remembered; a text is then a lookup per word.
 from __future__ import annotations
 
 import os
+import unicodedata
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,6 +17,11 @@ from tokenizers import Tokenizer
 # memory and never changes a result.
 MAX_REMEMBERED = 500_000
 
+# The character that stands for each byte in byte-level vocabularies: printable
+# ones stand for themselves, the others follow from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 _loaded: dict[int, "WordTokens"] = {}
 
 
@@ -40,13 +46,19 @@ class WordTokens(dict):
         elif plain and word[-1:] in (b".", b",") and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
-            encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
+            ids = np.array(self._encode(word.decode("utf-8", "replace")), "<u4").tobytes()
         if len(self) >= MAX_REMEMBERED:
             self.clear()
         self[word] = ids
         return ids
 
+    def _encode(self, word: str) -> list[int]:
+        letters = "".join(map(str.lower, unicodedata.normalize("NFC", word)))
+        if letters.isalpha():  # one word for the merges, so the steps before them can be skipped
+            return [t.id for t in self.tokenizer.model.tokenize(letters.encode().decode("latin-1")
+                                                                .translate(BYTE_LETTERS))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def by_word(self, text: str) -> list[bytes]:
         return list(map(self.__getitem__, text.encode("utf-8", "replace").split()))
 
