@@ -27,7 +27,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # White space other than single spaces and line feeds between words; a text
 # without it can be cut before every space without changing how it is split.
 IRREGULAR = re.compile(r"[^\S \n]| [ \n]|\n |^ | $")
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 900_000
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:

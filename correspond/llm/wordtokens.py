@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 # Words a worker process remembers before it starts afresh; this bounds its
 # memory and never changes a result.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 900_000
 
 # The character that stands for each byte in byte-level vocabularies: printable
 # ones stand for themselves, the others follow from 256 on.
