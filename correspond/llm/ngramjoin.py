@@ -36,7 +36,8 @@ from correspond.session import scratch_path
 
 FIRST_RANGE = 0.25   # share of the hashes that come first in the common order
 BINS = 64            # bins of the distribution filter
-HOT_IN_BATCH = 12    # documents of one batch that make an n-gram a candidate for the frequent ones
+HOT_IN_BATCH = 3     # documents of a batch that make an n-gram a candidate for the frequent
+HOT_SHARE = 0.001    # ones, and the share of the batch's documents added to them
 MAX_HOT = 400_000    # frequent n-grams that every task holds
 LEADERS = 3
 
@@ -97,7 +98,7 @@ def frequent_ngrams(texts: DataFrame, n: int) -> np.ndarray:
             sets = [ngram_set(v, n) for v in batch[0].to_pylist() if v]
             if sets:
                 keys, docs = np.unique(np.concatenate(sets), return_counts=True)
-                hot = docs >= HOT_IN_BATCH
+                hot = docs >= HOT_IN_BATCH + HOT_SHARE * len(batch)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[hot].view(np.int64)), pa.array(docs[hot])],
                                                  ["key", "n"])
 

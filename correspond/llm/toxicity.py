@@ -57,7 +57,7 @@ class ToxicityModel:
 
 
 def train_toxicity(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   label: str = "toxic", max_rows: int = 5_000, epochs: int = 150) -> ToxicityModel:
+                   label: str = "toxic", max_rows: int = 2_500, epochs: int = 150) -> ToxicityModel:
     """Fit sentence scores to document labels on about ``max_rows`` labelled texts.
 
     The sample is picked by a hash of the document id, half of it from either
