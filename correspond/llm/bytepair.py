@@ -20,14 +20,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from correspond.llm.texts import per_text
+from correspond.llm.texts import per_text, worker_state
 
 # The public split pattern of this family of tokenizers.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space other than single spaces and line feeds between words; a text
 # without it can be cut before every space without changing how it is split.
 IRREGULAR = re.compile(r"[^\S \n]| [ \n]|\n |^ | $")
-MAX_REMEMBERED = 900_000
+MAX_REMEMBERED = 600_000
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -85,23 +85,14 @@ class WordIds(dict):
         return self[first] + b"".join([self[" " + word] for word in rest])
 
 
-_loaded: list = [None, None]
-
-
-def _word_ids(ranks) -> WordIds:
-    """The worker process's encoder for the broadcast ranks, made on first use."""
-    if _loaded[0] is not ranks.value:
-        _loaded[:] = [ranks.value, WordIds(ranks.value)]
-    return _loaded[1]
-
-
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of every text as little-endian 32-bit integers.
 
     A NULL or empty text has no ids.  An existing column ``ids`` is replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(ranks)
-    ids = per_text(df[f"`{text}`"], lambda: _word_ids(shared).of, pa.binary())
+    ids = per_text(df[f"`{text}`"],
+                   lambda: worker_state(shared.value, lambda: WordIds(shared.value)).of, pa.binary())
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() != "ids"], ids.alias("ids"))
 
 

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from correspond.llm.texts import per_text, with_fields
+from correspond.llm.texts import per_text, with_fields, worker_state
 
 # Lower-cases A-Z, keeps a-z, 0-9 and everything outside ASCII, and turns the
 # rest of ASCII into spaces.
@@ -88,14 +88,9 @@ def benchmark_items(benchmark: DataFrame, item_id: str = "item_id", text: str =
     return [(None if r.item is None else str(r.item), r.text) for r in rows.toLocalIterator()]
 
 
-_built: list = [None, 0, None]
-
-
 def _windows(items: Broadcast, n: int) -> BenchmarkWindows:
     """The worker process's windows of the broadcast items, built on first use."""
-    if _built[0] is not items.value or _built[1] != n:
-        _built[:] = [items.value, n, BenchmarkWindows(items.value, n)]
-    return _built[2]
+    return worker_state(items.value, lambda: BenchmarkWindows(items.value, n))
 
 
 def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text", n: int = 10) -> DataFrame:

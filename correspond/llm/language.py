@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from correspond.llm.texts import WordTable, ddl, with_fields
+from correspond.llm.texts import WordTable, ddl, with_fields, worker_state
 
 # First code points of the ranges that tell scripts apart; letters before the
 # first one and between ranges of one script belong to the script named last.
@@ -190,13 +190,8 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text",
     return with_fields(df, label(df[f"`{text}`"]), [f.name for f in kind])
 
 
-_tables: list = [None, None]
-
-
 def _word_table(model: LanguageModel) -> WordTable:
-    if _tables[0] is not model:
-        _tables[:] = [model, WordTable(model.word_scores, len(model.languages) + 1)]
-    return _tables[1]
+    return worker_state(model, lambda: WordTable(model.word_scores, len(model.languages) + 1))
 
 
 def _label(model: LanguageModel, known: WordTable, texts: list, penalty: float) -> list[dict]:

@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from correspond.functions.joins import join_checked
 from correspond.functions.persist import materialize
 from correspond.llm.components import connected_components
-from correspond.llm.texts import ddl
+from correspond.llm.texts import ddl, worker_state
 from correspond.session import scratch_path
 
 FIRST_RANGE = 0.25   # share of the hashes that come first in the common order
-BINS = 64            # bins of the distribution filter
+BINS = 160           # bins of the distribution filter
 HOT_IN_BATCH = 3     # documents of a batch that make an n-gram a candidate for the frequent
 HOT_SHARE = 0.001    # ones, and the share of the batch's documents added to them
 MAX_HOT = 400_000    # frequent n-grams that every task holds
@@ -55,13 +55,11 @@ class WordHashes(dict):
         return value
 
 
-_hashes = WordHashes()
-
-
 def word_hashes(text: str) -> np.ndarray:
     """Hashes of the text's words, A-Z in lower case."""
     words = text.encode("utf-8", "replace").lower().split()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    known = worker_state(WordHashes, WordHashes)
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def ngram_set(text: str, n: int) -> np.ndarray:
@@ -160,8 +158,11 @@ def _describe(texts: DataFrame, n: int, percent: int, hot: np.ndarray) -> DataFr
 
 
 def _first_keys(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """``(key, node, size, place)`` for the shared n-grams among each node's first ones."""
-    kind = pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64())]))
+    """``(key, node, size, place, alone)`` for the shared n-grams among each node's first ones.
+
+    ``alone`` counts the node's n-grams that no other node has.
+    """
+    kind = pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64()), ("alone", pa.int64())]))
 
     @F.arrow_udf(ddl(kind))
     def first(found: pa.Array, size: pa.Array, early: pa.Array, middle: pa.Array) -> pa.Array:
@@ -174,35 +175,44 @@ def _first_keys(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             key, group = key[order], group[order]
             # N-grams that no other node has come first within their class.
             met = np.bincount(group, minlength=3)
-            alone = np.array([a, b, n - a - b]) - met
+            alone = np.array([a, b, n - a - b if (group == 2).any() else 0]) - met
             place = np.arange(1, len(key) + 1) + alone.cumsum()[group]
             kept = place <= prefix_length(n, percent)
-            rows.append([{"key": k, "place": p} for k, p in zip(key[kept].view(np.int64).tolist(),
+            rows.append([{"key": k, "place": p, "alone": int(alone.sum())} for k, p in zip(key[kept].view(np.int64).tolist(),
                                                                 place[kept].tolist())])
         return pa.array(rows, kind)
 
     grouped = shared.groupBy("node").agg(F.collect_set(F.struct("n", "key")).alias("found")).join(nodes, "node")
     firsts = grouped.select("node", "size", first("found", "size", "early", "middle").alias("first"))
-    return firsts.select("node", "size", F.explode("first").alias("f")).select("f.key", "node", "size", "f.place")
+    return firsts.select("node", "size", F.explode("first").alias("f")) \
+        .select("f.key", "node", "size", "f.place", "f.alone")
 
 
 def _promising(percent: int):
-    """Length and position filter for nodes (size, place) and (size2, place2)."""
+    """Length and position filters for two nodes that share a first n-gram.
+
+    The columns of the second node end in 2.  N-grams that only one node has
+    all count towards the difference of the two sets.
+    """
     least = F.col("size") + F.col("size2")
     most = F.least("place", "place2") + F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2"))
     return ((F.least("size", "size2") * 100 >= F.greatest("size", "size2") * percent)
-            & (most * (100 + percent) >= least * percent))
+            & (most * (100 + percent) >= least * percent)
+            & ((F.col("alone") + F.col("alone2")) * (100 + percent) <= least * (100 - percent)))
+
+
+def _close_bins(a: str, b: str, total, percent: int):
+    """Distribution filter: the bins of two sets differ by no more than the sets do."""
+    apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
+    return apart * (100 + percent) <= total * (100 - percent)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes that are similar enough, each checked once."""
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"),
                                      F.col("bins").alias(f"{name}_bins"))
-    apart = F.aggregate(F.zip_with("a_bins", "b_bins", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
-    total = F.col("a_size") + F.col("b_size")
-    # The bins differ by no more than the sets do.
     pairs = materialize(pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(
-        apart * (100 + percent) <= total * (100 - percent)).select("a", "b"))
+        _close_bins("a_bins", "b_bins", F.col("a_size") + F.col("b_size"), percent)).select("a", "b"))
 
     @F.arrow_udf("binary")
     def whole_set(values: pa.Array) -> pa.Array:
@@ -246,12 +256,14 @@ def ngram_components(df: DataFrame, n: int = 4, percent: int = 85, doc_id: str =
     counts = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     firsts = materialize(_first_keys(keys.join(counts, "key"), nodes, percent))
 
-    # Compare every node with a few leaders of each n-gram it shares.
-    leader = lambda i: F.min(F.struct(F.xxhash64("node", F.lit(i)), "node", "size", "place"))
+    # Compare every node with a few leaders of each n-gram it shares: nodes with
+    # few n-grams of their own are in the middle of their group.
+    leader = lambda i: F.min(F.struct(F.floor(F.col("alone") / (i + 1)), F.xxhash64("node", F.lit(i)),
+                                      "node", "size", "place", "alone"))
     leaders = firsts.groupBy("key").agg(*[leader(i).alias(f"l{i}") for i in range(LEADERS)]) \
-        .select("key", F.explode(F.array_distinct(F.array(*[f"l{i}" for i in range(LEADERS)]))).alias("l")) \
+        .select("key", F.explode(F.array(*[f"l{i}" for i in range(LEADERS)])).alias("l")) \
         .select("key", F.col("l.node").alias("node2"), F.col("l.size").alias("size2"),
-                F.col("l.place").alias("place2"))
+                F.col("l.place").alias("place2"), F.col("l.alone").alias("alone2")).distinct()
     pair = [F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")]
     stars = firsts.join(leaders, "key").filter("node <> node2").filter(_promising(percent)).select(*pair)
     links = _verified(stars, texts, nodes, n, percent)
@@ -261,10 +273,11 @@ def ngram_components(df: DataFrame, n: int = 4, percent: int = 85, doc_id: str =
     placed = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                      F.mode("root").alias("main")).filter("low <> high").select("key", "main")
-    placed = materialize(placed.join(main, "key"))
+    placed = materialize(placed.join(main, "key").join(nodes.select("node", "bins"), "node"))
     other = placed.filter("root <> main").select(
-        "key", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "root")])
-    across = placed.join(other, "key").filter("root <> root2").filter(_promising(percent)).select(*pair)
+        "key", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "alone", "bins", "root")])
+    across = placed.join(other, "key").filter("root <> root2").filter(_promising(percent)).filter(
+        _close_bins("bins", "bins2", F.col("size") + F.col("size2"), percent)).select(*pair)
     links = links.union(_verified(across.join(stars, ["a", "b"], "left_anti"), texts, nodes, n, percent))
 
     ids = nodes.select("node", "doc_id")

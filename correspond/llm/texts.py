@@ -36,6 +36,21 @@ def per_text(text: Column, make: Callable[[], Callable[[str], object]], kind: pa
     return run(text)
 
 
+_held: list = [None, None]
+
+
+def worker_state(source, make: Callable[[], object]):
+    """What ``make()`` built from ``source``, kept by the worker process.
+
+    Only the state used last is kept, so operators that follow each other in
+    a job don't add up their memory.
+    """
+    if _held[0] is not source:
+        _held[:] = [None, None]
+        _held[:] = [source, make()]
+    return _held[1]
+
+
 def with_fields(df, struct: Column, names: list[str]):
     """``df`` plus the named fields of a struct column.
 

@@ -14,10 +14,10 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from correspond.llm.texts import WordTable, ddl, with_fields
+from correspond.llm.texts import WordTable, ddl, with_fields, worker_state
 
 BUCKETS = 1 << 18
 STEMS = (4, 5, 6)    # bytes
@@ -150,21 +150,18 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """The toxicity of every text, from 0 to 1."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
     @F.arrow_udf("double")
     def score(values: pa.Array) -> pa.Array:
-        table = _word_table(model)
-        return pa.array([_score(model, table, value.as_py() or "")["score"] for value in values], pa.float64())
+        table = _word_table(shared.value)
+        return pa.array([_score(shared.value, table, value.as_py() or "")["score"] for value in values], pa.float64())
 
     return score(text)
 
 
-_tables: list = [None, None]
-
-
 def _word_table(model: ToxicityModel) -> WordTable:
-    if _tables[0] is not model:
-        _tables[:] = [model, WordTable(model.word_values, 2)]
-    return _tables[1]
+    return worker_state(model, lambda: WordTable(model.word_values, 2))
 
 
 def _score(model: ToxicityModel, table: WordTable, text: str) -> dict:
