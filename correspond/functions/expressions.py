@@ -54,8 +54,9 @@ def one_year_before(as_of: str) -> Column:
 
 
 def hex_of_decimal(digits: Column) -> Column:
-    """Unsigned 64-bit decimal text -> lower-case unpadded hexadecimal."""
-    return F.lower(F.conv(digits, 10, 16))
+    """Unsigned 64-bit decimal text -> lower-case unpadded hexadecimal; NULL if it is larger."""
+    fits = digits.try_cast("decimal(38,0)") <= F.lit(str(2 ** 64 - 1)).cast("decimal(38,0)")
+    return F.when(fits, F.lower(F.conv(digits, 10, 16)))
 
 
 def is_blank(c: Column) -> Column:

@@ -26,6 +26,7 @@ from correspond.sources.tables import (
     MESSAGES_SCHEMA,
     RECIPIENTS_SCHEMA,
     read_table,
+    stream_path,
 )
 from correspond.sources.versioned import VersionedTables
 from correspond.streaming.ingest_stream import run_header_stream
@@ -269,9 +270,8 @@ def uid_span_strings(spark, folder):
 
 def sync_state_stream(spark, folder):
     store = _store(spark, "sync_state")
-    return run_sync_state_stream(spark, folder, _t(spark, folder, "identities"), store,
-                                 scratch_path(spark, "sync_state_checkpoint"),
-                                 file_glob="progress_events.parquet")
+    return run_sync_state_stream(spark, stream_path(folder, "progress_events"), _t(spark, folder, "identities"), store,
+                                 scratch_path(spark, "sync_state_checkpoint"))
 
 
 def sync_status_report(spark, folder):
@@ -288,9 +288,8 @@ def stale_syncs(spark, folder, now: str = NOW):
 
 def header_stream_ingest(spark, folder):
     store = FactStore(spark, scratch_path(spark, "stream_store"))
-    return run_header_stream(spark, folder, store, scratch_path(spark, "stream_checkpoint"),
-                             _t(spark, folder, "messages"), _t(spark, folder, "failures"),
-                             file_glob="raw_headers.parquet")
+    return run_header_stream(spark, stream_path(folder, "raw_headers"), store, scratch_path(spark, "stream_checkpoint"),
+                             _t(spark, folder, "messages"), _t(spark, folder, "failures"))
 
 
 # -- composed runs ------------------------------------------------------------------

@@ -107,6 +107,15 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Where a file stream finds the table, be it one file or a folder of part files.
+
+    A file stream accepts a single file only through a pattern, so this is
+    one that matches exactly the table's path.
+    """
+    return os.path.join(folder, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
 
