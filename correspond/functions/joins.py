@@ -27,7 +27,9 @@ def attach_per_tenant(df: DataFrame, per_tenant: DataFrame, key: str = "user_id"
         return _keep_order(df.join(F.broadcast(per_tenant), on=key, how=how), df)
     spread = per_tenant.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
                                .alias("_salt"))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
+    # Spark hashes no maps; the other columns spread the rows.
+    hashed = [F.col(f.name) for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*hashed),
                                            F.lit(salts)).cast("int"))
     return _keep_order(salted.join(spread, on=[key, "_salt"], how=how).drop("_salt"), df)
 

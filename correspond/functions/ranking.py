@@ -7,9 +7,11 @@ compute the same numbers from small per-group summaries instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from correspond.functions.persist import materialize
+
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
@@ -42,6 +44,10 @@ def ordinal_ids(df: DataFrame, group_cols: list[str], order_col: str | list[str]
     partition comes from ``monotonically_increasing_id``.  A small table of
     (partition, group) counts gives each group's offset in earlier partitions,
     so a group larger than one partition is numbered across many tasks.
+
+    The placed rows are stored once: the counts and the positions must come
+    from the same partition boundaries, which two separate shuffles of the
+    same rows don't promise.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,6 +60,7 @@ def ordinal_ids(df: DataFrame, group_cols: list[str], order_col: str | list[str]
               .withColumn("_opart", F.shiftright(F.col("_oid"), _POSITION_BITS))
               .withColumn("_opos", F.col("_oid").bitwiseAND(F.lit(_POSITION_MASK)))
               .drop("_oid"))
+    placed = materialize(placed)
     counts = placed.groupBy("_opart", *group_cols).agg(
         F.min("_opos").alias("_ofirst"), F.count(F.lit(1)).alias("_on"))
     before = Window.partitionBy(*group_cols).orderBy("_opart") \
@@ -64,11 +71,3 @@ def ordinal_ids(df: DataFrame, group_cols: list[str], order_col: str | list[str]
             .withColumn(out_col, (F.col("_ooffset") + F.col("_opos") - F.col("_ofirst") + 1)
                         .cast("long"))
             .drop("_opart", "_opos", "_ofirst", "_ooffset"))
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond

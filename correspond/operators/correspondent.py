@@ -30,6 +30,20 @@ def correspondent_daily(inbound: DataFrame, outbound: DataFrame, name: str) -> D
             .select("user_id", "dt", "messages_received", "messages_sent"))
 
 
+def daily_received_from(inbound: DataFrame, name: str) -> DataFrame:
+    """Messages ``name`` sent to the owner, by received day."""
+    return (inbound.where(F.col("from_correspondent_name") == F.lit(name))
+            .groupBy("user_id", F.to_date("received").alias("dt"))
+            .agg(F.count(F.lit(1)).alias("messages_received")))
+
+
+def daily_sent_to(outbound: DataFrame, name: str) -> DataFrame:
+    """Times the owner addressed ``name``, by received day."""
+    return (outbound.where(F.col("recipient_correspondent_name") == F.lit(name))
+            .groupBy("user_id", F.to_date("received").alias("dt"))
+            .agg(F.count(F.lit(1)).alias("messages_sent")))
+
+
 def _bucketed(daily: DataFrame, bucket: list[Column]) -> DataFrame:
     """Zero-filled bucket totals over each tenant's active span.
 

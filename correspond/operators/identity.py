@@ -35,7 +35,7 @@ def owner_profiles(accounts: DataFrame, identities: DataFrame) -> DataFrame:
     Identities without an account and accounts without identities give no
     row; repeated identities count once.
     """
-    ids = identities.select("user_id", "email").where(F.col("email").isNotNull()).distinct()
+    ids = identities.select("user_id", "email").distinct()
     acc = accounts.select(F.col("id").alias("user_id"), "real_name")
     return (ids.join(acc, on="user_id", how="inner")
                .select("user_id", "real_name", "email"))
@@ -138,6 +138,14 @@ def top_name_per_address(pairs: DataFrame) -> DataFrame:
             .select("user_id", "email_address", F.col("_b.n").alias("correspondent_name")))
 
 
+def owner_name_pairs(identities: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each tenant's own addresses under the account's real name; nameless accounts give none."""
+    names = (accounts.where(F.col("real_name").isNotNull())
+             .select(F.col("id").alias("user_id"), F.col("real_name").alias("correspondent_name")))
+    return (owner_addresses(identities).join(names, on="user_id", how="inner")
+            .select("user_id", "email_address", "correspondent_name"))
+
+
 def best_names(owner_pairs: DataFrame, identities: DataFrame, accounts: DataFrame) -> DataFrame:
     """One best display name per correspondent address.
 
@@ -145,14 +153,9 @@ def best_names(owner_pairs: DataFrame, identities: DataFrame, accounts: DataFram
     owner's own addresses carry the account's real name; every other address
     carries its rank-1 name.
     """
-    own = owner_addresses(identities)
-    names = (accounts.where(F.col("real_name").isNotNull())
-             .select(F.col("id").alias("user_id"), F.col("real_name").alias("correspondent_name")))
-    owner_rows = own.join(names, on="user_id", how="inner")
     others = (top_name_per_address(owner_pairs)
-              .join(own, on=["user_id", "email_address"], how="left_anti"))
-    return owner_rows.select("user_id", "email_address", "correspondent_name") \
-        .unionByName(others)
+              .join(owner_addresses(identities), on=["user_id", "email_address"], how="left_anti"))
+    return owner_name_pairs(identities, accounts).unionByName(others)
 
 
 def correspondent_ids(best: DataFrame) -> DataFrame:

@@ -62,6 +62,13 @@ def publish_directory(store: VersionedTables, directory: DataFrame) -> int:
     return store.publish(compacted, sort_by=keys)
 
 
+def purge_directory(store: VersionedTables, tenants: DataFrame) -> None:
+    """Replace the stored directory by one without the chosen tenants."""
+    stored = stored_directory(store)
+    if stored is not None:
+        publish_directory(store, maintenance.without_tenants(stored, tenants))
+
+
 def derived_summary(mb: Mailbox) -> DataFrame:
     """Per tenant with mail: correspondents, addresses, inbound and outbound rows."""
     tenants = mb.messages.select("user_id").distinct()

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from correspond.functions.persist import materialize
 from correspond.operators import headers
+from correspond.session import scratch_path
 from correspond.sources.factstore import FactStore
-from correspond.sources.tables import read_table
+from correspond.sources.tables import FAILURES_SCHEMA, read_table
 
 
 @dataclass
@@ -34,9 +35,16 @@ def load_time_now() -> dt.datetime:
 
 
 def ingest_new_mail(raw: DataFrame, messages: DataFrame, failures: DataFrame,
-                    load_time) -> IngestResult:
+                    load_time, logged: DataFrame | None = None) -> IngestResult:
+    """The rows that loading ``raw`` appends.
+
+    ``messages`` and ``failures`` hold the ids loaded or failed before;
+    ``logged`` holds the ``record_key`` of failing records not to log again.
+    """
     extracted = materialize(headers.extract(raw))
     failed_now = headers.quarantine(extracted, load_time)
+    if logged is not None:
+        failed_now = failed_now.join(logged.select("record_key"), on="record_key", how="left_anti")
     winners = headers.winning_records(extracted.where(F.col("message_id").isNotNull()))
     fresh = materialize(headers.new_records(winners, messages, failures))
     return IngestResult(
@@ -47,20 +55,31 @@ def ingest_new_mail(raw: DataFrame, messages: DataFrame, failures: DataFrame,
 
 
 def ingest_into_store(store: FactStore, raw: DataFrame, base_messages: DataFrame | None = None,
-                      base_failures: DataFrame | None = None, load_time=None) -> IngestResult:
-    """Ingest ``raw`` against everything loaded so far and commit one batch."""
+                      base_failures: DataFrame | None = None, load_time=None,
+                      stream: str | None = None, source: str | None = None) -> IngestResult:
+    """Ingest ``raw`` against everything loaded so far, commit one batch and return its rows.
+
+    A ``stream`` is one load spread over many batches: a message whose bad copy
+    landed first is still ingested from a good copy that lands later, so the
+    stream's own failures don't count as failed before.
+    """
     load_time = load_time or load_time_now()
+    stored = store.read("failures")
     loaded = store.read("messages").select("user_id", "message_id")
-    failed = store.read("failures").select("user_id", "message_id")
+    others = stored if stream is None else \
+        stored.where(F.col("stream").isNull() | (F.col("stream") != F.lit(stream)))
+    failed = others.select("user_id", "message_id")
     if base_messages is not None:
         loaded = loaded.unionByName(base_messages.select("user_id", "message_id"))
     if base_failures is not None:
         failed = failed.unionByName(base_failures.select("user_id", "message_id"))
-    result = ingest_new_mail(raw, loaded, failed, load_time)
-    store.append(store.next_batch(), {"messages": result.messages,
-                                      "recipients": result.recipients,
-                                      "failures": result.failures}, load_time)
-    return result
+    new = ingest_new_mail(raw, loaded, failed, load_time, stored)
+    batch = store.next_batch()
+    store.append(batch, {"messages": new.messages, "recipients": new.recipients,
+                         "failures": new.failures.withColumn("stream", F.lit(stream))},
+                 load_time, source)
+    return IngestResult(*[store.read_batch(table, batch)
+                          for table in ("messages", "recipients", "failures")])
 
 
 # -- jobs over a folder of tables -----------------------------------------------
@@ -69,26 +88,31 @@ def _extracted(spark: SparkSession, folder: str) -> DataFrame:
     return headers.extract(read_table(spark, folder, "raw_headers"))
 
 
-def header_batch_ingest(spark: SparkSession, folder: str, load_time=None) -> DataFrame:
-    """The message rows a load of the landed headers would append."""
-    load_time = load_time or load_time_now()
-    r = ingest_new_mail(read_table(spark, folder, "raw_headers"),
-                        read_table(spark, folder, "messages"),
-                        read_table(spark, folder, "failures"), load_time)
-    return r.messages
+def load_landed(spark: SparkSession, folder: str, load_time=None,
+                store: FactStore | None = None) -> IngestResult:
+    """Load the landed headers as one batch of ``store`` (a new one by default)."""
+    store = store or FactStore(spark, scratch_path(spark, "loaded_headers"))
+    return ingest_into_store(store, read_table(spark, folder, "raw_headers"),
+                             read_table(spark, folder, "messages"),
+                             read_table(spark, folder, "failures"), load_time)
 
 
-def header_recipients(spark: SparkSession, folder: str, load_time=None) -> DataFrame:
-    """The recipient rows written with ``header_batch_ingest``."""
-    load_time = load_time or load_time_now()
-    r = ingest_new_mail(read_table(spark, folder, "raw_headers"),
-                        read_table(spark, folder, "messages"),
-                        read_table(spark, folder, "failures"), load_time)
-    return r.recipients
+def header_batch_ingest(spark: SparkSession, folder: str, load_time=None,
+                        store: FactStore | None = None) -> DataFrame:
+    """Load the landed headers; returns the message rows that were appended."""
+    return load_landed(spark, folder, load_time, store).messages
+
+
+def header_recipients(spark: SparkSession, folder: str, load_time=None,
+                      store: FactStore | None = None) -> DataFrame:
+    """Load the landed headers; returns the recipient rows committed with the messages."""
+    return load_landed(spark, folder, load_time, store).recipients
 
 
-def ingest_quarantine(spark: SparkSession, folder: str, load_time=None) -> DataFrame:
-    return headers.quarantine(_extracted(spark, folder), load_time or load_time_now())
+def ingest_quarantine(spark: SparkSession, folder: str, load_time=None,
+                      store: FactStore | None = None) -> DataFrame:
+    """Load the landed headers; returns the failure rows that were appended."""
+    return load_landed(spark, folder, load_time, store).failures.select(*FAILURES_SCHEMA.names)
 
 
 def envelope_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -272,6 +272,16 @@ def correspondent_daily(spark, folder, name: str | None = None):
     return correspondent.correspondent_daily(one.inbound, one.outbound, name)
 
 
+def correspondent_daily_received(spark, folder, name: str | None = None):
+    mb, name = _named(spark, folder, name)
+    return correspondent.daily_received_from(mb.restricted_to(name).inbound, name)
+
+
+def correspondent_daily_sent(spark, folder, name: str | None = None):
+    mb, name = _named(spark, folder, name)
+    return correspondent.daily_sent_to(mb.restricted_to(name).outbound, name)
+
+
 def correspondent_weekly(spark, folder, name: str | None = None):
     return correspondent.correspondent_weekly(correspondent_daily(spark, folder, name))
 
@@ -294,10 +304,10 @@ def messages_from_correspondent(spark, folder, name: str | None = None):
     return correspondent.messages_from_correspondent(mb.restricted_to(name).inbound, name)
 
 
-def directory_rebuild_preview(spark, folder):
-    """The computed directory (the stored form is written by ``directory_rebuild``)."""
-    return _mailbox(spark, folder).computed_directory
-
+def owner_name_pairs(spark, folder):
+    """Each tenant's own addresses under the owner's real name."""
+    mb = _mailbox(spark, folder)
+    return identity.owner_name_pairs(mb.identities, mb.accounts)
 
 
 def distinct_senders(spark, folder):

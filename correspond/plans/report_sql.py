@@ -361,7 +361,11 @@ SELECT user_id, correspondent_id, correspondent_name FROM correspondent_ids
 WHERE correspondent_name = (SELECT name FROM chosen)"""
 OWNER_PROFILES_SQL = """
 SELECT DISTINCT i.user_id, a.real_name, i.email
-FROM identities i JOIN accounts a ON a.id = i.user_id WHERE i.email IS NOT NULL"""
+FROM identities i JOIN accounts a ON a.id = i.user_id"""
+OWNER_NAME_PAIRS_SQL = """
+SELECT DISTINCT i.user_id, lower(i.email) AS email_address, a.real_name AS correspondent_name
+FROM identities i JOIN accounts a ON a.id = i.user_id
+WHERE i.email IS NOT NULL AND a.real_name IS NOT NULL"""
 COMMA_NAME_AUDIT_SQL = f"""
 SELECT user_id, real_name,
        CAST(CASE WHEN regexp_full_match(real_name,
@@ -446,6 +450,14 @@ WHERE EXISTS (SELECT 1 FROM one_year_ranked y
 GROUP BY 1, 2"""
 CORRESPONDENT_DAILY_SQL = with_directory(_CHOSEN_CTE, _CORRESPONDENT_DAILY_CTE) + (
     "SELECT * FROM correspondent_daily")
+CORRESPONDENT_DAILY_RECEIVED_SQL = with_directory(_CHOSEN_CTE) + """
+SELECT user_id, CAST(received AS DATE) AS dt, count(*) AS messages_received
+FROM inbound_messages WHERE from_correspondent_name = (SELECT name FROM chosen)
+GROUP BY 1, 2"""
+CORRESPONDENT_DAILY_SENT_SQL = with_directory(_CHOSEN_CTE) + """
+SELECT user_id, CAST(received AS DATE) AS dt, count(*) AS messages_sent
+FROM outbound_edges WHERE recipient_correspondent_name = (SELECT name FROM chosen)
+GROUP BY 1, 2"""
 CORRESPONDENT_WEEKLY_SQL = with_directory(
     _CHOSEN_CTE, _CORRESPONDENT_DAILY_CTE, _bucket_sql("c.year, c.own")) + "SELECT * FROM bucketed"
 CORRESPONDENT_MONTHLY_SQL = with_directory(

@@ -67,9 +67,16 @@ def as_of_scan(spark, folder, ts: str = AS_OF_TS):
     return maintenance.as_of_scan(_t(spark, folder, "messages"), ts)
 
 
-def tenant_purge(spark, folder, tenants: DataFrame | None = None, out: str | None = None):
-    """Rewrite every table without the chosen tenants; report rows left per table."""
+def tenant_purge(spark, folder, tenants: DataFrame | None = None, out: str | None = None,
+                 directory: VersionedTables | None = None):
+    """Rewrite every table without the chosen tenants; report rows left per table.
+
+    ``directory`` is the store that holds the derived directory, if there is
+    one; the tenants leave it too.
+    """
     tenants = tenants if tenants is not None else closed_tenants(spark, folder)
+    if directory is not None:
+        derived.purge_directory(directory, tenants)
     out = out or scratch_path(spark, "purged")
     identities = _t(spark, folder, "identities")
     plans = {}
@@ -95,11 +102,13 @@ def _store(spark, label):
 
 
 def derived_rebuild(spark, folder, now: str = NOW):
+    """Rebuild every tenant's derived data; accounts are stamped once all of it is stored."""
     mb = Mailbox.from_folder(spark, folder)
     store = _store(spark, "derived")
     r = derived.rebuild_derived(mb, store, now)
+    store.publish({"derived_summary": r.summary})
     store.publish({"accounts": r.accounts})
-    return r.summary
+    return store.read("derived_summary")
 
 
 def directory_rebuild(spark, folder):
@@ -319,34 +328,39 @@ def report_bundle(spark, folder, as_of: str = AS_OF):
             .unionByName(long(top_series, "top_series")))
 
 
-def nightly_refresh(spark, folder, now: str = NOW):
+def nightly_refresh(spark, folder, now: str = NOW, store: VersionedTables | None = None):
     """Ingest landed headers, refresh stale tenants, update sync state, rerun reports.
 
+    The directory, the sync state and the stamped accounts are published in
+    ``store`` (a new one by default); the accounts come last, so a run that
+    breaks off is repeated the next night.
+
     Returns one summary row per tenant touched: mail appended, whether its
     derived data was rebuilt, its sync status and its top-correspondent rows.
     """
-    store = FactStore(spark, scratch_path(spark, "nightly_store"))
+    facts = FactStore(spark, scratch_path(spark, "nightly_store"))
     base_m, base_r = _t(spark, folder, "messages"), _t(spark, folder, "recipients")
-    result = ingest.ingest_into_store(store, _t(spark, folder, "raw_headers"), base_m,
+    loaded = ingest.ingest_into_store(facts, _t(spark, folder, "raw_headers"), base_m,
                                       _t(spark, folder, "failures"), load_time=now)
-    messages = base_m.unionByName(store.read("messages"))
-    recipients = base_r.unionByName(store.read("recipients"))
+    messages = base_m.unionByName(loaded.messages)
+    recipients = base_r.unionByName(loaded.recipients)
     mb = Mailbox(messages, recipients, _t(spark, folder, "accounts"),
                  _t(spark, folder, "identities"))
-    new_mail = store.read("messages").select("user_id").distinct()
+    new_mail = loaded.messages.select("user_id").distinct()
     stale = maintenance.stale_tenants(mb.accounts, messages, now).unionByName(new_mail).distinct()
     affected = Mailbox(maintenance.tenant_scan(messages, stale),
                        maintenance.tenant_scan(recipients, stale), mb.accounts,
                        maintenance.tenant_scan(mb.identities, stale))
-    dstore = _store(spark, "nightly_derived")
-    derived.publish_directory(dstore, affected.computed_directory)
+    store = store or _store(spark, "nightly_derived")
+    derived.publish_directory(store, affected.computed_directory)
     top = reports.top_correspondents(affected.activity, one_year_start(now[:10]))
-    state = sync.sync_status_report(
-        mb.accounts, sync.sync_state(_t(spark, folder, "progress_events"), mb.identities))
-    appended = store.read("messages").groupBy("user_id").agg(
+    sync_state = sync.sync_state(_t(spark, folder, "progress_events"), mb.identities)
+    state = sync.sync_status_report(mb.accounts, sync_state)
+    store.publish({"sync_state": sync_state})
+    store.publish({"accounts": maintenance.stamp_accounts(mb.accounts, stale, now)})
+    appended = loaded.messages.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("new_messages"))
     top_n = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("top_correspondents"))
-    del result
     return (stale.join(appended, on="user_id", how="left")
             .join(top_n, on="user_id", how="left")
             .join(state.select("user_id", "status_message", "percent"), on="user_id", how="left")

@@ -7,6 +7,10 @@ record to ``<root>/_commits``.  Readers see only folders named by a commit
 record, so both facts of a batch become visible together, and a batch whose
 writer died half way is simply never read.  Nothing is ever deleted or
 overwritten: a retried batch writes under a new attempt token.
+
+Batches are numbered by the store, for batch loads and streams alike; a
+stream names each of its micro-batches in ``source`` and finds by that name
+which ones are committed.  One writer at a time.
 """
 
 from __future__ import annotations
@@ -25,10 +29,18 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("attempt", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("source", T.StringType()),
 ])
 
 FACT_TABLES = ("messages", "recipients", "failures")
 
+# Failures also carry the key of the landed record and the stream that logged them.
+STORED_SCHEMAS = {**SCHEMAS, "failures": T.StructType([
+    *SCHEMAS["failures"].fields,
+    T.StructField("record_key", T.StringType()),
+    T.StructField("stream", T.StringType()),
+])}
+
 GENERATION_SCHEMA = T.StructType([
     T.StructField("upto", T.LongType()),
     T.StructField("token", T.StringType()),
@@ -44,14 +56,24 @@ class FactStore:
     def _commit_path(self) -> str:
         return os.path.join(self.root, "_commits")
 
-    def commits(self) -> list[tuple[int, str, list[str]]]:
-        """(batch, attempt, tables) of every committed batch, first commit per batch."""
+    def _log(self) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_path())
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_path())
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
+                return None
             raise
+
+    def holds(self, source: str) -> bool:
+        """Whether a batch with this source name is committed."""
+        log = self._log()
+        return log is not None and not log.where(F.col("source") == F.lit(source)).isEmpty()
+
+    def commits(self) -> list[tuple[int, str, list[str]]]:
+        """(batch, attempt, tables) of every committed batch, first commit per batch."""
+        df = self._log()
+        if df is None:
+            return []
         rows = (df.groupBy("batch")
                 .agg(F.min_by(F.struct("attempt", "tables"), "committed_at").alias("c"))
                 .select("batch", "c.attempt", "c.tables").collect())
@@ -82,6 +104,11 @@ class FactStore:
         """
         return self._read_paths(table, self._paths(table))
 
+    def read_batch(self, table: str, batch: int) -> DataFrame:
+        """The rows of ``table`` that one committed batch appended."""
+        return self._read_paths(table, [self._folder(table, b, a) for b, a, tables in self.commits()
+                                        if b == batch and table in tables])
+
     def _paths(self, table: str, last: int | None = None) -> list[str]:
         """Folders holding ``table``'s committed rows (batches up to ``last``)."""
         gen = self._generation()
@@ -93,7 +120,7 @@ class FactStore:
         return paths
 
     def _read_paths(self, table: str, paths: list[str]) -> DataFrame:
-        schema = SCHEMAS[table]
+        schema = STORED_SCHEMAS[table]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -133,7 +160,8 @@ class FactStore:
     def _folder(self, table: str, batch: int, attempt: str) -> str:
         return os.path.join(self.root, table, f"batch={batch}", f"attempt={attempt}")
 
-    def append(self, batch: int, frames: dict[str, DataFrame], committed_at) -> bool:
+    def append(self, batch: int, frames: dict[str, DataFrame], committed_at,
+               source: str | None = None) -> bool:
         """Write one batch of tables and commit it; False when already committed.
 
         The data is written first, each table to its own fresh folder; the
@@ -144,12 +172,12 @@ class FactStore:
         attempt = uuid.uuid4().hex
         written = []
         for table, df in frames.items():
-            schema = SCHEMAS[table]
+            schema = STORED_SCHEMAS[table]
             df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]) \
                 .write.mode("errorifexists").parquet(self._folder(table, batch, attempt))
             written.append(table)
         record = self.spark.createDataFrame(
-            [(int(batch), attempt, None, written)], COMMIT_SCHEMA
+            [(int(batch), attempt, None, written, source)], COMMIT_SCHEMA
         ).withColumn("committed_at", F.lit(committed_at).cast("timestamp"))
         record.coalesce(1).write.mode("append").json(self._commit_path())
         return True

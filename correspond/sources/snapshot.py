@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # One record: escaped characters or anything but backslash and newline, then
-# an unescaped newline.
-_RECORD = r"((?:[^\\\n]|\\[\s\S])*)\n"
-_FIELD = r"((?:[^\\|]|\\[\s\S])*)\|"
+# an unescaped newline.  The possessive loops (``*+``) match long values without
+# a stack frame per character.
+_RECORD = r"((?:[^\\\n]|\\[\s\S])*+)\n"
+_FIELD = r"((?:[^\\|]|\\[\s\S])*+)\|"
 _TS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
@@ -53,17 +54,17 @@ def export_snapshot(df: DataFrame, path: str, order_by: str = "message_id",
        .write.mode("errorifexists")
        .option("maxRecordsPerFile", max_records_per_file)
        .text(os.path.join(path, "parts")))
-    files = sorted(r[0] for r in spark.read.text(os.path.join(path, "parts"))
-                   .select(F.input_file_name()).distinct().collect())
-    spark.createDataFrame([(f,) for f in files], "url string").coalesce(1) \
-        .write.mode("errorifexists").json(os.path.join(path, "manifest"))
-    return files
+    # Only the paths are asked for, so this lists the parts without reading them.
+    (spark.read.format("binaryFile").load(os.path.join(path, "parts"))
+     .select(F.col("path").alias("url")).coalesce(1)
+     .write.mode("errorifexists").json(os.path.join(path, "manifest")))
+    return manifest_parts(spark, path)
 
 
 def manifest_parts(spark: SparkSession, path: str) -> list[str]:
     """The part files a dump's manifest lists."""
-    return [r["url"] for r in spark.read.schema("url string")
-            .json(os.path.join(path, "manifest")).collect()]
+    return sorted(r["url"] for r in spark.read.schema("url string")
+                  .json(os.path.join(path, "manifest")).collect())
 
 
 def read_records(spark: SparkSession, files: list[str]) -> DataFrame:

@@ -20,6 +20,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("attempt", T.StringType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("source", T.StringType()),
 ])
 
 
@@ -28,15 +29,17 @@ class VersionedTables:
         self.spark = spark
         self.root = root
 
-    def _commits(self):
+    def _log(self):
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(
                 os.path.join(self.root, "_commits")).collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return sorted((r["version"], r["attempt"], list(r["tables"] or [])) for r in rows)
+
+    def _commits(self):
+        return sorted((r["version"], r["attempt"], list(r["tables"] or [])) for r in self._log())
 
     def latest_version(self) -> int | None:
         commits = self._commits()
@@ -45,21 +48,24 @@ class VersionedTables:
     def _folder(self, table: str, version: int, attempt: str) -> str:
         return os.path.join(self.root, table, f"version={version}", f"attempt={attempt}")
 
-    def publish(self, frames: dict[str, DataFrame], version: int | None = None,
+    def publish(self, frames: dict[str, DataFrame], source: str | None = None,
                 sort_by: dict[str, list[str]] | None = None) -> int:
-        """Write all ``frames`` as one new version; returns its number."""
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
-        elif version in {v for v, _, _ in self._commits()}:
-            return version
+        """Write all ``frames`` as one new version; returns its number.
+
+        A version whose ``source`` name is committed already isn't written again.
+        """
+        log = self._log()
+        for r in log:
+            if source is not None and r["source"] == source:
+                return r["version"]
+        version = max((r["version"] for r in log), default=-1) + 1
         attempt = uuid.uuid4().hex
         for name, df in frames.items():
             out = df
             if sort_by and name in sort_by:
                 out = out.sortWithinPartitions(*sort_by[name])
             out.write.mode("errorifexists").parquet(self._folder(name, version, attempt))
-        self.spark.createDataFrame([(int(version), attempt, list(frames))], _COMMIT_SCHEMA) \
+        self.spark.createDataFrame([(int(version), attempt, list(frames), source)], _COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").json(os.path.join(self.root, "_commits"))
         return version
 

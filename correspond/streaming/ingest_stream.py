@@ -1,13 +1,12 @@
 """Continuous ingest of landed header records with Structured Streaming.
 
 The landed records are read as a file stream in arrival order.  Each
-micro-batch is ingested against everything committed before it (the loaded
-and failed ids of the base tables plus all earlier batches) and appended to a
-``FactStore`` under the micro-batch id, with one commit record covering its
-messages, recipients and failures.
+micro-batch is ingested against everything committed before it and appended
+to a ``FactStore`` as a batch named after the stream and the micro-batch, with
+one commit record covering its messages, recipients and failures.
 
 Exactly once across restarts: Spark replays an unfinished micro-batch with
-the same id; a batch id already committed is skipped, and a batch whose
+the same id; one already committed is skipped, and a batch whose
 writer died before committing is rewritten under a new attempt folder that
 readers never confused with the dead one.  Records are never dropped by
 event time: there is no watermark, late mail is ingested like any other.
@@ -15,17 +14,12 @@ event time: there is no watermark, late mail is ingested like any other.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
-from correspond.plans.ingest import ingest_new_mail
+from correspond.plans.ingest import ingest_into_store
 from correspond.sources.factstore import FactStore
 from correspond.sources.landed import stream_landed_headers
-
-
-def _batch_time() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+from correspond.streaming.identity import stream_id
 
 
 def start_header_stream(spark: SparkSession, landed_dir: str, store: FactStore,
@@ -39,18 +33,13 @@ def start_header_stream(spark: SparkSession, landed_dir: str, store: FactStore,
     running ``StreamingQuery``.
     """
     landed = stream_landed_headers(spark, landed_dir, fmt, max_files_per_trigger, file_glob)
-    base_loaded = base_messages.select("user_id", "message_id")
-    base_failed = base_failures.select("user_id", "message_id")
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.committed_batches():
-            return
-        loaded = base_loaded.unionByName(store.read("messages").select("user_id", "message_id"))
-        failed = base_failed.unionByName(store.read("failures").select("user_id", "message_id"))
-        load_time = _batch_time()
-        result = ingest_new_mail(batch, loaded, failed, load_time)
-        store.append(batch_id, {"messages": result.messages, "recipients": result.recipients,
-                                "failures": result.failures}, load_time)
+        stream = stream_id(spark, checkpoint)
+        source = f"{stream}/{batch_id}"
+        if not store.holds(source):
+            ingest_into_store(store, batch, base_messages, base_failures,
+                              stream=stream, source=source)
 
     writer = (landed.writeStream.foreachBatch(ingest_batch)
               .option("checkpointLocation", checkpoint))
