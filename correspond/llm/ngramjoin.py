@@ -20,6 +20,7 @@ How each step stays in proportion to the input:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,14 +56,19 @@ class WordHashes(dict):
         return value
 
 
-def word_hashes(text: str) -> np.ndarray:
+def utf8(texts: pa.Array) -> Iterator[bytes]:
+    """The texts' bytes, one at a time; a NULL text is empty."""
+    return (value.as_py() or b"" for value in texts.cast(pa.binary()))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
     """Hashes of the text's words, A-Z in lower case."""
-    words = text.encode("utf-8", "replace").lower().split()
+    words = text.lower().split()
     known = worker_state(WordHashes, WordHashes)
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def ngram_set(text: str, n: int) -> np.ndarray:
+def ngram_set(text: bytes, n: int) -> np.ndarray:
     """Sorted distinct hashes of the text's word n-grams.
 
     A text of fewer than ``n`` words has its whole sequence as its only
@@ -93,12 +99,13 @@ def frequent_ngrams(texts: DataFrame, n: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(v, n) for v in batch[0].to_pylist() if v]
-            if sets:
-                keys, docs = np.unique(np.concatenate(sets), return_counts=True)
-                hot = docs >= HOT_IN_BATCH + HOT_SHARE * len(batch)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[hot].view(np.int64)), pa.array(docs[hot])],
-                                                 ["key", "n"])
+            every = np.concatenate([np.zeros(0, np.uint64), *(ngram_set(v, n) for v in utf8(batch[0]))])
+            every.sort()
+            # In sorted order, a key is frequent if the entry ``further`` places on is the same.
+            further = math.ceil(HOT_IN_BATCH + HOT_SHARE * len(batch)) - 1
+            keys = np.unique(every[further:][every[further:] == every[:max(0, len(every) - further)]])
+            docs = np.searchsorted(every, keys, "right") - np.searchsorted(every, keys)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(docs)], ["key", "n"])
 
     hot = materialize(texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     least, total = 0, 0
@@ -139,8 +146,8 @@ def _describe(texts: DataFrame, n: int, percent: int, hot: np.ndarray) -> DataFr
     @F.arrow_udf(ddl(kind))
     def describe(values: pa.Array) -> pa.Array:
         rows, met = [], set()
-        for value in values:
-            found = ngram_set(value.as_py() or "", n)
+        for value in utf8(values):
+            found = ngram_set(value, n)
             if not len(found):
                 rows.append({"size": 0})
                 continue
@@ -216,7 +223,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, perc
 
     @F.arrow_udf("binary")
     def whole_set(values: pa.Array) -> pa.Array:
-        return pa.array([ngram_set(v.as_py() or "", n).tobytes() for v in values], pa.binary())
+        return pa.array([ngram_set(v, n).tobytes() for v in utf8(values)], pa.binary())
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
