@@ -167,9 +167,10 @@ def _describe(texts: DataFrame, n: int, percent: int, hot: np.ndarray) -> DataFr
 def _first_keys(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """``(key, node, size, place, alone)`` for the shared n-grams among each node's first ones.
 
-    ``alone`` counts the node's n-grams that no other node has.
+    ``alone`` has an entry for each class that the node brings: how many of its
+    n-grams up to there no other node brings.
     """
-    kind = pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64()), ("alone", pa.int64())]))
+    kind = pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64()), ("alone", pa.list_(pa.int64()))]))
 
     @F.arrow_udf(ddl(kind))
     def first(found: pa.Array, size: pa.Array, early: pa.Array, middle: pa.Array) -> pa.Array:
@@ -180,13 +181,14 @@ def _first_keys(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             group = (key >> np.uint64(CLASS_BITS)).astype(int)
             order = np.lexsort((key, count, group))
             key, group = key[order], group[order]
-            # N-grams that no other node has come first within their class.
-            met = np.bincount(group, minlength=3)
-            alone = np.array([a, b, n - a - b if (group == 2).any() else 0]) - met
-            place = np.arange(1, len(key) + 1) + alone.cumsum()[group]
-            kept = place <= prefix_length(n, percent)
-            rows.append([{"key": k, "place": p, "alone": int(alone.sum())} for k, p in zip(key[kept].view(np.int64).tolist(),
-                                                                place[kept].tolist())])
+            # N-grams that no other node brings come first within their class.
+            needed = prefix_length(n, percent)
+            brought = np.array([a, b, n - a - b])[:1 + (a < needed) + (a + b < needed)]
+            alone = (brought - np.bincount(group, minlength=len(brought))).cumsum()
+            place = np.arange(1, len(key) + 1) + alone[group]
+            kept = place <= needed
+            rows.append([{"key": k, "place": p, "alone": alone} for k, p in zip(key[kept].view(np.int64).tolist(),
+                                                                                place[kept].tolist())])
         return pa.array(rows, kind)
 
     grouped = shared.groupBy("node").agg(F.collect_set(F.struct("n", "key")).alias("found")).join(nodes, "node")
@@ -199,13 +201,17 @@ def _promising(percent: int):
     """Length and position filters for two nodes that share a first n-gram.
 
     The columns of the second node end in 2.  N-grams that only one node has
-    all count towards the difference of the two sets.
+    all count towards the difference of the two sets.  That is known only for
+    the classes that both nodes bring: of the others, one node may have
+    n-grams that it left out.
     """
+    both = F.least(F.size("alone"), F.size("alone2"))
+    apart = F.element_at("alone", both) + F.element_at("alone2", both)
     least = F.col("size") + F.col("size2")
     most = F.least("place", "place2") + F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2"))
     return ((F.least("size", "size2") * 100 >= F.greatest("size", "size2") * percent)
             & (most * (100 + percent) >= least * percent)
-            & ((F.col("alone") + F.col("alone2")) * (100 + percent) <= least * (100 - percent)))
+            & (apart * (100 + percent) <= least * (100 - percent)))
 
 
 def _close_bins(a: str, b: str, total, percent: int):
@@ -265,7 +271,7 @@ def ngram_components(df: DataFrame, n: int = 4, percent: int = 85, doc_id: str =
 
     # Compare every node with a few leaders of each n-gram it shares: nodes with
     # few n-grams of their own are in the middle of their group.
-    leader = lambda i: F.min(F.struct(F.floor(F.col("alone") / (i + 1)), F.xxhash64("node", F.lit(i)),
+    leader = lambda i: F.min(F.struct(F.floor(F.element_at("alone", -1) / (i + 1)), F.xxhash64("node", F.lit(i)),
                                       "node", "size", "place", "alone"))
     leaders = firsts.groupBy("key").agg(*[leader(i).alias(f"l{i}") for i in range(LEADERS)]) \
         .select("key", F.explode(F.array(*[f"l{i}" for i in range(LEADERS)])).alias("l")) \
