@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from correspond.functions.persist import materialize
 from correspond.llm import bytepair, contamination, ngramjoin, secretscan, toxicity
 from correspond.session import scratch_path
 
@@ -27,11 +28,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with nearly the same five-word n-grams: the smallest id.
 
-    Documents without words are in no group and stay.
+    Documents without words are in no group and stay.  A document without an id
+    goes only if it is a copy, and stays only if no copy has an id.  Rows that
+    repeat an id and its text are one document, of which one row stays.
     """
-    groups = ngramjoin.ngram_components(docs, n=5, percent=80)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = ngramjoin.ngram_components(keyed, n=5, percent=80, doc_id="row_key").groupBy("doc_id").agg(
+        F.max("component_id").alias("component"), F.max("n_shingles").alias("size"), F.count("*").alias("n"))
+    ids = keyed.select("row_key", "doc_id").distinct().withColumnRenamed("doc_id", "id")
+    order = F.struct(F.col("id").isNull(), "id", "row_key", ((F.col("n") > 1) & (
+        F.col("id").isNotNull() | (F.col("size") > 0))).alias("repeated"))
+    first = materialize(groups.join(ids, F.col("doc_id") == F.col("row_key")).groupBy("component").agg(
+        F.min(order).alias("first")).select("first.row_key", "first.repeated"))
+    kept = keyed.join(first.filter("not repeated"), "row_key", "left_semi")
+    repeated = first.filter("repeated")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept.select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
