@@ -70,13 +70,18 @@ class ClusterTree:
             todo += [(branch, rows[nearest == i]) for i, branch in enumerate(node[1])]
         return leaves
 
-    def best_leaves(self, point: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves that a best-bin-first walk reaches."""
-        queue, order, leaves = [(-1.0, 0, self.root)], 0, []
-        while queue and len(leaves) < count:
+    def best_leaves(self, point: np.ndarray, count: int, sizes: dict[int, int], least: int) -> list[int]:
+        """The first leaves that a best-bin-first walk reaches.
+
+        There are ``count`` of them, or more until they hold ``least`` vectors
+        together; ``sizes`` has the number of vectors in each leaf.
+        """
+        queue, order, leaves, held = [(-1.0, 0, self.root)], 0, [], 0
+        while queue and (len(leaves) < count or held < least):
             _, _, node = heapq.heappop(queue)
             if isinstance(node, int):
                 leaves.append(node)
+                held += sizes.get(node, 0)
                 continue
             for nearness, branch in zip(node[0] @ point, node[1]):
                 order += 1
@@ -165,11 +170,14 @@ def nearest_neighbours(df: DataFrame, is_query: str, k: int = 5, recall: float =
         @F.arrow_udf("array<bigint>")
         def visit(values: pa.Array) -> pa.Array:
             points = usable(_matrix(values)) if len(values) else []
-            return pa.array([shared.value.best_leaves(p, count) for p in points], pa.list_(pa.int64()))
+            # A query is no neighbour of its own, so k vectors besides it are needed.
+            return pa.array([shared.value.best_leaves(p, count, held, k + 1) for p in points], pa.list_(pa.int64()))
         return visit("v")
 
     # Where along its walk does each sample query meet its true neighbours?
     placed = materialize(rows.select("id", "v", leaf("v").alias("leaf")))
+    counted = lambda side: {r["leaf"]: r["count"] for r in side.groupBy("leaf").count().collect()}
+    held = counted(placed)
     trial = draw(placed, CALIBRATION, 2)
     truth = _exact(placed, trial, k).join(placed.select(F.col("id").alias("vec_id"), "leaf"), "vec_id")
     met = truth.join(trial.select(F.col("id").alias("query_id"), leaves(tree.n_leaves).alias("walk")), "query_id") \
@@ -179,10 +187,10 @@ def nearest_neighbours(df: DataFrame, is_query: str, k: int = 5, recall: float =
     # Compare queries and vectors leaf by leaf.  A crowded leaf is cut into
     # cells on both sides, so no task holds all of it.
     asked = placed.filter(is_query).select("id", "v", F.explode(leaves(visits)).alias("leaf"))
-    cells = lambda side: F.create_map(*[x for r in side.groupBy("leaf").count().collect()
-                                        for x in (F.lit(r["leaf"]), F.lit(-(-r["count"] // CELL_ROWS)))] or
-                                      [F.lit(-1).cast("long"), F.lit(1)])
-    parts, ask_parts = cells(placed), cells(asked)
+    cells = lambda counts: F.create_map(*[x for number, n in counts.items()
+                                          for x in (F.lit(number), F.lit(-(-n // CELL_ROWS)))] or
+                                        [F.lit(-1).cast("long"), F.lit(1)])
+    parts, ask_parts = cells(held), cells(counted(asked))
     count = lambda side: F.coalesce(side[F.col("leaf")], F.lit(1))
     own = lambda side: F.pmod(F.xxhash64("id"), count(side)).cast("int")
     every = lambda side: F.explode(F.sequence(F.lit(0), (count(side) - 1).cast("int")))
