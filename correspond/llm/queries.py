@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from correspond.llm import (bytepair, contamination, language, neighbours, ngramjoin, records, secretscan, tokencount, toxicity, urlfilter,
-                            wordtokens)
+from correspond.llm import (bytepair, contamination, language, manifest, neighbours, ngramjoin, records, secretscan, tokencount,
+                            topscores, toxicity, urlfilter, whitening, wordtokens)
 from correspond.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -107,3 +107,28 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination.find_contamination(docs, _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the table's manifest, checked on a copy that lost line feeds.
+
+    The copy differs in half of the documents, chosen by a checksum of the id:
+    those that hold a line feed no longer lead to the root.
+    """
+    docs = _table(spark, folder, "documents")
+    digest = lambda text: manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    copy = F.when(_fold("doc_id", 2) == 0, digest(F.replace("text", F.lit("\n"), F.lit(""))))
+    proved = manifest.merkle_proofs(docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), copy.alias("copy")))
+    folded = manifest.fold_path(F.coalesce("copy", "leaf"), F.col("path"))
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first 32 whitened components, fitted on all vectors in steps of 1/64."""
+    return whitening.whiten_vectors(_table(spark, folder, "embeddings"), 64, 32)
+
+
+def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector, in steps of 1/1024."""
+    return topscores.top_scores(_table(spark, folder, "embeddings"), "id % 100 = 0", 10, 1024)
