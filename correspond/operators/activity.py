@@ -123,6 +123,21 @@ def outbound_edges(messages: DataFrame, recipients: DataFrame, flagged: DataFram
             .select(*EDGE_COLUMNS))
 
 
+def addressed_people(recipients: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The correspondents on each message's To and Cc lines, without the owner."""
+    named = _recipients_resolved(recipients.where(F.col("recipient_type").isin("to", "cc")), flagged)
+    return named.where(~F.col("_to_owner")).select(
+        "user_id", "message_id", F.col("recipient_correspondent_id").alias("adjacent_id"),
+        F.col("recipient_correspondent_name").alias("adjacent_name"))
+
+
+def last_times(events: DataFrame) -> DataFrame:
+    """When each correspondent last wrote to the owner and last got mail."""
+    return (events.groupBy("user_id", "correspondent_id", "correspondent_name")
+            .agg(F.max(F.when(F.col("_recv") == 1, F.col("event_time"))).alias("last_received"),
+                 F.max(F.when(F.col("_sent") == 1, F.col("event_time"))).alias("last_sent")))
+
+
 def activity(inbound: DataFrame, outbound: DataFrame) -> DataFrame:
     """One row per counted event: outbound edges and inbound messages.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from correspond.operators import activity, correspondent, identity, reports, series
+from correspond.operators import activity, correspondent, identity, relations, reports, series
 from correspond.plans.mailbox import Mailbox
 
 # Report defaults.
@@ -333,3 +333,26 @@ def normalize_sender_names(spark, folder):
 def normalize_recipient_names(spark, folder):
     """Recipient (name, address) per recipient row after the 'Last, First' rewrite."""
     return identity.normalize_recipient_names(_mailbox(spark, folder).recipients)
+
+
+# -- relations --------------------------------------------------------------------
+
+def response_times(spark, folder, max_days: int = 180):
+    mb = _mailbox(spark, folder)
+    return relations.response_times(mb.inbound, mb.outbound, max_days)
+
+
+def awaited_mail(spark, folder, as_of: str = AS_OF):
+    mb = _mailbox(spark, folder)
+    return relations.awaited_mail(mb.outbound, activity.last_times(mb.activity), as_of)
+
+
+def adjacent_correspondents(spark, folder):
+    mb = _mailbox(spark, folder)
+    return relations.adjacent_correspondents(
+        mb.inbound, mb.outbound, activity.addressed_people(mb.recipients, mb.flagged_directory))
+
+
+def correspondent_merges(spark, folder):
+    mb = _mailbox(spark, folder)
+    return relations.correspondent_merges(mb.directory, mb.sender_pairs.union(mb.recipient_pairs))

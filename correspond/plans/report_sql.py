@@ -490,6 +490,73 @@ NORMALIZE_RECIPIENT_NAMES_SQL = f"""
 SELECT user_id, message_id, {_rewrite('recipient_real_name')} AS recipient_real_name,
        recipient_email_address
 FROM recipients"""
+RESPONSE_TIMES_SQL = with_directory("""
+mail AS (
+  SELECT user_id, 'owner' AS replier, from_correspondent_id AS correspondent_id,
+         from_correspondent_name AS correspondent_name, message_id, min(coalesce(received, date)) AS sent_at
+  FROM inbound_messages GROUP BY 1, 2, 3, 4, 5
+  UNION ALL
+  SELECT user_id, 'correspondent', recipient_correspondent_id, recipient_correspondent_name, message_id,
+         min(coalesce(received, date))
+  FROM outbound_edges GROUP BY 1, 2, 3, 4, 5),
+waited AS (
+  SELECT *, (SELECT min(o.sent_at) FROM mail o
+             WHERE o.user_id = m.user_id AND o.correspondent_id = m.correspondent_id
+               AND o.replier <> m.replier AND o.sent_at > m.sent_at
+               AND epoch_us(o.sent_at) - epoch_us(m.sent_at) < 180 * 86400000000) AS answer
+  FROM mail m WHERE sent_at IS NOT NULL)""") + """
+SELECT user_id, replier, correspondent_id, correspondent_name, CAST(date_trunc('month', sent_at) AS DATE) AS month,
+       count(*) AS messages, count(answer) AS answered, count(answer) / count(*) AS answered_share,
+       CAST(sum(epoch_us(answer) - epoch_us(sent_at)) AS DOUBLE) / nullif(count(answer), 0) / 3600000000 AS mean_hours
+FROM waited
+GROUP BY GROUPING SETS ((1, 2, 3, 4, 5), (1, 2, 3, 4), (1, 2, 5), (1, 2))"""
+AWAITED_MAIL_SQL = with_directory() + f"""
+SELECT o.user_id, correspondent_id, s.correspondent_name, r.last_received,
+       min(coalesce(o.received, o.date)) AS first_unanswered, s.last_sent,
+       count(DISTINCT o.message_id) AS unanswered_messages,
+       CAST(DATE '{AS_OF}' - CAST(s.last_sent AS DATE) AS INTEGER) AS days_waiting
+FROM first_last_sent s
+JOIN first_last_received r USING (user_id, correspondent_id)
+JOIN outbound_edges o ON o.user_id = s.user_id AND o.recipient_correspondent_id = s.correspondent_id
+ AND coalesce(o.received, o.date) > r.last_received
+WHERE s.last_sent > r.last_received
+GROUP BY ALL"""
+ADJACENT_CORRESPONDENTS_SQL = with_directory("""
+exchanged AS (
+  SELECT user_id, from_correspondent_id AS correspondent_id, from_correspondent_name AS correspondent_name,
+         message_id FROM inbound_messages
+  UNION
+  SELECT user_id, recipient_correspondent_id, recipient_correspondent_name, message_id FROM outbound_edges),
+interactions AS (
+  SELECT user_id, correspondent_id, count(*) AS interactions FROM exchanged GROUP BY 1, 2)""") + """
+SELECT x.user_id, x.correspondent_id, x.correspondent_name, e.recipient_correspondent_id AS adjacent_id,
+       e.recipient_correspondent_name AS adjacent_name, count(DISTINCT x.message_id) AS shared_messages,
+       i.interactions, count(DISTINCT x.message_id) / i.interactions AS share
+FROM exchanged x
+JOIN resolved_edges e USING (user_id, message_id)
+JOIN owner_ids w ON w.user_id = x.user_id AND e.recipient_correspondent_id <> w.owner_id
+JOIN interactions i ON i.user_id = x.user_id AND i.correspondent_id = x.correspondent_id
+WHERE e.recipient_type IN ('to', 'cc') AND e.recipient_correspondent_id <> x.correspondent_id
+GROUP BY 1, 2, 3, 4, 5, 7"""
+CORRESPONDENT_MERGES_SQL = with_directory("""
+seen AS (
+  SELECT user_id, correspondent_id, correspondent_name AS name FROM directory
+  UNION
+  SELECT user_id, d.correspondent_id, p.correspondent_name
+  FROM directory d JOIN (SELECT * FROM sender_name_pairs UNION ALL SELECT * FROM recipient_name_pairs) p
+    USING (user_id, email_address)),
+names AS (
+  SELECT DISTINCT user_id, correspondent_id, trim(regexp_replace(lower(name), '[ \\t]+', ' ', 'g')) AS name
+  FROM seen WHERE trim(regexp_replace(lower(name), '[ \\t]+', ' ', 'g')) LIKE '% %'),
+reached AS (
+  SELECT user_id, correspondent_id, correspondent_id AS other FROM names
+  UNION
+  SELECT r.user_id, r.correspondent_id, b.correspondent_id
+  FROM reached r JOIN names a ON a.user_id = r.user_id AND a.correspondent_id = r.other
+  JOIN names b ON b.user_id = a.user_id AND b.name = a.name)""").replace("WITH ", "WITH RECURSIVE ", 1) + """
+SELECT r.user_id, r.correspondent_id, c.correspondent_name, min(r.other) AS group_id, count(*) AS group_size
+FROM reached r JOIN correspondent_ids c USING (user_id, correspondent_id)
+GROUP BY 1, 2, 3 HAVING count(*) > 1"""
 DIRECTORY_REBUILD_SQL = DIRECTORY_SQL
 RESULT_JSON_EXPORT_SQL = DAILY_EXCHANGED_SQL
 
