@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from correspond.functions.joins import attach_per_tenant
+from correspond.functions.joins import attach_per_tenant, join_checked
+from correspond.functions.persist import materialize
 
 
 def tenant_ids(spark: SparkSession, tenants: DataFrame | Iterable[int]) -> DataFrame:
@@ -74,3 +75,21 @@ def stamp_accounts(accounts: DataFrame, tenants: DataFrame, now) -> DataFrame:
                         F.when(F.col("_hit"), F.lit(now).cast("timestamp"))
                         .otherwise(F.col("updated_derived_tables")))
             .select("id", "real_name", "created_base_tables", "updated_derived_tables"))
+
+
+def repair_loads(messages: DataFrame, recipients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One whole row for every (user_id, message_id), and the recipient rows that belong to it.
+
+    Of several rows the one loaded first stays; ties go to the smallest row,
+    comparing the columns in order, NULL first.  Recipient rows go if a
+    dropped row has their load time and the kept one has not.
+    """
+    message = ["user_id", "message_id"]
+    first = F.min(F.struct(F.col("created_at").alias("loaded"), F.struct(*messages.columns).alias("row")))
+    kept = messages.groupBy(*message).agg(first.alias("first")).select("first.row.*")
+    times = (messages.groupBy(*message).agg(F.min("created_at").alias("kept"), F.max("created_at").alias("last"))
+             .where(F.col("kept") < F.col("last")))
+    others = (join_checked(messages.select(*message, "created_at"), materialize(times), on=message)
+              .where(F.col("created_at") > F.col("kept")).select(*message, "created_at").distinct())
+    left = join_checked(recipients, materialize(others), on=[*message, "created_at"], how="left_anti")
+    return kept, left

@@ -1,72 +1,85 @@
-"""Rebuilding derived data: the directory tables and resolved views.
-
-``rebuild_derived`` computes every tenant's directory in one job, publishes
-the names and emails tables together as one version, recomputes the
-resolved, inbound and outbound views from the published directory, and stamps
-``accounts.updated_derived_tables``.  ``refresh_stale`` does the same only
-for tenants whose derived data is missing or too old, keeping the other
-tenants' stored rows as they were.
+"""Rebuilding derived data: the stored directory and the resolved views.
+
+The directory is one Parquet dataset with a row for each address.  Names and
+emails are views of it, so both change with a single write.  Tenants are dealt
+into partitions, and a refresh or a purge writes only those that hold one of
+the chosen tenants; nothing of a replaced partition stays behind.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from correspond.functions.persist import materialize
 from correspond.operators import maintenance
 from correspond.plans.mailbox import Mailbox
-from correspond.sources.versioned import VersionedTables
+from correspond.sources.facts import overwrite_partitions, read_dataset
+
+PARTITIONS = 32
+DIRECTORY_SCHEMA = ("user_id bigint, correspondent_id bigint, correspondent_name string, email_address string, "
+                    "tenants int")
 
 
 @dataclass
 class RebuildResult:
     summary: DataFrame
     accounts: DataFrame
-    version: int
 
 
-def directory_tables(directory: DataFrame) -> dict[str, DataFrame]:
-    """The stored forms: names (user_id, name, id) and emails (user_id, address, id)."""
-    names = directory.select("user_id", "correspondent_name", "correspondent_id").distinct()
-    emails = directory.select("user_id", "email_address", "correspondent_id")
-    return {"correspondent_names": names, "correspondent_emails": emails}
+def _partition(tenant: Column) -> Column:
+    return F.pmod(F.xxhash64(tenant), F.lit(PARTITIONS)).cast("int")
 
 
-def stored_directory(store: VersionedTables, version: int | None = None) -> DataFrame | None:
-    names = store.read("correspondent_names", version)
-    emails = store.read("correspondent_emails", version)
-    if names is None or emails is None:
-        return None
-    return emails.join(names, on=["user_id", "correspondent_id"], how="inner") \
-        .select("user_id", "correspondent_id", "correspondent_name", "email_address")
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return read_dataset(spark, path, DIRECTORY_SCHEMA)
 
 
-ROWS_PER_FILE = 1_000_000
+def read_directory(spark: SparkSession, path: str) -> DataFrame:
+    """The stored directory; without rows if there is none."""
+    return _stored(spark, path).where(F.col("user_id").isNotNull()).drop("tenants")
 
 
-def publish_directory(store: VersionedTables, directory: DataFrame) -> int:
-    """Replace both directory tables together, compacted and sorted for tenant-led reads.
+def _write(rows: DataFrame, partitions: DataFrame, path: str) -> None:
+    # A partition without rows wouldn't be replaced, so each gets an empty one.
+    blank = partitions.select(*[F.lit(None).cast(t).alias(n) for n, t in rows.dtypes if n != "tenants"], "tenants")
+    overwrite_partitions(rows.unionByName(blank), path, "tenants", ["user_id", "email_address"])
+
+
+def save_directory(directory: DataFrame, path: str) -> None:
+    """Replace the whole stored directory."""
+    every = directory.sparkSession.range(PARTITIONS).select(F.col("id").cast("int").alias("tenants"))
+    _write(directory.withColumn("tenants", _partition(F.col("user_id"))), every, path)
 
-    Each table is range partitioned on its tenant-led key into files of about
-    a million rows, so files stay few and each covers a narrow key range.
-    """
-    tables = directory_tables(directory)
-    keys = {"correspondent_names": ["user_id", "correspondent_name"],
-            "correspondent_emails": ["user_id", "email_address"]}
-    compacted = {}
-    for name, df in tables.items():
-        files = max(1, -(-df.count() // ROWS_PER_FILE))
-        compacted[name] = df.repartitionByRange(files, *keys[name])
-    return store.publish(compacted, sort_by=keys)
 
+def replace_tenants(path: str, tenants: DataFrame, fresh: DataFrame | None = None) -> None:
+    """Replace the chosen tenants' rows of the stored directory by ``fresh``, or remove them."""
+    spark = tenants.sparkSession
+    touched = materialize(tenants.select(_partition(F.col("user_id")).alias("tenants")).distinct())
+    # At most one number for each partition, so that the scan skips the others' files.
+    numbers = [r.tenants for r in touched.collect()]
+    rows = maintenance.without_tenants(_stored(spark, path).where(
+        F.col("tenants").isin(numbers) & F.col("user_id").isNotNull()), tenants)
+    if fresh is not None:
+        rows = rows.unionByName(fresh.withColumn("tenants", _partition(F.col("user_id"))))
+    _write(materialize(rows), touched, path)
 
-def purge_directory(store: VersionedTables, tenants: DataFrame) -> None:
-    """Replace the stored directory by one without the chosen tenants."""
-    stored = stored_directory(store)
-    if stored is not None:
-        publish_directory(store, maintenance.without_tenants(stored, tenants))
+
+def register_directory(spark: SparkSession, path: str, name: str) -> None:
+    """Make the stored directory a catalog table with fresh statistics.
+
+    ``<name>_names`` and ``<name>_emails`` are its two views.
+    """
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, "parquet")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    for view, columns in (("names", "DISTINCT user_id, correspondent_name, correspondent_id"),
+                          ("emails", "user_id, email_address, correspondent_id")):
+        spark.sql(f"CREATE OR REPLACE VIEW {name}_{view} AS SELECT {columns} FROM {name} WHERE user_id IS NOT NULL")
 
 
 def derived_summary(mb: Mailbox) -> DataFrame:
@@ -85,28 +98,24 @@ def derived_summary(mb: Mailbox) -> DataFrame:
                       for c in ("correspondents", "addresses", "inbound", "outbound")]))
 
 
-def rebuild_derived(mb: Mailbox, store: VersionedTables, now) -> RebuildResult:
-    """Rebuild every tenant's directory and views; stamp the accounts."""
-    version = publish_directory(store, mb.computed_directory)
+def rebuild_derived(mb: Mailbox, path: str, now) -> RebuildResult:
+    """Store every tenant's directory and recompute the views from it; stamp the accounts."""
+    save_directory(mb.computed_directory, path)
     published = Mailbox(mb.messages, mb.recipients, mb.accounts, mb.identities,
-                        stored_directory=stored_directory(store, version))
+                        stored_directory=read_directory(mb.messages.sparkSession, path))
     tenants = mb.messages.select("user_id").distinct()
-    accounts = maintenance.stamp_accounts(mb.accounts, tenants, now)
-    return RebuildResult(derived_summary(published), accounts, version)
+    return RebuildResult(derived_summary(published), maintenance.stamp_accounts(mb.accounts, tenants, now))
+
+
+def of_tenants(mb: Mailbox, tenants: DataFrame) -> Mailbox:
+    """The mailbox with only the chosen tenants' mail."""
+    return Mailbox(maintenance.tenant_scan(mb.messages, tenants), maintenance.tenant_scan(mb.recipients, tenants),
+                   mb.accounts, maintenance.tenant_scan(mb.identities, tenants))
 
 
-def refresh_stale(mb: Mailbox, store: VersionedTables, now) -> RebuildResult:
+def refresh_stale(mb: Mailbox, path: str, now) -> RebuildResult:
     """Rebuild only stale tenants; others keep their stored directory rows."""
-    stale = maintenance.stale_tenants(mb.accounts, mb.messages, now)
-    chosen = Mailbox(maintenance.tenant_scan(mb.messages, stale),
-                     maintenance.tenant_scan(mb.recipients, stale),
-                     mb.accounts, maintenance.tenant_scan(mb.identities, stale))
-    fresh = chosen.computed_directory
-    previous = stored_directory(store)
-    if previous is not None:
-        kept = maintenance.without_tenants(previous, stale)
-        fresh = kept.unionByName(fresh)
-    version = publish_directory(store, fresh)
-    accounts = maintenance.stamp_accounts(mb.accounts, stale, now)
+    stale = materialize(maintenance.stale_tenants(mb.accounts, mb.messages, now))
+    replace_tenants(path, stale, of_tenants(mb, stale).computed_directory)
     summary = stale.select("user_id", F.lit(now).cast("timestamp").alias("refreshed_at"))
-    return RebuildResult(summary, accounts, version)
+    return RebuildResult(summary, maintenance.stamp_accounts(mb.accounts, stale, now))

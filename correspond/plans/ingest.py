@@ -3,8 +3,8 @@
 ``ingest_new_mail`` turns raw header records into the rows a load appends:
 new messages (not loaded and not failed before in the same tenant), their
 recipients, and failure rows for records that cannot be ingested.
-``ingest_into_store`` appends them to a ``FactStore`` as one committed batch,
-so a rerun finds everything loaded and appends nothing.
+``ingest_into_facts`` stores them as one load of a facts dataset, so a rerun
+finds everything loaded and adds nothing.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from correspond.functions.persist import materialize
 from correspond.operators import headers
 from correspond.session import scratch_path
-from correspond.sources.factstore import FactStore
+from correspond.sources.facts import new_load, read_loads, write_load
 from correspond.sources.tables import FAILURES_SCHEMA, read_table
 
+LISTED_TENANTS = 1_000
+
 
 @dataclass
 class IngestResult:
@@ -45,8 +47,9 @@ def ingest_new_mail(raw: DataFrame, messages: DataFrame, failures: DataFrame,
     failed_now = headers.quarantine(extracted, load_time)
     if logged is not None:
         failed_now = failed_now.join(logged.select("record_key"), on="record_key", how="left_anti")
-    winners = headers.winning_records(extracted.where(F.col("message_id").isNotNull()))
-    fresh = materialize(headers.new_records(winners, messages, failures))
+    winners = materialize(headers.winning_records(extracted.where(F.col("message_id").isNotNull())))
+    fresh = materialize(headers.new_records(winners, possibly_loaded(messages, winners),
+                                            possibly_loaded(failures, winners)))
     return IngestResult(
         messages=headers.message_rows(fresh, load_time),
         recipients=headers.recipient_rows(fresh, load_time),
@@ -54,32 +57,43 @@ def ingest_new_mail(raw: DataFrame, messages: DataFrame, failures: DataFrame,
     )
 
 
-def ingest_into_store(store: FactStore, raw: DataFrame, base_messages: DataFrame | None = None,
-                      base_failures: DataFrame | None = None, load_time=None,
-                      stream: str | None = None, source: str | None = None) -> IngestResult:
-    """Ingest ``raw`` against everything loaded so far, commit one batch and return its rows.
+def possibly_loaded(facts: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``facts`` of the tenants that ``records`` belong to, by a filter that skips files.
+
+    Up to ``LISTED_TENANTS`` tenants are named one by one, more by their range.
+    """
+    tenants = sorted(r.user_id for r in records.select("user_id").distinct().limit(LISTED_TENANTS + 1).collect())
+    if len(tenants) <= LISTED_TENANTS:
+        return facts.where(F.col("user_id").isin(tenants))
+    low, high = records.agg(F.min("user_id"), F.max("user_id")).first()
+    return facts.where(F.col("user_id").between(low, high))
+
 
-    A ``stream`` is one load spread over many batches: a message whose bad copy
-    landed first is still ingested from a good copy that lands later, so the
-    stream's own failures don't count as failed before.
+def ingest_into_facts(raw: DataFrame, path: str, base_messages: DataFrame | None = None,
+                      base_failures: DataFrame | None = None, load_time=None,
+                      stream: str | None = None, load: str | None = None) -> IngestResult:
+    """Ingest ``raw`` against everything loaded so far and return what was stored at ``path``.
+
+    The rows become one load of the dataset; under a name used before, they
+    replace that load and don't count as loaded.  A ``stream`` is one load
+    spread over many: a message whose bad copy landed first is still ingested
+    from a good copy that lands later, so the stream's own failures don't count
+    as failed before.
     """
-    load_time = load_time or load_time_now()
-    stored = store.read("failures")
-    loaded = store.read("messages").select("user_id", "message_id")
-    others = stored if stream is None else \
-        stored.where(F.col("stream").isNull() | (F.col("stream") != F.lit(stream)))
-    failed = others.select("user_id", "message_id")
+    spark, load, load_time = raw.sparkSession, load or new_load(), load_time or load_time_now()
+    earlier = {name: read_loads(spark, path, name).where(F.col("load") != load) for name in ("messages", "failures")}
+    loaded = earlier["messages"].select("user_id", "message_id")
+    failed = earlier["failures"].where(~F.col("stream").eqNullSafe(stream) | F.lit(stream is None)) \
+        .select("user_id", "message_id")
     if base_messages is not None:
         loaded = loaded.unionByName(base_messages.select("user_id", "message_id"))
     if base_failures is not None:
         failed = failed.unionByName(base_failures.select("user_id", "message_id"))
-    new = ingest_new_mail(raw, loaded, failed, load_time, stored)
-    batch = store.next_batch()
-    store.append(batch, {"messages": new.messages, "recipients": new.recipients,
-                         "failures": new.failures.withColumn("stream", F.lit(stream))},
-                 load_time, source)
-    return IngestResult(*[store.read_batch(table, batch)
-                          for table in ("messages", "recipients", "failures")])
+    new = ingest_new_mail(raw, loaded, failed, load_time, earlier["failures"])
+    write_load(spark, path, {"messages": new.messages, "recipients": new.recipients,
+                             "failures": new.failures.withColumn("stream", F.lit(stream))}, load)
+    return IngestResult(*[read_loads(spark, path, name).where(F.col("load") == load).drop("load")
+                          for name in ("messages", "recipients", "failures")])
 
 
 # -- jobs over a folder of tables -----------------------------------------------
@@ -89,30 +103,29 @@ def _extracted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_landed(spark: SparkSession, folder: str, load_time=None,
-                store: FactStore | None = None) -> IngestResult:
-    """Load the landed headers as one batch of ``store`` (a new one by default)."""
-    store = store or FactStore(spark, scratch_path(spark, "loaded_headers"))
-    return ingest_into_store(store, read_table(spark, folder, "raw_headers"),
+                path: str | None = None) -> IngestResult:
+    """Add the landed headers to the facts at ``path`` (a new dataset by default)."""
+    return ingest_into_facts(read_table(spark, folder, "raw_headers"), path or scratch_path(spark, "loaded_headers"),
                              read_table(spark, folder, "messages"),
                              read_table(spark, folder, "failures"), load_time)
 
 
 def header_batch_ingest(spark: SparkSession, folder: str, load_time=None,
-                        store: FactStore | None = None) -> DataFrame:
+                        path: str | None = None) -> DataFrame:
     """Load the landed headers; returns the message rows that were appended."""
-    return load_landed(spark, folder, load_time, store).messages
+    return load_landed(spark, folder, load_time, path).messages
 
 
 def header_recipients(spark: SparkSession, folder: str, load_time=None,
-                      store: FactStore | None = None) -> DataFrame:
-    """Load the landed headers; returns the recipient rows committed with the messages."""
-    return load_landed(spark, folder, load_time, store).recipients
+                      path: str | None = None) -> DataFrame:
+    """Load the landed headers; returns the recipient rows stored with the messages."""
+    return load_landed(spark, folder, load_time, path).recipients
 
 
 def ingest_quarantine(spark: SparkSession, folder: str, load_time=None,
-                      store: FactStore | None = None) -> DataFrame:
+                      path: str | None = None) -> DataFrame:
     """Load the landed headers; returns the failure rows that were appended."""
-    return load_landed(spark, folder, load_time, store).failures.select(*FAILURES_SCHEMA.names)
+    return load_landed(spark, folder, load_time, path).failures.select(*FAILURES_SCHEMA.names)
 
 
 def envelope_parse(spark: SparkSession, folder: str) -> DataFrame:

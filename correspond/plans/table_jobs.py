@@ -9,26 +9,25 @@ modified.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from correspond.functions.persist import materialize
 from correspond.operators import maintenance, quality, reports, series, sync
 from correspond.plans import derived, ingest
 from correspond.plans.jobs import AS_OF, RANK_FROM, TOP_K, TOP_SERIES_K, one_year_start
 from correspond.plans.mailbox import Mailbox
 from correspond.session import scratch_path
-from correspond.sources import exports, snapshot, staging_csv
-from correspond.sources.factstore import FactStore
+from correspond.sources import exports, facts, snapshot, staging_csv
 from correspond.sources.tables import (
     MESSAGES_SCHEMA,
     RECIPIENTS_SCHEMA,
     read_table,
     stream_path,
 )
-from correspond.sources.versioned import VersionedTables
 from correspond.streaming.ingest_stream import run_header_stream
 from correspond.streaming.sync_state import run_sync_state_stream
 
@@ -68,16 +67,18 @@ def as_of_scan(spark, folder, ts: str = AS_OF_TS):
 
 
 def tenant_purge(spark, folder, tenants: DataFrame | None = None, out: str | None = None,
-                 directory: VersionedTables | None = None):
+                 directory: str | None = None):
     """Rewrite every table without the chosen tenants; report rows left per table.
 
-    ``directory`` is the store that holds the derived directory, if there is
-    one; the tenants leave it too.
+    The tenants also leave the stored directory at ``directory``, which is
+    built first if none is given.
     """
-    tenants = tenants if tenants is not None else closed_tenants(spark, folder)
-    if directory is not None:
-        derived.purge_directory(directory, tenants)
+    tenants = materialize(tenants if tenants is not None else closed_tenants(spark, folder))
     out = out or scratch_path(spark, "purged")
+    if directory is None:
+        directory = os.path.join(out, "directory")
+        derived.save_directory(Mailbox.from_folder(spark, folder).computed_directory, directory)
+    derived.replace_tenants(directory, tenants)
     identities = _t(spark, folder, "identities")
     plans = {}
     for name in ("messages", "recipients", "raw_headers", "listings", "failures", "syncs",
@@ -97,34 +98,47 @@ def tenant_purge(spark, folder, tenants: DataFrame | None = None, out: str | Non
     return result
 
 
-def _store(spark, label):
-    return VersionedTables(spark, scratch_path(spark, label))
+def _replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store a table in place of the one at ``path``, which ``df`` may have been computed from."""
+    materialize(df).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def derived_rebuild(spark, folder, now: str = NOW):
-    """Rebuild every tenant's derived data; accounts are stamped once all of it is stored."""
-    mb = Mailbox.from_folder(spark, folder)
-    store = _store(spark, "derived")
-    r = derived.rebuild_derived(mb, store, now)
-    store.publish({"derived_summary": r.summary})
-    store.publish({"accounts": r.accounts})
-    return store.read("derived_summary")
+def derived_rebuild(spark, folder, now: str = NOW, out: str | None = None, table: str | None = None):
+    """Rebuild every tenant's derived data; accounts are stamped once all of it is stored.
 
+    The directory becomes the catalog table ``table`` with new statistics.
+    """
+    out = out or scratch_path(spark, "derived")
+    directory = os.path.join(out, "directory")
+    r = derived.rebuild_derived(Mailbox.from_folder(spark, folder), directory, now)
+    derived.register_directory(spark, directory, table or f"directory_{uuid.uuid4().hex[:12]}")
+    summary = _replace_table(r.summary, os.path.join(out, "summary"))
+    _replace_table(r.accounts, os.path.join(out, "accounts"))
+    return summary
+
+
+def directory_rebuild(spark, folder, path: str | None = None):
+    """Store the directory in place of the one at ``path`` and return it as stored."""
+    path = path or scratch_path(spark, "directory")
+    derived.save_directory(Mailbox.from_folder(spark, folder).computed_directory, path)
+    return derived.read_directory(spark, path)
+
+
+def stale_derived_refresh(spark, folder, now: str = NOW, out: str | None = None):
+    """Refresh the stale tenants' rows of the directory stored in ``out``; stamp their accounts."""
+    out = out or scratch_path(spark, "derived")
+    r = derived.refresh_stale(Mailbox.from_folder(spark, folder), os.path.join(out, "directory"), now)
+    _replace_table(r.accounts, os.path.join(out, "accounts"))
+    return r.summary
 
-def directory_rebuild(spark, folder):
-    """Publish the directory tables together and return the stored directory."""
-    mb = Mailbox.from_folder(spark, folder)
-    store = _store(spark, "directory")
-    version = derived.publish_directory(store, mb.computed_directory)
-    return derived.stored_directory(store, version)
 
-
-def stale_derived_refresh(spark, folder, now: str = NOW):
-    mb = Mailbox.from_folder(spark, folder)
-    store = _store(spark, "derived")
-    r = derived.refresh_stale(mb, store, now)
-    store.publish({"accounts": r.accounts})
-    return r.summary
+def fact_repair(spark, folder, path: str | None = None):
+    """Add both fact tables to the dataset at ``path``, repair it, and return its messages."""
+    path = path or scratch_path(spark, "facts")
+    facts.write_load(spark, path, {name: _t(spark, folder, name) for name in ("messages", "recipients")}, "tables")
+    facts.repair_facts(spark, path)
+    return facts.read_facts(spark, path, "messages")
 
 
 # -- files -----------------------------------------------------------------------
@@ -177,15 +191,14 @@ def staging_csv_export(spark, folder):
 
 
 def staging_csv_load(spark, folder):
-    """Load staged files and append both facts to a store in one commit."""
+    """Load staged files and store both fact tables as one load."""
     out, _, _ = _staging(spark, folder)
     m_path, r_path = staging_csv.staging_folders(out)
     msgs = staging_csv.read_staging_csv(spark, m_path, MESSAGES_SCHEMA)
     recs = staging_csv.read_staging_csv(spark, r_path, RECIPIENTS_SCHEMA)
-    store = FactStore(spark, scratch_path(spark, "loaded"))
-    store.append(store.next_batch(), {"messages": msgs, "recipients": recs},
-                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    return store.read("messages")
+    path = scratch_path(spark, "loaded")
+    facts.write_load(spark, path, {"messages": msgs, "recipients": recs})
+    return facts.read_facts(spark, path, "messages")
 
 
 def load_error_report(spark, folder, n: int = 10):
@@ -229,9 +242,8 @@ def duplicate_rows(spark, folder):
 
 def invariant_report(spark, folder):
     mb = Mailbox.from_folder(spark, folder)
-    store = _store(spark, "directory")
-    version = derived.publish_directory(store, mb.computed_directory)
-    stored = store.read("correspondent_emails", version)
+    path = scratch_path(spark, "directory")
+    derived.save_directory(mb.computed_directory, path)
     relations = {
         "messages": mb.messages,
         "correspondent_ids": mb.correspondent_ids,
@@ -242,7 +254,7 @@ def invariant_report(spark, folder):
         "all_name_pairs": mb.all_pairs,
         "best_names": mb.best_names,
         "directory_rebuild": mb.computed_directory,
-        "stored_emails": stored,
+        "stored_emails": derived.read_directory(spark, path),
     }
     return quality.invariant_report(mb.messages, relations)
 
@@ -277,10 +289,13 @@ def uid_span_strings(spark, folder):
     return sync.uid_span_strings(uid_spans(spark, folder, False))
 
 
+def sync_audit(spark, folder):
+    return sync.sync_audit(*[_t(spark, folder, name) for name in ("listings", "messages", "failures", "syncs")])
+
+
 def sync_state_stream(spark, folder):
-    store = _store(spark, "sync_state")
-    return run_sync_state_stream(spark, stream_path(folder, "progress_events"), _t(spark, folder, "identities"), store,
-                                 scratch_path(spark, "sync_state_checkpoint"))
+    return run_sync_state_stream(spark, stream_path(folder, "progress_events"), _t(spark, folder, "identities"),
+                                 scratch_path(spark, "sync_state"), scratch_path(spark, "sync_state_checkpoint"))
 
 
 def sync_status_report(spark, folder):
@@ -289,15 +304,14 @@ def sync_status_report(spark, folder):
 
 
 def stale_syncs(spark, folder, now: str = NOW):
-    """Sync rows due for a request, stamped; the stamped table is published too."""
+    """Sync rows due for a request, stamped; the stamped table is stored too."""
     syncs = _t(spark, folder, "syncs")
-    _store(spark, "syncs").publish({"syncs": sync.stamp_requests(syncs, now)})
+    _replace_table(sync.stamp_requests(syncs, now), scratch_path(spark, "syncs"))
     return sync.stale_syncs(syncs, now)
 
 
 def header_stream_ingest(spark, folder):
-    store = FactStore(spark, scratch_path(spark, "stream_store"))
-    return run_header_stream(spark, stream_path(folder, "raw_headers"), store, scratch_path(spark, "stream_checkpoint"),
+    return run_header_stream(spark, stream_path(folder, "raw_headers"), scratch_path(spark, "stream_facts"), scratch_path(spark, "stream_checkpoint"),
                              _t(spark, folder, "messages"), _t(spark, folder, "failures"))
 
 
@@ -328,42 +342,47 @@ def report_bundle(spark, folder, as_of: str = AS_OF):
             .unionByName(long(top_series, "top_series")))
 
 
-def nightly_refresh(spark, folder, now: str = NOW, store: VersionedTables | None = None):
+def nightly_refresh(spark, folder, now: str = NOW, place: str | None = None):
     """Ingest landed headers, refresh stale tenants, update sync state, rerun reports.
 
-    The directory, the sync state and the stamped accounts are published in
-    ``store`` (a new one by default); the accounts come last, so a run that
-    breaks off is repeated the next night.
+    ``place`` is the folder that lasts from night to night: the mail loaded so
+    far beside the folder's own, the directory, the sync state and the stamped
+    accounts.  The accounts come last, so a run that breaks off is repeated the
+    next night.
 
     Returns one summary row per tenant touched: mail appended, whether its
     derived data was rebuilt, its sync status and its top-correspondent rows.
     """
-    facts = FactStore(spark, scratch_path(spark, "nightly_store"))
-    base_m, base_r = _t(spark, folder, "messages"), _t(spark, folder, "recipients")
-    loaded = ingest.ingest_into_store(facts, _t(spark, folder, "raw_headers"), base_m,
-                                      _t(spark, folder, "failures"), load_time=now)
-    messages = base_m.unionByName(loaded.messages)
-    recipients = base_r.unionByName(loaded.recipients)
-    mb = Mailbox(messages, recipients, _t(spark, folder, "accounts"),
-                 _t(spark, folder, "identities"))
-    new_mail = loaded.messages.select("user_id").distinct()
-    stale = maintenance.stale_tenants(mb.accounts, messages, now).unionByName(new_mail).distinct()
-    affected = Mailbox(maintenance.tenant_scan(messages, stale),
-                       maintenance.tenant_scan(recipients, stale), mb.accounts,
-                       maintenance.tenant_scan(mb.identities, stale))
-    store = store or _store(spark, "nightly_derived")
-    derived.publish_directory(store, affected.computed_directory)
-    top = reports.top_correspondents(affected.activity, one_year_start(now[:10]))
-    sync_state = sync.sync_state(_t(spark, folder, "progress_events"), mb.identities)
-    state = sync.sync_status_report(mb.accounts, sync_state)
-    store.publish({"sync_state": sync_state})
-    store.publish({"accounts": maintenance.stamp_accounts(mb.accounts, stale, now)})
-    appended = loaded.messages.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("new_messages"))
+    place = place or scratch_path(spark, "nightly")
+    loaded_mail, directory, stamps, states = (os.path.join(place, n) for n in ("facts", "directory", "accounts", "sync_state"))
+    tables = {name: _t(spark, folder, name) for name in ("messages", "recipients", "failures", "accounts", "identities")}
+    loaded = ingest.ingest_into_facts(_t(spark, folder, "raw_headers"), loaded_mail, tables["messages"],
+                                      tables["failures"], load_time=now)
+    stamped = facts.read_dataset(spark, stamps, tables["accounts"].schema)
+    accounts = tables["accounts"].join(stamped, on="id", how="left_anti").unionByName(
+        stamped.join(tables["accounts"], on="id", how="left_semi"))
+    mb = Mailbox(tables["messages"].unionByName(facts.read_facts(spark, loaded_mail, "messages")),
+                 tables["recipients"].unionByName(facts.read_facts(spark, loaded_mail, "recipients")),
+                 accounts, tables["identities"])
+    affected = maintenance.stale_tenants(accounts, mb.messages, now).unionByName(loaded.messages.select("user_id"))
+    if derived.read_directory(spark, directory).isEmpty():
+        affected = materialize(mb.messages.select("user_id").distinct())  # the first night builds everyone's
+        derived.save_directory(mb.computed_directory, directory)
+    else:
+        affected = materialize(affected.distinct())
+        derived.replace_tenants(directory, affected, derived.of_tenants(mb, affected).computed_directory)
+    chosen = derived.of_tenants(mb, affected)
+    chosen.stored_directory = derived.read_directory(spark, directory)
+    top = reports.top_correspondents(chosen.activity, one_year_start(now[:10]))
+    sync_state = _replace_table(sync.sync_state(_t(spark, folder, "progress_events"), mb.identities), states)
+    status = sync.sync_status_report(accounts, sync_state).select("user_id", "status_message", "percent")
+    appended = loaded.messages.groupBy("user_id").agg(F.count(F.lit(1)).alias("new_messages"))
     top_n = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("top_correspondents"))
-    return (stale.join(appended, on="user_id", how="left")
-            .join(top_n, on="user_id", how="left")
-            .join(state.select("user_id", "status_message", "percent"), on="user_id", how="left")
-            .select("user_id", F.coalesce("new_messages", F.lit(0)).alias("new_messages"),
-                    F.lit(True).alias("derived_rebuilt"), "status_message", "percent",
-                    F.coalesce("top_correspondents", F.lit(0)).alias("top_correspondents")))
+    summary = materialize(
+        affected.join(appended, on="user_id", how="left").join(top_n, on="user_id", how="left")
+        .join(status, on="user_id", how="left")
+        .select("user_id", F.coalesce("new_messages", F.lit(0)).alias("new_messages"),
+                F.lit(True).alias("derived_rebuilt"), "status_message", "percent",
+                F.coalesce("top_correspondents", F.lit(0)).alias("top_correspondents")))
+    _replace_table(maintenance.stamp_accounts(accounts, affected, now), stamps)
+    return summary

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from correspond.plans.report_sql import with_directory
 from correspond.plans.table_jobs import AS_OF_TS, NOW
+from correspond.sources.tables import MESSAGE_COLUMNS
 
 _MSG_COLS = ("message_id, thread_id, timezone('UTC', received) AS received, from_real_name, "
              "from_email_address, subject, snippet, size_estimate, timezone('UTC', date) AS date, "
@@ -264,3 +265,25 @@ FROM raw_headers
 WHERE regexp_matches(envelope, '(^|[^\\w-])X-GM-MSGID \\d+')
   AND regexp_matches(envelope, '(^|[^\\w-])X-GM-THRID \\d+')
   AND regexp_matches(envelope, '(^|[^\\w-])UID \\d+')"""
+
+SYNC_AUDIT_SQL = _with_sync() + """, ids AS (
+  SELECT user_id, uid, message_id, max(msg_uid) < any_value(cursor) AS passed,
+         EXISTS (SELECT 1 FROM messages m WHERE m.user_id = l.user_id AND m.message_id = l.message_id) AS loaded,
+         EXISTS (SELECT 1 FROM failures f WHERE f.user_id = l.user_id AND f.message_id = l.message_id) AS failed
+  FROM listed l GROUP BY user_id, uid, message_id),
+gone AS (
+  SELECT user_id, uid, count(DISTINCT message_id) AS gone FROM messages m
+  WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.user_id = m.user_id AND l.message_id = m.message_id)
+  GROUP BY user_id, uid)
+SELECT i.user_id, i.uid, count(*) AS listed, count(*) FILTER (WHERE loaded) AS loaded,
+       count(*) FILTER (WHERE failed AND NOT loaded) AS failed,
+       count(*) FILTER (WHERE NOT failed AND NOT loaded) AS missing,
+       count(*) FILTER (WHERE passed AND NOT failed AND NOT loaded) AS passed_over,
+       coalesce(any_value(g.gone), 0) AS gone
+FROM ids i LEFT JOIN gone g ON g.user_id = i.user_id AND g.uid = i.uid
+GROUP BY i.user_id, i.uid"""
+
+FACT_REPAIR_SQL = f"""
+SELECT {_MSG_COLS} FROM messages
+QUALIFY row_number() OVER (PARTITION BY user_id, message_id ORDER BY {", ".join(
+    f"{column} NULLS FIRST" for column in ["created_at", *MESSAGE_COLUMNS])}) = 1"""

@@ -1,28 +1,26 @@
 """Continuous ingest of landed header records with Structured Streaming.
 
 The landed records are read as a file stream in arrival order.  Each
-micro-batch is ingested against everything committed before it and appended
-to a ``FactStore`` as a batch named after the stream and the micro-batch, with
-one commit record covering its messages, recipients and failures.
-
-Exactly once across restarts: Spark replays an unfinished micro-batch with
-the same id; one already committed is skipped, and a batch whose
-writer died before committing is rewritten under a new attempt folder that
-readers never confused with the dead one.  Records are never dropped by
-event time: there is no watermark, late mail is ingested like any other.
+micro-batch is ingested against everything loaded before it and becomes one
+load of the facts dataset, named after the stream and the micro-batch.
+
+Exactly once across restarts: Spark repeats an unfinished micro-batch with the
+same number, so its rows replace those of the first attempt.  Records are never
+dropped by event time: there is no watermark, late mail is ingested like any
+other.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from correspond.plans.ingest import ingest_into_store
-from correspond.sources.factstore import FactStore
+from correspond.plans.ingest import ingest_into_facts
+from correspond.sources.facts import read_facts
 from correspond.sources.landed import stream_landed_headers
 from correspond.streaming.identity import stream_id
 
 
-def start_header_stream(spark: SparkSession, landed_dir: str, store: FactStore,
+def start_header_stream(spark: SparkSession, landed_dir: str, path: str,
                         checkpoint: str, base_messages: DataFrame, base_failures: DataFrame,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         file_glob: str | None = None, fmt: str = "parquet"):
@@ -36,10 +34,7 @@ def start_header_stream(spark: SparkSession, landed_dir: str, store: FactStore,
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         stream = stream_id(spark, checkpoint)
-        source = f"{stream}/{batch_id}"
-        if not store.holds(source):
-            ingest_into_store(store, batch, base_messages, base_failures,
-                              stream=stream, source=source)
+        ingest_into_facts(batch, path, base_messages, base_failures, stream=stream, load=f"{stream}-{batch_id}")
 
     writer = (landed.writeStream.foreachBatch(ingest_batch)
               .option("checkpointLocation", checkpoint))
@@ -48,12 +43,12 @@ def start_header_stream(spark: SparkSession, landed_dir: str, store: FactStore,
     return writer.start()
 
 
-def run_header_stream(spark: SparkSession, landed_dir: str, store: FactStore, checkpoint: str,
+def run_header_stream(spark: SparkSession, landed_dir: str, path: str, checkpoint: str,
                       base_messages: DataFrame, base_failures: DataFrame,
                       max_files_per_trigger: int | None = None,
                       file_glob: str | None = None) -> DataFrame:
     """Process everything landed so far, stop, and return the appended messages."""
-    q = start_header_stream(spark, landed_dir, store, checkpoint, base_messages, base_failures,
+    q = start_header_stream(spark, landed_dir, path, checkpoint, base_messages, base_failures,
                             max_files_per_trigger, file_glob=file_glob)
     q.awaitTermination()
-    return store.read("messages")
+    return read_facts(spark, path, "messages")

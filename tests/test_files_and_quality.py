@@ -6,7 +6,6 @@ the tests.
 
 from __future__ import annotations
 
-import collections
 import datetime as dt
 import os
 
@@ -20,9 +19,8 @@ from correspond.operators import quality
 from correspond.plans import derived
 from correspond.plans.mailbox import Mailbox
 from correspond.sources import exports, snapshot, staging_csv
+from correspond.sources.facts import read_facts, write_load
 from correspond.sources.tables import MESSAGES_SCHEMA
-from correspond.sources.factstore import FactStore
-from correspond.sources.versioned import VersionedTables
 from correspond.streaming.ingest_stream import start_header_stream
 
 T0 = dt.datetime(2015, 1, 2, 3, 4, 5)
@@ -82,15 +80,12 @@ def test_result_json_round_trip(spark, scratch_dir):
     assert quality.result_compare(df, back).count() == 0
 
 
-def test_versioned_directory_publish(spark, scratch_dir, tmp_path):
-    folder = write_golden(spark, str(tmp_path / "tables"))
-    mb = Mailbox.from_folder(spark, folder)
-    store = VersionedTables(spark, scratch_dir)
-    v0 = derived.publish_directory(store, mb.computed_directory)
-    v1 = derived.publish_directory(store, mb.computed_directory)
-    assert (v0, v1) == (0, 1)
-    stored = derived.stored_directory(store)
-    assert quality.result_compare(mb.computed_directory, stored).count() == 0
+def test_directory_is_replaced_as_a_whole(spark, scratch_dir, tmp_path):
+    mb = Mailbox.from_folder(spark, write_golden(spark, str(tmp_path / "tables")))
+    path = os.path.join(scratch_dir, "directory")
+    for _ in range(2):
+        derived.save_directory(mb.computed_directory, path)
+        assert quality.result_compare(mb.computed_directory, derived.read_directory(spark, path)).count() == 0
 
 
 def test_quality_checks(spark):
@@ -131,7 +126,7 @@ def test_stream_ingest_restart_and_replay(spark, scratch_dir):
         })
         pq.write_table(table, os.path.join(landed, f"{name}.parquet"))
 
-    store = FactStore(spark, os.path.join(scratch_dir, "store"))
+    store = os.path.join(scratch_dir, "facts")
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     none_m = spark.createDataFrame([], MESSAGES_SCHEMA)
     none_f = spark.createDataFrame([], "user_id long, message_id string")
@@ -146,10 +141,10 @@ def test_stream_ingest_restart_and_replay(spark, scratch_dir):
     land("f2", [3, 4])   # message 3 again, in a later file
     land("f3", [5])
     run()                # restart from the checkpoint
-    ids = sorted(int(r.message_id, 16) for r in store.read("messages").collect())
+    ids = sorted(int(r.message_id, 16) for r in read_facts(spark, store, "messages").collect())
     assert ids == [1, 2, 3, 4, 5]
-    assert store.read("recipients").count() == 5
-    assert store.read("messages").select(F.countDistinct("created_at")).first()[0] >= 2
+    assert read_facts(spark, store, "recipients").count() == 5
+    assert read_facts(spark, store, "messages").select(F.countDistinct("created_at")).first()[0] >= 2
 
 
 @pytest.mark.parametrize("n", [1, 3])
@@ -181,15 +176,12 @@ def test_load_errors_find_bad_fields(spark, scratch_dir):
     assert len(report) == 2 and all(len(r.value) <= 63 for r in report)
 
 
-def test_fact_store_compaction_keeps_rows_and_replays(spark, scratch_dir):
-    store = FactStore(spark, scratch_dir)
-    df = odd_messages(spark)
-    store.append(0, {"messages": df.where("message_id = 'a1'")}, T0)
-    store.append(1, {"messages": df.where("message_id = 'a2'")}, T0)
-    before = collections.Counter(store.read("messages").collect())
-    assert store.compact() == 1
-    assert collections.Counter(store.read("messages").collect()) == before
-    assert store.append(1, {"messages": df}, T0) is False
-    store.append(2, {"messages": df.where("message_id = 'a3'")}, T0)
-    assert store.read("messages").count() == 4
-    assert store.compact() == 2 and store.read("messages").count() == 4
+def test_a_repeated_load_replaces_its_first_attempt(spark, scratch_dir):
+    path, df = os.path.join(scratch_dir, "facts"), odd_messages(spark)
+    assert read_facts(spark, path, "messages").count() == 0
+    write_load(spark, path, {"messages": df.where("message_id = 'a1'")}, "first")
+    write_load(spark, path, {"messages": df}, "second")
+    write_load(spark, path, {"messages": df.where("message_id <> 'a1'")}, "second")
+    assert quality.result_compare(df, read_facts(spark, path, "messages")).count() == 0
+    write_load(spark, path, {"messages": df.limit(0)}, "second")
+    assert [r.message_id for r in read_facts(spark, path, "messages").collect()] == ["a1"]

@@ -13,8 +13,8 @@ from conftest import data_dir
 from correspond.functions.mailparse import decode_words, parse_address_list
 from correspond.operators import headers
 from correspond.plans import ingest
-from correspond.plans.ingest import ingest_into_store
-from correspond.sources.factstore import FactStore
+from correspond.plans.ingest import ingest_into_facts
+from correspond.sources.facts import read_facts
 from correspond.sources.landed import read_landed_headers
 from correspond.sources.tables import (
     FAILURES_SCHEMA,
@@ -119,16 +119,15 @@ def test_ingest_is_idempotent_and_atomic(spark, scratch_dir):
                      ("2 (X-GM-MSGID 11 X-GM-THRID 11 UID 2)", b)])
     loaded = spark.createDataFrame(
         [("b", "b", None, None, None, None, None, None, None, "g1", 1, LANDED)], MESSAGES_SCHEMA)
-    store = FactStore(spark, scratch_dir)
+    store = scratch_dir + "/facts"
     none_failed = spark.createDataFrame([], FAILURES_SCHEMA)
-    ingest_into_store(store, df, loaded, none_failed, load_time=LANDED)
-    ingest_into_store(store, df, loaded, none_failed, load_time=LANDED)
-    msgs = store.read("messages").collect()
+    ingest_into_facts(df, store, loaded, none_failed, load_time=LANDED)
+    ingest_into_facts(df, store, loaded, none_failed, load_time=LANDED)
+    msgs = read_facts(spark, store, "messages").collect()
     assert [m.message_id for m in msgs] == ["a"]
     assert msgs[0].from_real_name == "Ann" and msgs[0].subject == "hi"
-    assert [r.recipient_email_address for r in store.read("recipients").collect()] == [
+    assert [r.recipient_email_address for r in read_facts(spark, store, "recipients").collect()] == [
         "b@example.com"]
-    assert store.committed_batches() == {0, 1}
 
 
 def test_batch_ingest_over_landed_tables(spark):

@@ -10,17 +10,16 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, rows_of_spark
 from correspond.functions.joins import attach_per_tenant
 from correspond.functions.ranking import ordinal_ids
 from correspond.operators import identity
 from correspond.plans import derived, table_jobs
-from correspond.plans.ingest import ingest_into_store
+from correspond.plans.ingest import LISTED_TENANTS, ingest_into_facts, possibly_loaded
 from correspond.plans.mailbox import Mailbox
 from correspond.sources import snapshot
-from correspond.sources.factstore import FactStore
-from correspond.sources.tables import FAILURES_SCHEMA, MESSAGES_SCHEMA, RAW_HEADERS_SCHEMA
-from correspond.sources.versioned import VersionedTables
+from correspond.sources.facts import read_facts, repair_facts, write_load
+from correspond.sources.tables import FAILURES_SCHEMA, MESSAGES_SCHEMA, RAW_HEADERS_SCHEMA, RECIPIENTS_SCHEMA
 from correspond.streaming.ingest_stream import run_header_stream
 
 LANDED = dt.datetime(2015, 1, 2, 3, 4, 5)
@@ -47,31 +46,31 @@ def ids(df):
 
 
 def test_stream_after_a_batch_load_keeps_its_first_records(spark, scratch_dir):
-    store = FactStore(spark, os.path.join(scratch_dir, "store"))
-    ingest_into_store(store, records(spark, (1, True)), *empty(spark), load_time=LANDED)
+    store = os.path.join(scratch_dir, "facts")
+    ingest_into_facts(records(spark, (1, True)), store, *empty(spark), load_time=LANDED)
     landed = os.path.join(scratch_dir, "landed")
     records(spark, (2, True)).coalesce(1).write.parquet(landed)
     for checkpoint in ("first", "second"):
         run_header_stream(spark, landed, store, os.path.join(scratch_dir, checkpoint), *empty(spark))
-        assert ids(store.read("messages")) == ["1", "2"]
+        assert ids(read_facts(spark, store, "messages")) == ["1", "2"]
 
 
 def test_good_copy_after_a_bad_one_is_ingested_by_the_same_stream(spark, scratch_dir):
-    store = FactStore(spark, os.path.join(scratch_dir, "store"))
+    store = os.path.join(scratch_dir, "facts")
     landed, checkpoint = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "progress")
     for copies in ([(3, False)], [(3, False)], [(3, True)]):
         records(spark, *copies).coalesce(1).write.mode("append").parquet(landed)
         run_header_stream(spark, landed, store, checkpoint, *empty(spark))
-    assert ids(store.read("messages")) == ["3"]
-    assert ids(store.read("failures")) == ["3"]
+    assert ids(read_facts(spark, store, "messages")) == ["3"]
+    assert ids(read_facts(spark, store, "failures")) == ["3"]
 
 
 def test_rerun_logs_no_failure_twice(spark, scratch_dir):
-    store = FactStore(spark, scratch_dir)
+    store = os.path.join(scratch_dir, "facts")
     raw = records(spark, (4, False), (5, False), (5, False), (6, True))
-    first = ingest_into_store(store, raw, *empty(spark), load_time=LANDED)
+    first = ingest_into_facts(raw, store, *empty(spark), load_time=LANDED)
     assert (ids(first.messages), ids(first.failures)) == (["6"], ["4", "5"])
-    again = ingest_into_store(store, raw, *empty(spark), load_time=LANDED)
+    again = ingest_into_facts(raw, store, *empty(spark), load_time=LANDED)
     assert again.messages.count() == again.recipients.count() == again.failures.count() == 0
 
 
@@ -115,21 +114,85 @@ def test_profiles_keep_identities_without_an_address(spark):
     assert [tuple(r) for r in identity.owner_name_pairs(own, accounts).collect()] == [(1, "a@x", "Ann")]
 
 
-def test_purge_empties_the_stored_directory_of_the_tenant(spark, scratch_dir):
-    folder = data_dir("sf0.001")
-    store = VersionedTables(spark, os.path.join(scratch_dir, "directory"))
-    derived.publish_directory(store, Mailbox.from_folder(spark, folder).computed_directory)
+def files_of(path):
+    return {os.path.join(where, f) for where, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+def test_purge_and_refresh_write_only_the_partitions_of_their_tenants(spark, scratch_dir):
+    folder, path = data_dir("sf0.001"), os.path.join(scratch_dir, "directory")
+    whole = Mailbox.from_folder(spark, folder).computed_directory
+    derived.save_directory(whole, path)
+    before = files_of(path)
     gone = spark.createDataFrame([(1,)], "user_id long")
-    table_jobs.tenant_purge(spark, folder, gone, os.path.join(scratch_dir, "left"), store)
-    left = {r.user_id for r in derived.stored_directory(store).collect()}
-    assert left and 1 not in left
-
-
-def test_nightly_refresh_stores_state_and_stamps(spark, scratch_dir):
-    folder, now = data_dir("sf0.001"), "2015-07-01 00:00:00"
-    store = VersionedTables(spark, scratch_dir)
-    touched = {r.user_id for r in table_jobs.nightly_refresh(spark, folder, now, store).collect()}
-    stamped = store.read("accounts").where(F.col("updated_derived_tables") == F.lit(now).cast("timestamp"))
-    known = {r.id for r in store.read("accounts").collect()}
-    assert touched & known <= {r.id for r in stamped.collect()}
-    assert store.read("sync_state").count() > 0
+    table_jobs.tenant_purge(spark, folder, gone, os.path.join(scratch_dir, "left"), path)
+    after, left = files_of(path), rows_of_spark(derived.read_directory(spark, path))
+    assert left == rows_of_spark(whole.where("user_id <> 1")) and left
+    replaced = {os.path.dirname(f) for f in before - after}
+    assert len(replaced) == 1 and {os.path.dirname(f) for f in after - before} == replaced
+    assert not any("example" in str(r) for f in after - before for r in spark.read.parquet(f).where("user_id = 1").collect())
+    derived.replace_tenants(path, gone, whole.where("user_id = 1"))
+    assert rows_of_spark(derived.read_directory(spark, path)) == rows_of_spark(whole)
+
+
+def test_statistics_are_new_after_a_rebuild(spark, scratch_dir):
+    table_jobs.derived_rebuild(spark, data_dir("sf0.001"), out=scratch_dir, table="people")
+    about = {r.col_name: r.data_type for r in spark.sql("DESCRIBE EXTENDED people").collect()}
+    rows = spark.table("people").count()
+    assert f"{rows} rows" in about["Statistics"]
+    assert spark.table("people_emails").count() == derived.read_directory(spark, f"{scratch_dir}/directory").count()
+
+
+def test_two_nights_keep_every_tenant_and_load_nothing_twice(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    nights = [{r.user_id: r.new_messages for r in table_jobs.nightly_refresh(spark, folder, now, scratch_dir).collect()}
+              for now in ("2015-07-01 00:00:00", "2015-07-01 00:30:00")]
+    directory = derived.read_directory(spark, f"{scratch_dir}/directory")
+    tenants = {r.user_id for r in Mailbox.from_folder(spark, folder).directory.select("user_id").distinct().collect()}
+    assert {r.user_id for r in directory.select("user_id").distinct().collect()} >= tenants
+    assert sum(nights[0].values()) > 0 and sum(nights[1].values()) == 0
+    loaded = read_facts(spark, f"{scratch_dir}/facts", "messages")
+    assert loaded.count() == sum(nights[0].values())
+    stamps = {r.id: str(r.updated_derived_tables) for r in spark.read.parquet(f"{scratch_dir}/accounts").collect()}
+    assert all(stamps[t] == "2015-07-01 00:00:00" for t in nights[0].keys() & stamps.keys() - nights[1].keys())
+    assert spark.read.parquet(f"{scratch_dir}/sync_state").count() > 0
+
+
+def loads(spark, *rows):
+    """Message and recipient rows from (tenant, message, subject, minutes after the first load)."""
+    at = lambda minutes: LANDED + dt.timedelta(minutes=minutes)
+    messages = [(m, None, None, None, None, s, None, None, None, "g1", u, at(t)) for u, m, s, t in rows]
+    recipients = [(m, s, "b@example.com", "to", "g1", u, at(t)) for u, m, s, t in rows]
+    return {"messages": spark.createDataFrame(messages, MESSAGES_SCHEMA),
+            "recipients": spark.createDataFrame(recipients, RECIPIENTS_SCHEMA)}
+
+
+def test_repair_keeps_one_load_of_every_message(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "facts")
+    write_load(spark, path, loads(spark, (1, "a", "first", 0), (1, "b", "x", 5), (1, "b", None, 5), (1, "b", "X", 5)), "one")
+    write_load(spark, path, loads(spark, (1, "a", "again", 9), (2, "a", "other", 9)), "two")
+    write_load(spark, path, loads(spark, (1, "a", "only repeats", 10)), "three")
+    write_load(spark, path, loads(spark, (3, "c", "untouched", 1)), "four")
+    untouched = files_of(f"{path}/load=four")
+    repair_facts(spark, path)
+    kept = lambda table: sorted((r.user_id, r.message_id, r[2 if table == "messages" else 3] or "", r.created_at.minute - 4)
+                                for r in read_facts(spark, path, table).select(
+                                    "user_id", "message_id", *(["subject"] if table == "messages" else ["uid", "recipient_real_name"]),
+                                    "created_at").collect())
+    assert kept("messages") == [(1, "a", "first", 0), (1, "b", "", 5), (2, "a", "other", 9), (3, "c", "untouched", 1)]
+    # The repeated rows of message b have one load time, so their recipients all stay.
+    assert kept("recipients") == [(1, "a", "first", 0), (1, "b", "", 5), (1, "b", "X", 5), (1, "b", "x", 5),
+                                  (2, "a", "other", 9), (3, "c", "untouched", 1)]
+    repaired = files_of(path)
+    assert untouched <= repaired
+    repair_facts(spark, path)
+    assert files_of(path) == repaired
+
+
+def test_ingest_looks_only_into_files_of_its_tenants(spark):
+    mail = spark.read.parquet(os.path.join(data_dir("sf0.001"), "messages.parquet"))
+    found = possibly_loaded(mail, spark.createDataFrame([(3,), (3,), (2,)], "user_id long"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "In(user_id, [2,3])" in plan
+    assert {r.user_id for r in found.collect()} == {2, 3}
+    many = spark.range(5, 5 + 2 * LISTED_TENANTS).withColumnRenamed("id", "user_id")
+    assert "GreaterThanOrEqual(user_id,5)" in possibly_loaded(mail, many)._jdf.queryExecution().executedPlan().toString()

@@ -15,7 +15,6 @@ from correspond.operators import correspondent, maintenance
 from correspond.plans import derived, jobs, table_jobs
 from correspond.plans.mailbox import Mailbox
 from correspond.sources.tables import read_table
-from correspond.sources.versioned import VersionedTables
 
 
 @pytest.fixture(scope="module")
@@ -55,15 +54,15 @@ def test_derived_rebuild_counts(spark, golden):
 
 def test_stale_refresh_rebuilds_only_stale_tenants(spark, golden, scratch_dir):
     mb = Mailbox.from_folder(spark, golden)
-    store = VersionedTables(spark, scratch_dir)
-    derived.publish_directory(store, mb.computed_directory)
+    store = os.path.join(scratch_dir, "directory")
+    derived.save_directory(mb.computed_directory, store)
     fresh_time = dt.datetime(2015, 1, 9, 12, 30)
     accounts = maintenance.stamp_accounts(
         mb.accounts, spark.createDataFrame([(2,)], "user_id long"), fresh_time)
     mb2 = Mailbox(mb.messages, mb.recipients, accounts, mb.identities)
     r = derived.refresh_stale(mb2, store, "2015-01-09 13:00:00")
     assert [x.user_id for x in r.summary.collect()] == [1]
-    stored = derived.stored_directory(store)
+    stored = derived.read_directory(spark, store)
     assert stored.where("user_id = 2").count() == 2
     assert stored.where("user_id = 1").count() == 5
     stamped = {a.id: a.updated_derived_tables for a in r.accounts.collect()}
