@@ -2,9 +2,10 @@
 
 A text is split into words by the tokenizer's pattern.  Encoding a word starts
 from its single bytes and merges, again and again, the neighbours whose union
-has the lowest rank.  Every distinct word is encoded once per worker process
-and remembered; a text's ids are those of its words, one after the other.
-Decoding joins the byte pieces that the ids stand for.
+has the lowest rank.  The words that a worker process hasn't met before are
+merged side by side, one merge of each at a time, and then remembered; a text's
+ids are those of its words, one after the other.  Decoding joins the byte
+pieces that the ids stand for.
 """
 
 from __future__ import annotations
@@ -20,14 +21,17 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from correspond.llm.texts import per_text, worker_state
+from correspond.llm.texts import worker_state
 
 # The public split pattern of this family of tokenizers.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space other than single spaces and line feeds between words; a text
 # without it can be cut before every space without changing how it is split.
 IRREGULAR = re.compile(r"[^\S \n]| [ \n]|\n |^ | $")
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 200_000   # stretches of text that a worker process remembers
+AT_ONCE = 2_000_000        # characters that are encoded in one go
+LONG_WORD = 64             # words of more bytes are merged on their own
+NO_MERGE = np.iinfo(np.int64).max
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -59,30 +63,126 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-class WordIds(dict):
-    """Maps a stretch of text to its ids as little-endian 32-bit integers."""
+class Merges:
+    """All pairs of tokens that merge into another, to look up many at once."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        pairs = {(ranks[token[:i]] << 32) | ranks[token[i:]]: rank for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = (left << 32) | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.merged[at], NO_MERGE)
+
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has, as :func:`merge_word` finds them."""
+        size = np.array([len(w) for w in words])
+        ids, word = self.single[np.frombuffer(b"".join(words), np.uint8)], np.repeat(np.arange(len(words)), size)
+        rank = np.append(np.where(word[1:] == word[:-1], self.of(ids[:-1], ids[1:]), NO_MERGE), NO_MERGE)
+        done = []
+        while len(ids):
+            best = np.minimum.reduceat(rank, np.cumsum(size) - size)
+            going = np.repeat(best < NO_MERGE, size)
+            if not going.all():
+                done.append((ids[~going], word[~going]))
+                ids, word, rank = ids[going], word[going], rank[going]
+                size, best = size[best < NO_MERGE], best[best < NO_MERGE]
+                if not len(ids):
+                    break
+            hits = np.flatnonzero(rank == np.repeat(best, size))
+            first = hits[np.append(True, word[hits[1:]] != word[hits[:-1]])]
+            ids[first] = best  # a token's id is its rank
+            kept = np.ones(len(ids), bool)
+            kept[first + 1] = False
+            ids, word, rank, size = ids[kept], word[kept], rank[kept], size - 1
+            first -= np.arange(len(first))
+            for left in (first, first[first > 0] - 1):  # only the pairs with a merged token are new
+                right = np.minimum(left + 1, len(ids) - 1)
+                together = (word[left] == word[right]) & (left < right)
+                rank[left] = np.where(together, self.of(ids[left], ids[right]), NO_MERGE)
+        ids, word = (np.concatenate(c) for c in zip(*done))
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+
+class Stretches(dict):
+    """Numbers every stretch of text it is asked for, and lists the new ones."""
+
+    def __init__(self):
         super().__init__()
-        self.ranks, self.split = ranks, regex.compile(SPLIT).findall
-
-    def __missing__(self, stretch: str) -> bytes:
-        words = self.split(stretch)
-        if len(words) > 1:
-            ids = b"".join([self[word] for word in words])
-        else:
-            ids = np.array(merge_word(stretch.encode(), self.ranks) if stretch else [], "<u4").tobytes()
-        if len(self) >= MAX_REMEMBERED:
-            self.clear()
-        if len(stretch) < 100:
-            self[stretch] = ids
-        return ids
-
-    def of(self, text: str) -> bytes:
-        if not text or IRREGULAR.search(text):
-            return b"".join(map(self.__getitem__, self.split(text)))
-        first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + word] for word in rest])
+        self.new = []
+
+    def __missing__(self, stretch: str) -> int:
+        number = self[stretch] = len(self)
+        self.new.append(stretch)
+        return number
+
+
+class TextIds:
+    """Encodes texts, remembering the ids of every stretch between two spaces."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.merges, self.split = ranks, Merges(ranks), regex.compile(SPLIT).findall
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids = Stretches(), np.zeros(0, np.uint32)
+        self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where a stretch's ids are
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each has."""
+        words = list(map(str.encode, words))
+        ids, size = np.array([self.ranks.get(w, -1) for w in words], np.int64), np.ones(len(words), np.int64)
+        apart = np.flatnonzero(ids < 0).tolist()
+        if not apart:
+            return ids, size
+        long = {i: merge_word(words[i], self.ranks) for i in apart if len(words[i]) > LONG_WORD}
+        apart = [i for i in apart if i not in long]
+        merged = np.zeros(0, np.int64)
+        if apart:
+            merged, size[apart] = self.merges.merge([words[i] for i in apart])
+        size[list(long)] = list(map(len, long.values()))
+        short = np.zeros(len(words), bool)
+        short[apart] = True
+        ids, first = np.repeat(ids, size), np.cumsum(size) - size
+        ids[np.repeat(short, size)] = merged
+        for i, piece in long.items():
+            ids[first[i]:first[i] + len(piece)] = piece
+        return ids, size
+
+    def _learn(self, stretches: list[str]) -> None:
+        plain = np.array([s[:1] == " " and s[1:2].strip() != "" for s in stretches])
+        words = self.split("".join([s for s, joined in zip(stretches, plain) if joined]))  # a space begins each stretch
+        counts = np.diff(np.append(np.flatnonzero([w[0] == " " for w in words]), len(words)))
+        other = [self.split(s) for s, joined in zip(stretches, plain) if not joined]
+        ids, size = self._word_ids(words + [w for o in other for w in o])
+        ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum([*counts, *map(len, other)])).astype(np.int64)]
+        order = np.append(np.flatnonzero(plain), np.flatnonzero(~plain))
+        first, size = np.zeros((2, len(stretches)), np.int64)
+        first[order], size[order] = ends[:-1] + len(self.ids), np.diff(ends)
+        self.ids = np.append(self.ids, ids.astype(np.uint32))
+        self.first, self.size = np.append(self.first, first), np.append(self.size, size)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        if len(self.known) > MAX_REMEMBERED:
+            self._forget()
+        numbers = [np.zeros(0, np.int64)]
+        for text in texts:
+            parts = self.split(text) if "\0" in text or IRREGULAR.search(text) else text.replace(" ", "\0 ").split("\0")
+            numbers.append(np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts)))
+        if self.known.new:
+            self._learn(self.known.new)
+            self.known.new = []
+        every = np.concatenate(numbers)
+        size = self.size[every]
+        ends = np.append(0, np.cumsum(size))
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[every] - ends[:-1], size)].astype("<u4")
+        cuts = ends[np.cumsum([len(n) for n in numbers])]
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
@@ -91,9 +191,20 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
     A NULL or empty text has no ids.  An existing column ``ids`` is replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(ranks)
-    ids = per_text(df[f"`{text}`"],
-                   lambda: worker_state(shared.value, lambda: WordIds(shared.value)).of, pa.binary())
-    return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() != "ids"], ids.alias("ids"))
+
+    @F.arrow_udf("binary")
+    def encode(values: pa.Array) -> pa.Array:
+        encoder, made, held, length = worker_state(shared.value, lambda: TextIds(shared.value)), [], [], 0
+        for value in values:
+            held.append(value.as_py() or "")
+            length += len(held[-1])
+            if length > AT_ONCE:
+                made.append(pa.array(encoder.encode(held), pa.binary()))
+                held, length = [], 0
+        made.append(pa.array(encoder.encode(held), pa.binary()))
+        return pa.concat_arrays(made)
+
+    return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() != "ids"], encode(df[f"`{text}`"]).alias("ids"))
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
