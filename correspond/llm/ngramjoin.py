@@ -38,7 +38,7 @@ from correspond.session import scratch_path
 FIRST_RANGE = 0.25   # share of the hashes that come first in the common order
 BINS = 160           # bins of the distribution filter
 HOT_IN_BATCH = 3     # documents of a batch that make an n-gram a candidate for the frequent
-HOT_SHARE = 0.001    # ones, and the share of the batch's documents added to them
+HOT_SHARE = 0.0002   # ones, and the share of the batch's documents added to them
 MAX_HOT = 400_000    # frequent n-grams that every task holds
 LEADERS = 3
 
