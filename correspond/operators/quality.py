@@ -43,11 +43,17 @@ def lower_case_check(df: DataFrame, column: str, group: list[str] | None = None)
 
 
 def result_compare(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Every surplus copy on either side, comparing whole rows as bags."""
+    """Every surplus copy on either side, comparing whole rows as bags.
+
+    Rows of ``a`` count up and those of ``b`` down; what doesn't come out even
+    is repeated as often as it is left over.
+    """
     cols = a.columns
-    b = b.select(*cols)
-    return (a.exceptAll(b).select(F.lit("a_only").alias("side"), *cols)
-            .unionByName(b.exceptAll(a).select(F.lit("b_only").alias("side"), *cols)))
+    both = a.select(F.lit(1).alias("_copies"), *cols).union(b.select(F.lit(-1), *cols))
+    left = both.groupBy(*cols).agg(F.sum("_copies").alias("_copies")).where(F.col("_copies") != 0)
+    side = F.when(F.col("_copies") > 0, "a_only").otherwise("b_only").alias("side")
+    return left.select(side, *cols, F.explode(F.array_repeat(F.lit(0), F.abs("_copies").cast("int"))).alias("_copy")) \
+        .drop("_copy")
 
 
 def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -212,7 +212,7 @@ def load_error_report(spark, folder, n: int = 10):
     return staging_csv.load_error_report(errors, n)
 
 
-def clustered_fact_write(spark, folder, buckets: int = 64):
+def clustered_fact_write(spark, folder, buckets: int | None = None):
     m_name, _ = exports.write_clustered_facts(_t(spark, folder, "messages"),
                                               _t(spark, folder, "recipients"),
                                               scratch_path(spark, "clustered"), buckets)

@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+ROWS_PER_BUCKET = 4_000_000
+MAX_BUCKETS = 100_000  # Spark's own limit
+
+
 def export_result_json(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(os.path.join(path, "rows"))
     df.sparkSession.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1) \
@@ -30,8 +34,15 @@ def read_result_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_clustered_facts(messages: DataFrame, recipients: DataFrame, path: str,
-                          buckets: int = 64) -> tuple[str, str]:
-    """Store both facts bucketed alike; returns the two table names."""
+                          buckets: int | None = None) -> tuple[str, str]:
+    """Store both facts bucketed alike; returns the two table names.
+
+    By default the number of buckets grows with the recipients, of which each
+    holds about ``ROWS_PER_BUCKET``; there is at least one for every core.
+    """
+    if buckets is None:
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        buckets = min(MAX_BUCKETS, max(cores, -(-recipients.count() // ROWS_PER_BUCKET)))
     tag = uuid.uuid4().hex[:8]
     m_name, r_name = f"messages_clustered_{tag}", f"recipients_clustered_{tag}"
     (messages.write.mode("errorifexists")

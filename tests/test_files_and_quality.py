@@ -185,3 +185,9 @@ def test_a_repeated_load_replaces_its_first_attempt(spark, scratch_dir):
     assert quality.result_compare(df, read_facts(spark, path, "messages")).count() == 0
     write_load(spark, path, {"messages": df.limit(0)}, "second")
     assert [r.message_id for r in read_facts(spark, path, "messages").collect()] == ["a1"]
+
+
+def test_comparison_needs_one_shuffle(spark):
+    a = spark.range(5)
+    plan = quality.result_compare(a, spark.range(3))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
