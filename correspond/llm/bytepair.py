@@ -14,6 +14,7 @@ import base64
 import heapq
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,7 @@ from correspond.llm.texts import worker_state
 
 # The public split pattern of this family of tokenizers.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space other than single spaces and line feeds between words; a text
-# without it can be cut before every space without changing how it is split.
-IRREGULAR = re.compile(r"[^\S \n]| [ \n]|\n |^ | $")
+OTHER_SPACE = re.compile(r"[^\S \n]")
 MAX_REMEMBERED = 200_000   # stretches of text that a worker process remembers
 AT_ONCE = 2_000_000        # characters that are encoded in one go
 LONG_WORD = 64             # words of more bytes are merged on their own
@@ -108,17 +107,13 @@ class Merges:
         return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
 
-class Stretches(dict):
-    """Numbers every stretch of text it is asked for, and lists the new ones."""
+def is_regular(text: str) -> bool:
+    """Whether all white space is single spaces, or line feeds, between words.
 
-    def __init__(self):
-        super().__init__()
-        self.new = []
-
-    def __missing__(self, stretch: str) -> int:
-        number = self[stretch] = len(self)
-        self.new.append(stretch)
-        return number
+    Such a text can be cut before every space without changing how it is split.
+    """
+    return not ("  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " "
+                or "\0" in text or OTHER_SPACE.search(text))
 
 
 class TextIds:
@@ -129,7 +124,7 @@ class TextIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids = Stretches(), np.zeros(0, np.uint32)
+        self.known, self.ids = {}, np.zeros(0, np.uint32)
         self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where a stretch's ids are
 
     def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,18 +165,17 @@ class TextIds:
         """Each text's ids as little-endian 32-bit integers."""
         if len(self.known) > MAX_REMEMBERED:
             self._forget()
-        numbers = [np.zeros(0, np.int64)]
-        for text in texts:
-            parts = self.split(text) if "\0" in text or IRREGULAR.search(text) else text.replace(" ", "\0 ").split("\0")
-            numbers.append(np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts)))
-        if self.known.new:
-            self._learn(self.known.new)
-            self.known.new = []
-        every = np.concatenate(numbers)
+        parts = [t.replace(" ", "\0 ").split("\0") if is_regular(t) else self.split(t) for t in texts]
+        new = list(set().union(*parts).difference(self.known))
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self._learn(new)
+        counts = np.append(0, np.array(list(map(len, parts)), np.int64))
+        every = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, counts.sum())
         size = self.size[every]
         ends = np.append(0, np.cumsum(size))
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[every] - ends[:-1], size)].astype("<u4")
-        cuts = ends[np.cumsum([len(n) for n in numbers])]
+        cuts = ends[np.cumsum(counts)]
         return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
@@ -209,13 +203,12 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that ``ids`` (little-endian 32-bit integers) stand for."""
-    tokens = dict(zip(ranks.values(), ranks))
+    tokens = np.full(max(ranks.values(), default=0) + 1, None, object)
+    tokens[list(ranks.values())] = list(ranks)
 
     @F.arrow_udf("binary")
     def decode(values: pa.Array) -> pa.Array:
-        piece = tokens.__getitem__
-        return pa.array([None if v.as_py() is None else
-                         b"".join(map(piece, np.frombuffer(v.as_buffer(), "<u4").tolist()))
+        return pa.array([None if v.as_py() is None else b"".join(tokens[np.frombuffer(v.as_buffer(), "<u4")].tolist())
                          for v in values], pa.binary())
 
     return decode(ids)
