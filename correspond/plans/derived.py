@@ -45,7 +45,7 @@ def read_directory(spark: SparkSession, path: str) -> DataFrame:
 def _write(rows: DataFrame, partitions: DataFrame, path: str) -> None:
     # A partition without rows wouldn't be replaced, so each gets an empty one.
     blank = partitions.select(*[F.lit(None).cast(t).alias(n) for n, t in rows.dtypes if n != "tenants"], "tenants")
-    overwrite_partitions(rows.unionByName(blank), path, "tenants", ["user_id", "email_address"])
+    overwrite_partitions(rows.unionByName(blank), path, "tenants", ["user_id", "email_address"], gather=True)
 
 
 def save_directory(directory: DataFrame, path: str) -> None:
