@@ -121,8 +121,7 @@ def correspondent_stats(events: DataFrame, peaks: DataFrame, as_of: str,
             .withColumn("days_owed",
                         F.when(owed, F.datediff(as_of_day, F.to_date("last_received")))
                         .otherwise(F.lit(0)).cast("int"))
-            .select(*STATS_COLUMNS)
-            .orderBy(F.col("max_mx_trailing90").desc_nulls_last(), "user_id", "correspondent_id"))
+            .select(*STATS_COLUMNS))
 
 
 def owed_mail_detail(stats: DataFrame, max_days: int = 180) -> DataFrame:

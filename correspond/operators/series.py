@@ -17,12 +17,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from correspond.functions.joins import attach_per_tenant
+from correspond.functions.persist import materialize
 from correspond.functions.ranking import rank_desc
 
 CALENDAR_START = "1970-01-01"
 CALENDAR_END = "2039-12-31"
 CALENDAR_COLUMNS = ["dt", "year", "quarter", "month", "week", "day", "dow", "doy", "odn", "own"]
 TRAILING_WINDOWS = (7, 30, 90, 365)
+PEAK_WINDOWS = (7, 30, 90)
+RANKED_WINDOW = 90
+# One number for each mailbox day: at most 200 KB a tenant, so 100 MB together.
+MAX_BROADCAST_CALENDARS = 500
 
 
 def epoch_week(dt: Column) -> Column:
@@ -123,19 +128,124 @@ def daily_rank_series(trailing: DataFrame, rank_from: str = "2006-01-01") -> Dat
              "mx_trailing365", "daily_rank")
 
 
-def historical_peaks(ranked_series: DataFrame) -> DataFrame:
-    """Peak trailing sums, rank by the 90-day peak and the best daily rank."""
-    peaks = (ranked_series.groupBy("user_id", "correspondent_id", "correspondent_name")
-             .agg(F.max("mx_trailing7").alias("max_mx_trailing7"),
-                  F.max("mx_trailing30").alias("max_mx_trailing30"),
-                  F.max("mx_trailing90").alias("max_mx_trailing90"),
-                  F.min("daily_rank").alias("top_daily_rank")))
-    ranked = rank_desc(peaks, ["user_id"], "max_mx_trailing90", "historical_rank")
+def historical_peaks(daily: DataFrame, date_range: DataFrame,
+                     rank_from: str = "2006-01-01") -> DataFrame:
+    """Peak trailing sums, rank by the 90-day peak and the best daily rank.
+
+    Gives what the dense series would give, from the days with mail alone.  A
+    trailing sum is largest on a day with mail, so the peaks need no other
+    days.  The 90-day sum changes only on a day with mail and 90 days after
+    one; between two changes it is a *level*, a value held from one day to
+    another.
+
+    A level above zero lasts at most 90 days.  People of a tenant who hold the
+    same value over the same days are counted together, and the best rank of
+    such a level is looked up in the day's histogram of values.  At zero, a
+    person ranks behind everyone above zero; the number of those is kept as
+    one array of days per tenant and searched for its minimum over the
+    person's idle spans, which therefore produce no rows.
+
+    ``top_daily_rank`` is NULL where the mailbox has no day from ``rank_from``
+    on.  People whose mail has no usable date have peaks of zero.
+    """
+    person = ["user_id", "correspondent_id"]
+    spans = _mailbox_spans(date_range, rank_from)
+    active = materialize(_active_days(daily, spans))
+    by_day = Window.partitionBy(*person).orderBy("day")
+
+    sums = active.select(*person, "correspondent_name", *[
+        F.sum("messages").over(by_day.rangeBetween(1 - n, 0)).alias(f"mx_trailing{n}")
+        for n in PEAK_WINDOWS])
+    peaks = sums.groupBy(*person).agg(
+        F.max("correspondent_name").alias("correspondent_name"),
+        *[F.max(f"mx_trailing{n}").alias(f"max_mx_trailing{n}") for n in PEAK_WINDOWS])
+
+    ranks = _best_daily_ranks(_levels(active), spans)
+    ranked = rank_desc(peaks.join(ranks, on=person, how="left"), ["user_id"],
+                       "max_mx_trailing90", "historical_rank")
     return ranked.select("user_id", "correspondent_id", "correspondent_name",
                          "max_mx_trailing7", "max_mx_trailing30", "max_mx_trailing90",
                          "historical_rank", "top_daily_rank")
 
 
+def _mailbox_spans(date_range: DataFrame, rank_from: str) -> DataFrame:
+    """Per tenant the first and last mailbox day and the first ranked day, as day numbers."""
+    lo, hi = _clipped_range(F.col("min_date"), F.col("max_date"))
+    first_ranked = F.unix_date(F.to_date(F.lit(rank_from)))
+    return (date_range.select("user_id", F.unix_date(lo).alias("lo"), F.unix_date(hi).alias("hi"))
+            .where(F.col("lo") <= F.col("hi"))
+            .withColumn("ranked_from", F.greatest("lo", first_ranked)))
+
+
+def _active_days(daily: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each person's days with mail; mail without a day in the mailbox counts zero."""
+    day = F.unix_date("dt")
+    inside = day.between(F.col("lo"), F.col("hi"))
+    return attach_per_tenant(daily, spans).select(
+        "user_id", "correspondent_id", "correspondent_name", "lo", "hi", "ranked_from",
+        F.when(inside, day).alias("day"),
+        F.when(inside, F.col("messages_exchanged")).otherwise(0).cast("long").alias("messages"))
+
+
+def _levels(active: DataFrame) -> DataFrame:
+    """The values of each person's 90-day sum with their first and last ranked day."""
+    person = ["user_id", "correspondent_id"]
+    changes = F.array(
+        F.struct(F.col("lo").alias("day"), F.lit(0).cast("long").alias("change")),
+        F.struct(F.col("day"), F.col("messages").alias("change")),
+        F.struct((F.col("day") + RANKED_WINDOW).alias("day"), (-F.col("messages")).alias("change")))
+    steps = (active.select(*person, "hi", "ranked_from", F.inline(changes))
+             .where(F.col("day") <= F.col("hi"))
+             .groupBy(*person, "hi", "ranked_from", "day").agg(F.sum("change").alias("change")))
+    by_day = Window.partitionBy(*person).orderBy("day")
+    until = F.coalesce(F.lead("day").over(by_day) - 1, F.col("hi"))
+    return (steps.select(
+                *person, "ranked_from",
+                F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+                .alias("value"),
+                F.greatest("day", "ranked_from").alias("first"), until.alias("last"))
+            .where(F.col("first") <= F.col("last")))
+
+
+def _best_daily_ranks(levels: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each person's smallest rank by 90-day sum over all ranked days."""
+    person, level = ["user_id", "correspondent_id"], ["user_id", "value", "first", "last"]
+    busy = levels.where(F.col("value") > 0)
+    days = (busy.groupBy(*level).agg(F.count(F.lit(1)).alias("people"))
+            .withColumn("day", F.explode(F.sequence("first", "last"))))
+    held = days.groupBy("user_id", "day", "value").agg(F.sum("people").alias("people"))
+    larger = (Window.partitionBy("user_id", "day").orderBy(F.col("value").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ahead = held.select("user_id", "day", "value",
+                        F.coalesce(F.sum("people").over(larger), F.lit(0)).alias("ahead"))
+    best = (days.join(ahead, on=["user_id", "day", "value"])
+            .groupBy(*level).agg(F.min("ahead").alias("ahead")))
+    busy_best = (busy.join(best, on=level)
+                 .select(*person, "ahead", F.lit(None).cast("struct<first:int,last:int>")
+                         .alias("idle")))
+    idle = levels.where(F.col("value") == 0).select(
+        *person, F.lit(None).cast("long").alias("ahead"), F.struct("first", "last").alias("idle"))
+    per = (busy_best.unionByName(idle).groupBy(*person)
+           .agg(F.min("ahead").alias("ahead"), F.collect_list("idle").alias("idle")))
+
+    # Every ranked day of a tenant with the number of people above zero, in day order.
+    calendar = (spans.where(F.col("ranked_from") <= F.col("hi"))
+                .select("user_id", F.explode(F.sequence("ranked_from", "hi")).alias("day"),
+                        F.lit(0).cast("long").alias("people")))
+    above_zero = (held.select("user_id", "day", "people").unionByName(calendar)
+                  .groupBy("user_id", "day").agg(F.sum("people").alias("people"))
+                  .groupBy("user_id")
+                  .agg(F.min("day").alias("start"),
+                       F.sort_array(F.collect_list(F.struct("day", "people"))).alias("days"))
+                  .select("user_id", "start", F.col("days.people").alias("above_zero")))
+    fewest = F.array_min(F.transform("idle", lambda span: F.array_min(F.slice(
+        F.col("above_zero"), span["first"] - F.col("start") + 1,
+        span["last"] - span["first"] + 1))))
+    return (attach_per_tenant(per, above_zero, max_broadcast_rows=MAX_BROADCAST_CALENDARS,
+                              salts=8)
+            .select(*person, (F.least("ahead", fewest) + 1).cast("int").alias("top_daily_rank")))
+
+
 def series_by_correspondent(series: DataFrame) -> DataFrame:
     """Each correspondent's (dt, 7-day sum) points as one date-ordered array."""
     return (series.groupBy("user_id", "correspondent_name")

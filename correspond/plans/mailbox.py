@@ -230,4 +230,4 @@ class Mailbox:
         return series.daily_rank_series(self.trailing, rank_from)
 
     def peaks(self, rank_from: str = "2006-01-01") -> DataFrame:
-        return series.historical_peaks(self.ranked_series(rank_from))
+        return series.historical_peaks(self.daily_exchanged, self.date_range, rank_from)
