@@ -14,7 +14,8 @@ import base64
 import heapq
 import os
 import re
-from itertools import chain
+from collections import defaultdict
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from correspond.llm.texts import worker_state
 # The public split pattern of this family of tokenizers.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER_SPACE = re.compile(r"[^\S \n]")
-MAX_REMEMBERED = 200_000   # stretches of text that a worker process remembers
+MAX_REMEMBERED = 400_000   # stretches of text that a worker process remembers
 AT_ONCE = 2_000_000        # characters that are encoded in one go
 LONG_WORD = 64             # words of more bytes are merged on their own
 NO_MERGE = np.iinfo(np.int64).max
@@ -71,6 +72,7 @@ class Merges:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+        self.of_bytes = self.of(np.repeat(self.single, 256), np.tile(self.single, 256))  # every pair of bytes
 
     def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = (left << 32) | right
@@ -80,8 +82,9 @@ class Merges:
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has, as :func:`merge_word` finds them."""
         size = np.array([len(w) for w in words])
-        ids, word = self.single[np.frombuffer(b"".join(words), np.uint8)], np.repeat(np.arange(len(words)), size)
-        rank = np.append(np.where(word[1:] == word[:-1], self.of(ids[:-1], ids[1:]), NO_MERGE), NO_MERGE)
+        content, word = np.frombuffer(b"".join(words), np.uint8), np.repeat(np.arange(len(words)), size)
+        ids, pair = self.single[content], content[:-1].astype(np.int64) << 8 | content[1:]
+        rank = np.append(np.where(word[1:] == word[:-1], self.of_bytes[pair], NO_MERGE), NO_MERGE)
         done = []
         while len(ids):
             best = np.minimum.reduceat(rank, np.cumsum(size) - size)
@@ -124,7 +127,8 @@ class TextIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids = {}, np.zeros(0, np.uint32)
+        self.known = defaultdict(count().__next__)  # numbers a stretch when it is first looked up
+        self.ids = np.zeros(0, np.uint32)
         self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where a stretch's ids are
 
     def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,12 +170,10 @@ class TextIds:
         if len(self.known) > MAX_REMEMBERED:
             self._forget()
         parts = [t.replace(" ", "\0 ").split("\0") if is_regular(t) else self.split(t) for t in texts]
-        new = list(set().union(*parts).difference(self.known))
-        if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self._learn(new)
-        counts = np.append(0, np.array(list(map(len, parts)), np.int64))
+        counts, before = np.append(0, np.array(list(map(len, parts)), np.int64)), len(self.known)
         every = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, counts.sum())
+        if len(self.known) > before:
+            self._learn(list(islice(reversed(self.known), len(self.known) - before))[::-1])
         size = self.size[every]
         ends = np.append(0, np.cumsum(size))
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[every] - ends[:-1], size)].astype("<u4")
