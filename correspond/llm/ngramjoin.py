@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -164,6 +165,11 @@ def _describe(texts: DataFrame, n: int, percent: int, hot: np.ndarray) -> DataFr
     return texts.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*")
 
 
+def _lists(values: pa.Array | np.ndarray, sizes) -> pa.ListArray:
+    """``values`` cut into lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, sizes)), pa.int32()), values)
+
+
 def _first_keys(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """``(key, node, size, place, alone)`` for the shared n-grams among each node's first ones.
 
@@ -174,12 +180,13 @@ def _first_keys(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     @F.arrow_udf(ddl(kind))
     def first(found: pa.Array, size: pa.Array, early: pa.Array, middle: pa.Array) -> pa.Array:
-        rows = []
-        for entries, n, a, b in zip(found.to_pylist(), size.to_pylist(), early.to_pylist(), middle.to_pylist()):
-            count = np.array([e["n"] for e in entries])
-            key = np.array([e["key"] for e in entries]).view(np.uint64)
+        counts, keys = (c.to_numpy() for c in found.flatten().flatten())
+        ends = np.cumsum(np.append(0, pc.list_value_length(found).to_numpy()))
+        keys, rows = keys.view(np.uint64), []
+        for start, end, n, a, b in zip(ends, ends[1:], size.to_pylist(), early.to_pylist(), middle.to_pylist()):
+            key = keys[start:end]
             group = (key >> np.uint64(CLASS_BITS)).astype(int)
-            order = np.lexsort((key, count, group))
+            order = np.lexsort((key, counts[start:end], group))
             key, group = key[order], group[order]
             # N-grams that no other node brings come first within their class.
             needed = prefix_length(n, percent)
@@ -187,9 +194,16 @@ def _first_keys(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             alone = (brought - np.bincount(group, minlength=len(brought))).cumsum()
             place = np.arange(1, len(key) + 1) + alone[group]
             kept = place <= needed
-            rows.append([{"key": k, "place": p, "alone": alone} for k, p in zip(key[kept].view(np.int64).tolist(),
-                                                                                place[kept].tolist())])
-        return pa.array(rows, kind)
+            rows.append((key[kept].view(np.int64), place[kept], alone))
+        if not rows:
+            return pa.array([], kind)
+        sizes = [len(key) for key, _, _ in rows]
+        alone = _lists(np.concatenate([np.tile(alone, len(key)) for key, _, alone in rows]),
+                       np.repeat([len(alone) for _, _, alone in rows], sizes))
+        entries = pa.StructArray.from_arrays([pa.array(np.concatenate([key for key, _, _ in rows])),
+                                              pa.array(np.concatenate([place for _, place, _ in rows])), alone],
+                                             fields=list(kind.value_type))
+        return _lists(entries, sizes)
 
     grouped = shared.groupBy("node").agg(F.collect_set(F.struct("n", "key")).alias("found")).join(nodes, "node")
     firsts = grouped.select("node", "size", first("found", "size", "early", "middle").alias("first"))
