@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from correspond.functions.persist import materialize
+from correspond.llm.texts import stored
 
 
-def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of the links ``(a, b)``; the root is the
     smallest node reachable.
 
@@ -17,10 +17,10 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     length.  Nodes in no link, and links with a NULL end, are left out.
     """
     links = links.select("a", "b").dropna().filter("a <> b")
-    links = materialize(links.union(links.select("b", "a")).distinct())
-    roots = materialize(links.groupBy(F.col("a").alias("node")).agg(
+    links = stored(links.union(links.select("b", "a")).distinct())
+    roots = stored(links.groupBy(F.col("a").alias("node")).agg(
         F.least("node", F.min("b")).alias("root")))
-    for _ in range(max_rounds):
+    while True:  # targets only ever fall, so this ends
         # The smallest target that a node or one of its neighbours points to is
         # offered to the node and to its own target, which joins whole trees.
         near = links.join(roots.select(F.col("node").alias("b"), "root"), "b") \
@@ -29,9 +29,8 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
         hooked = offers.select("node", "best").union(offers.select(F.col("root").alias("node"), "best")) \
             .groupBy("node").agg(F.min("best").alias("next"))
         hops = hooked.select(F.col("node").alias("next"), F.col("next").alias("hop"))
-        moved = materialize(hooked.join(hops, "next", "left").join(roots, "node").select(
+        moved = stored(hooked.join(hops, "next", "left").join(roots, "node").select(
             "node", F.least("next", F.coalesce("hop", "next")).alias("next"), "root"))
         roots = moved.select("node", F.col("next").alias("root"))
         if moved.filter("next <> root").isEmpty():
             return roots
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from correspond.session import scratch_path
+
 _DDL = {pa.bool_(): "boolean", pa.int32(): "int", pa.int64(): "bigint", pa.float64(): "double",
         pa.string(): "string", pa.binary(): "binary"}
 
@@ -36,6 +38,17 @@ def per_text(text: Column, make: Callable[[], Callable[[str], object]], kind: pa
     return run(text)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a table in the shared work folder and read back.
+
+    This cuts the lineage and computes ``df`` once, without holding its rows
+    in the executors' memory meanwhile.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _held: list = [None, None]
 
 
