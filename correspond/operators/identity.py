@@ -258,3 +258,19 @@ def normalize_recipient_names(recipients: DataFrame) -> DataFrame:
         "user_id", "message_id",
         rewrite_last_first(F.col("recipient_real_name")).alias("recipient_real_name"),
         "recipient_email_address")
+
+
+def directory_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each address of the later directory with its id and name in both.
+
+    ``change`` is added, renamed or kept.  Ids follow the order of names, so a
+    kept address may have a new one; data stored with the old id can be moved
+    to the new one by this table.
+    """
+    old = earlier.select("user_id", "email_address", F.col("correspondent_id").alias("old_correspondent_id"),
+                         F.col("correspondent_name").alias("old_correspondent_name"))
+    change = (F.when(F.col("old_correspondent_id").isNull(), "added")
+              .when(F.col("old_correspondent_name") != F.col("correspondent_name"), "renamed").otherwise("kept"))
+    return later.join(old, on=["user_id", "email_address"], how="left").select(
+        "user_id", "email_address", change.alias("change"), "old_correspondent_id", "old_correspondent_name",
+        "correspondent_id", "correspondent_name")

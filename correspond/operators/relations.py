@@ -72,6 +72,41 @@ def response_times(inbound: DataFrame, outbound: DataFrame, max_days: int = 180)
         .alias("mean_hours"))
 
 
+def contact_periods(inbound: DataFrame, outbound: DataFrame, max_gap_days: int = 60) -> DataFrame:
+    """The periods of regular contact with each person, numbered in time order.
+
+    A period ends when nothing follows for more than ``max_gap_days`` (at least
+    1) times 24 hours.  ``started_by`` tells who sent its first message: the
+    owner, the correspondent, or both at the same moment.
+
+    Mail of one day is always in one period, so it is summed up by day first.
+    A window then holds the days with one person, however much mail there was.
+    """
+    day = 86_400_000_000
+    contacts = (_sender(inbound, F.lit(True).alias("came"), F.unix_micros(event_time()).alias("at"))
+                .union(_recipient(outbound, F.lit(False).alias("came"), F.unix_micros(event_time()).alias("at")))
+                .where(F.col("at").isNotNull())
+                .groupBy(*PERSON, "came", "message_id").agg(F.min("at").alias("at")))
+    daily = contacts.groupBy(*PERSON, F.floor(F.col("at") / day).alias("day")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"),
+        F.min(F.when(F.col("came"), F.col("at"))).alias("came_first"),
+        F.min(F.when(~F.col("came"), F.col("at"))).alias("went_first"),
+        F.count_if("came").alias("came"), F.count_if(~F.col("came")).alias("went"))
+    in_order = Window.partitionBy(*PERSON).orderBy("day")
+    gap = F.col("first") - F.lag("last").over(in_order)
+    periods = (daily.withColumn("new", F.when(gap <= max_gap_days * day, 0).otherwise(1))
+               .withColumn("period", F.sum("new").over(in_order).cast("int"))
+               .groupBy(*PERSON, "period").agg(
+                   F.min("first").alias("first"), F.max("last").alias("last"), F.min("came_first").alias("came_first"),
+                   F.min("went_first").alias("went_first"), F.sum("came").alias("messages_received"),
+                   F.sum("went").alias("messages_sent")))
+    return periods.select(
+        *PERSON, "period", F.timestamp_micros("first").alias("first_contact"),
+        F.timestamp_micros("last").alias("last_contact"), "messages_received", "messages_sent",
+        F.when(F.col("came_first") == F.col("went_first"), "both")
+        .when(F.col("came_first") == F.col("first"), "correspondent").otherwise("owner").alias("started_by"))
+
+
 def awaited_mail(outbound: DataFrame, last_times: DataFrame, as_of: str) -> DataFrame:
     """People who got the last message and owe an answer, with the messages they left unanswered.
 

@@ -9,15 +9,18 @@ run uses; pass others explicitly.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from correspond.operators import activity, correspondent, identity, relations, reports, series
+from correspond.operators import activity, correspondent, identity, maintenance, relations, reports, series
 from correspond.plans.mailbox import Mailbox
 
 # Report defaults.
 AS_OF = "2015-07-01"           # report date
 ALL_TIME_START = "1980-01-01"  # "all time" starts here
+CHANGES_FROM = "2013-09-01"    # load time of the older directory when two are compared
 RANK_FROM = "2006-01-01"       # daily ranks are NULL before this day
 TOP_K = 75
 TOP_SERIES_K = 5
@@ -342,6 +345,20 @@ def response_times(spark, folder, max_days: int = 180):
     return relations.response_times(mb.inbound, mb.outbound, max_days)
 
 
+def contact_periods(spark, folder, max_gap_days: int = 60):
+    mb = _mailbox(spark, folder)
+    return relations.contact_periods(mb.inbound, mb.outbound, max_gap_days)
+
+
+def directory_changes(spark, folder, before: str = CHANGES_FROM, after: str = AS_OF):
+    """What the mail loaded after ``before`` and up to ``after`` changed in the directory."""
+    def directory(ts: str):
+        mb = _mailbox(spark, folder)
+        return replace(mb, messages=maintenance.as_of_scan(mb.messages, ts),
+                       recipients=maintenance.as_of_scan(mb.recipients, ts)).directory
+    return identity.directory_changes(directory(before), directory(after))
+
+
 def awaited_mail(spark, folder, as_of: str = AS_OF):
     mb = _mailbox(spark, folder)
     return relations.awaited_mail(mb.outbound, activity.last_times(mb.activity), as_of)

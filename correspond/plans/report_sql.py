@@ -15,6 +15,7 @@ from __future__ import annotations
 from correspond.plans.jobs import (
     ALL_TIME_START,
     AS_OF,
+    CHANGES_FROM,
     RANK_FROM,
     SEARCH_TEXT,
     TOP_K,
@@ -510,6 +511,45 @@ SELECT user_id, replier, correspondent_id, correspondent_name, CAST(date_trunc('
        CAST(sum(epoch_us(answer) - epoch_us(sent_at)) AS DOUBLE) / nullif(count(answer), 0) / 3600000000 AS mean_hours
 FROM waited
 GROUP BY GROUPING SETS ((1, 2, 3, 4, 5), (1, 2, 3, 4), (1, 2, 5), (1, 2))"""
+CONTACT_PERIODS_SQL = with_directory("""
+contacts AS (
+  SELECT user_id, from_correspondent_id AS correspondent_id, from_correspondent_name AS correspondent_name,
+         true AS came, message_id, min(coalesce(received, date)) AS t
+  FROM inbound_messages GROUP BY 1, 2, 3, 4, 5
+  UNION ALL
+  SELECT user_id, recipient_correspondent_id, recipient_correspondent_name, false, message_id,
+         min(coalesce(received, date))
+  FROM outbound_edges GROUP BY 1, 2, 3, 4, 5),
+gaps AS (
+  SELECT *, epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY user_id, correspondent_id ORDER BY t)) AS gap
+  FROM contacts WHERE t IS NOT NULL),
+numbered AS (
+  SELECT *, 1 + sum(CASE WHEN gap > 60 * 86400000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id, correspondent_id ORDER BY t) AS period
+  FROM gaps)""") + """
+SELECT user_id, correspondent_id, correspondent_name, CAST(period AS INTEGER) AS period,
+       min(t) AS first_contact, max(t) AS last_contact,
+       count(*) FILTER (came) AS messages_received, count(*) FILTER (NOT came) AS messages_sent,
+       CASE WHEN min(t) FILTER (came) = min(t) FILTER (NOT came) THEN 'both'
+            WHEN min(t) FILTER (came) = min(t) THEN 'correspondent' ELSE 'owner' END AS started_by
+FROM numbered GROUP BY user_id, correspondent_id, correspondent_name, period"""
+
+
+def _directory_at(ts: str) -> str:
+    """The directory over the facts loaded up to a time."""
+    loaded = [f"{t} AS (SELECT * FROM main.{t} WHERE timezone('UTC', created_at) <= TIMESTAMP '{ts}')"
+              for t in ("messages", "recipients")]
+    return "WITH " + ",\n".join([*loaded, DIRECTORY_CTES.strip()]) + "\nSELECT * FROM directory"
+
+
+DIRECTORY_CHANGES_SQL = f"""
+SELECT l.user_id, l.email_address,
+       CASE WHEN e.correspondent_id IS NULL THEN 'added'
+            WHEN e.correspondent_name <> l.correspondent_name THEN 'renamed' ELSE 'kept' END AS change,
+       e.correspondent_id AS old_correspondent_id, e.correspondent_name AS old_correspondent_name,
+       l.correspondent_id, l.correspondent_name
+FROM ({_directory_at(AS_OF)}) l
+LEFT JOIN ({_directory_at(CHANGES_FROM)}) e USING (user_id, email_address)"""
 AWAITED_MAIL_SQL = with_directory() + f"""
 SELECT o.user_id, correspondent_id, s.correspondent_name, r.last_received,
        min(coalesce(o.received, o.date)) AS first_unanswered, s.last_sent,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from correspond.functions.persist import materialize
-from correspond.operators import maintenance, quality, reports, series, sync
+from correspond.operators import headers, maintenance, quality, reports, series, sync
 from correspond.plans import derived, ingest
 from correspond.plans.jobs import AS_OF, RANK_FROM, TOP_K, TOP_SERIES_K, one_year_start
 from correspond.plans.mailbox import Mailbox
@@ -141,6 +141,15 @@ def fact_repair(spark, folder, path: str | None = None):
     return facts.read_facts(spark, path, "messages")
 
 
+def header_reparse(spark, folder, path: str | None = None):
+    """Add both fact tables to the dataset at ``path``, correct them by the landed headers, return the messages."""
+    path = path or scratch_path(spark, "facts")
+    facts.write_load(spark, path, {name: _t(spark, folder, name) for name in ("messages", "recipients")}, "tables")
+    parsed = headers.extract(_t(spark, folder, "raw_headers"))
+    facts.reparse_facts(spark, path, headers.winning_records(parsed.where(F.col("message_id").isNotNull())))
+    return facts.read_facts(spark, path, "messages")
+
+
 # -- files -----------------------------------------------------------------------
 
 def snapshot_export(spark, folder, out: str | None = None):

@@ -14,12 +14,13 @@ from correspond.functions.mailparse import decode_words, parse_address_list
 from correspond.operators import headers
 from correspond.plans import ingest
 from correspond.plans.ingest import ingest_into_facts
-from correspond.sources.facts import read_facts
+from correspond.sources.facts import read_facts, reparse_facts, write_load
 from correspond.sources.landed import read_landed_headers
 from correspond.sources.tables import (
     FAILURES_SCHEMA,
     MESSAGES_SCHEMA,
     RAW_HEADERS_SCHEMA,
+    RECIPIENTS_SCHEMA,
     read_table,
 )
 
@@ -151,3 +152,39 @@ def test_landed_json_records_read_with_declared_schema(spark, scratch_dir):
     back = read_landed_headers(spark, scratch_dir + "/landed", fmt="json")
     assert back.schema == RAW_HEADERS_SCHEMA
     assert back.collect() == df.collect()
+
+
+def test_loaded_mail_is_corrected_by_its_landed_headers(spark, scratch_dir):
+    envelope = "7 (X-GM-THRID 4096 X-GM-MSGID 4107 UID 7 BODY[HEADER] {310}"
+    records = headers.winning_records(headers.extract(raw(spark, [
+        (envelope, block("From: Ada <ada@example.com>", "To: bo@example.com, cy@example.com")),
+        ("8 (X-GM-THRID 1 X-GM-MSGID 9 UID 8 BODY[HEADER] {3}", block("From: new@example.com"))])))
+    old, later = LANDED, LANDED + dt.timedelta(days=1)
+
+    def message(user, number, loaded):
+        return (number, "t", None, "Wrong", "wrong@example.com", "old subject", "kept", 5, old, "u1", user, loaded)
+
+    def recipient(user, number, address, loaded):
+        row = {"user_id": user, "message_id": number, "recipient_email_address": address, "created_at": loaded}
+        return tuple(row.get(f) for f in RECIPIENTS_SCHEMA.names)
+
+    tables = {"messages": spark.createDataFrame(
+        [message(1, "100b", old), message(1, "100b", old), message(1, "100b", later), message(2, "100b", old),
+         message(1, "77", None)], MESSAGES_SCHEMA),
+        "recipients": spark.createDataFrame(
+        [recipient(1, "100b", "wrong@example.com", old), recipient(1, "100b", "stray@example.com", None),
+         recipient(2, "100b", "other@example.com", old)], RECIPIENTS_SCHEMA)}
+    path = f"{scratch_dir}/facts"
+    write_load(spark, path, tables)
+    for _ in range(2):  # the second run changes nothing
+        reparse_facts(spark, path, records)
+        rows = read_facts(spark, path, "messages").collect()
+        assert sorted((r.user_id, r.message_id, r.thread_id, r.from_email_address, r.subject, r.snippet, r.uid)
+                      for r in rows) == [
+            (1, "100b", "1000", "ada@example.com", None, "kept", "u1")] * 3 + [
+            (1, "77", "t", "wrong@example.com", "old subject", "kept", "u1"),
+            (2, "100b", "t", "wrong@example.com", "old subject", "kept", "u1")]
+        named = read_facts(spark, path, "recipients").collect()
+        assert sorted((r.user_id, r.recipient_email_address, str(r.created_at)) for r in named) == [
+            *[(1, f"{who}@example.com", str(at)) for who in ("bo", "cy") for at in (old, later)],
+            (1, "stray@example.com", "None"), (2, "other@example.com", str(old))]

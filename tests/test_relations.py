@@ -48,6 +48,23 @@ def test_response_times(spark):
         (1, "correspondent", None, None): (4, 2, 0.5, (40 + 38) * 12.0)}
 
 
+def test_contact_periods(spark):
+    gap = 60 * DAY
+    second = dt.timedelta(seconds=1)
+    inbound = mail(spark, "from", [
+        (1, 7, "a", START + gap), (1, 7, "a", START),              # loaded twice: the earliest time counts
+        (1, 7, "b", START + gap), (1, 7, "c", START + 2 * gap + second), (1, 7, "d", None), (2, 7, "e", START)])
+    outbound = mail(spark, "recipient", [
+        (1, 7, "x", START), (1, 7, "x", START),                    # two addresses of one person
+        (1, 7, "y", START + 4 * gap), (1, 7, "z", START + 4 * gap + DAY)])
+    got = sorted(tuple(r) for r in relations.contact_periods(inbound, outbound).collect())
+    assert got == [
+        (1, 7, "P7", 1, START, START + gap, 2, 1, "both"),
+        (1, 7, "P7", 2, START + 2 * gap + second, START + 2 * gap + second, 1, 0, "correspondent"),
+        (1, 7, "P7", 3, START + 4 * gap, START + 4 * gap + DAY, 0, 2, "owner"),
+        (2, 7, "P7", 1, START, START, 1, 0, "correspondent")]
+
+
 def test_adjacent_correspondents_of_a_crowded_message(spark):
     people = range(2, 2 * relations.CROWD + 50)
     inbound = mail(spark, "from", [(1, 2, "small", START), (1, 2, "alone", START)])

@@ -32,7 +32,7 @@ def test_report_matches_sql(spark, name):
                                   "inbound_messages", "outbound_edges", "historical_peaks",
                                   "correspondent_stats", "correspondent_weekly", "lost_touch",
                                   "response_times", "awaited_mail", "adjacent_correspondents",
-                                  "correspondent_merges"])
+                                  "correspondent_merges", "contact_periods", "directory_changes"])
 def test_odd_tables(spark, name):
     """The copy with NULLs, repeated rows and repeated keys gives the same answers."""
     folder = data_dir("sf0.001").replace("sf0.001", "odd")
