@@ -31,8 +31,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from correspond.functions.joins import join_checked
+from correspond.functions.persist import materialize
 from correspond.llm.components import connected_components
-from correspond.llm.texts import ddl, stored, worker_state
+from correspond.llm.texts import ddl, small_batches, worker_state
+from correspond.session import scratch_path
 
 FIRST_RANGE = 0.25   # share of the hashes that come first in the common order
 BINS = 160           # bins of the distribution filter
@@ -106,7 +108,7 @@ def frequent_ngrams(texts: DataFrame, n: int) -> np.ndarray:
             docs = np.searchsorted(every, keys, "right") - np.searchsorted(every, keys)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(docs)], ["key", "n"])
 
-    hot = stored(texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    hot = materialize(texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     least, total = 0, 0
     for row in hot.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
         total += row["count"]
@@ -236,7 +238,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, perc
     """The pairs ``(a, b)`` of nodes that are similar enough, each checked once."""
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"),
                                      F.col("bins").alias(f"{name}_bins"))
-    pairs = stored(pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(
+    pairs = materialize(pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(
         _close_bins("a_bins", "b_bins", F.col("a_size") + F.col("b_size"), percent)).select("a", "b"))
 
     @F.arrow_udf("binary")
@@ -254,10 +256,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, perc
 
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
     chosen = ends.join(nodes.select("node", "doc_id"), "node")
-    sets = stored(join_checked(texts, stored(chosen), ["doc_id"]).select("node", whole_set("text").alias("s")))
+    sets = materialize(join_checked(texts, materialize(chosen), ["doc_id"]).select("node", whole_set("text").alias("s")))
     joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("s").alias("a_set")), "a") \
         .join(sets.select(F.col("node").alias("b"), F.col("s").alias("b_set")), "b")
-    return stored(joined.filter(similar("a_set", "b_set")).select("a", "b"))
+    return materialize(joined.filter(similar("a_set", "b_set")).select("a", "b"))
 
 
 def ngram_components(df: DataFrame, n: int = 4, percent: int = 85, doc_id: str = "doc_id",
@@ -269,14 +271,22 @@ def ngram_components(df: DataFrame, n: int = 4, percent: int = 85, doc_id: str =
     NULL text or one without words has an empty set and is linked with
     nothing.  N-grams are compared by 64-bit hashes.
     """
-    texts = df.select(df[f"`{doc_id}`"].alias("doc_id"), df[f"`{text}`"].alias("text"))
-    docs = stored(_describe(texts, n, percent, frequent_ngrams(texts.select("text"), n)))
-    nodes = stored(docs.filter("size > 0").groupBy("node").agg(
+    with small_batches(df.sparkSession):
+        return _components(df.select(df[f"`{doc_id}`"].alias("doc_id"), df[f"`{text}`"].alias("text")), n, percent)
+
+
+def _components(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The links and components of ``texts``, with no Python left to run in the result."""
+    spark = texts.sparkSession
+    path = scratch_path(spark, "ngram-sets")
+    _describe(texts, n, percent, frequent_ngrams(texts.select("text"), n)).write.parquet(path)
+    docs = spark.read.parquet(path)
+    nodes = materialize(docs.filter("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.max("early").alias("early"),
         F.max("middle").alias("middle"), F.first("bins", ignorenulls=True).alias("bins")))
     keys = docs.select("node", F.explode("keys").alias("key"))
     counts = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    firsts = stored(_first_keys(keys.join(counts, "key"), nodes, percent))
+    firsts = materialize(_first_keys(keys.join(counts, "key"), nodes, percent))
 
     # Compare every node with a few leaders of each n-gram it shares: nodes with
     # few n-grams of their own are in the middle of their group.
@@ -295,7 +305,7 @@ def ngram_components(df: DataFrame, n: int = 4, percent: int = 85, doc_id: str =
     placed = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                      F.mode("root").alias("main")).filter("low <> high").select("key", "main")
-    placed = stored(placed.join(main, "key").join(nodes.select("node", "bins"), "node"))
+    placed = materialize(placed.join(main, "key").join(nodes.select("node", "bins"), "node"))
     other = placed.filter("root <> main").select(
         "key", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "alone", "bins", "root")])
     across = placed.join(other, "key").filter("root <> root2").filter(_promising(percent)).filter(

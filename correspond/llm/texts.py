@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from correspond.session import scratch_path
-
 _DDL = {pa.bool_(): "boolean", pa.int32(): "int", pa.int64(): "bigint", pa.float64(): "double",
         pa.string(): "string", pa.binary(): "binary"}
 
@@ -38,15 +37,20 @@ def per_text(text: Column, make: Callable[[], Callable[[str], object]], kind: pa
     return run(text)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to a table in the shared work folder and read back.
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 2_500) -> Iterator[None]:
+    """Hand at most so many rows at a time to Python in jobs run meanwhile.
 
-    This cuts the lineage and computes ``df`` once, without holding its rows
-    in the executors' memory meanwhile.
+    With whole texts in a batch, this bounds the memory of both the worker
+    processes and the executors' buffers.
     """
-    path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(key))
+    spark.conf.set(key, min(rows, before) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 _held: list = [None, None]
