@@ -38,8 +38,9 @@ from correspond.session import scratch_path
 
 FIRST_RANGE = 0.25   # share of the hashes that come first in the common order
 BINS = 160           # bins of the distribution filter
-HOT_IN_BATCH = 3     # documents of a batch that make an n-gram a candidate for the frequent
-HOT_SHARE = 0.0002   # ones, and the share of the batch's documents added to them
+COUNTED = 8_000      # documents of a task, about, among which frequent n-grams are noticed
+HOT_IN_BATCH = 3     # of these, so many documents make an n-gram a candidate for the frequent
+HOT_SHARE = 0.0002   # ones, plus this share of them
 MAX_HOT = 400_000    # frequent n-grams that every task holds
 LEADERS = 3
 
@@ -96,17 +97,26 @@ def frequent_ngrams(texts: DataFrame, n: int) -> np.ndarray:
     """The most frequent n-grams of all texts, at most ``MAX_HOT``, most frequent last.
 
     They only shape the common order, so it doesn't matter that an n-gram
-    must be frequent within some batch to be noticed.
+    must be frequent among some ``COUNTED`` documents to be noticed.
     """
+    def frequent(sets: list[np.ndarray], total: int) -> pa.RecordBatch:
+        every = np.concatenate([np.zeros(0, np.uint64), *sets])
+        every.sort()
+        # In sorted order, a key is frequent if the entry ``further`` places on is the same.
+        further = math.ceil(HOT_IN_BATCH + HOT_SHARE * total) - 1
+        keys = np.unique(every[further:][every[further:] == every[:max(0, len(every) - further)]])
+        docs = np.searchsorted(every, keys, "right") - np.searchsorted(every, keys)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(docs)], ["key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, total = [], 0
         for batch in batches:
-            every = np.concatenate([np.zeros(0, np.uint64), *(ngram_set(v, n) for v in utf8(batch[0]))])
-            every.sort()
-            # In sorted order, a key is frequent if the entry ``further`` places on is the same.
-            further = math.ceil(HOT_IN_BATCH + HOT_SHARE * len(batch)) - 1
-            keys = np.unique(every[further:][every[further:] == every[:max(0, len(every) - further)]])
-            docs = np.searchsorted(every, keys, "right") - np.searchsorted(every, keys)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(docs)], ["key", "n"])
+            sets.append(np.concatenate([np.zeros(0, np.uint64), *(ngram_set(v, n) for v in utf8(batch[0]))]))
+            total += len(batch)
+            if total >= COUNTED:
+                yield frequent(sets, total)
+                sets, total = [], 0
+        yield frequent(sets, total)
 
     hot = materialize(texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     least, total = 0, 0
