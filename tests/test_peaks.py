@@ -73,3 +73,21 @@ def test_best_rank_of_a_quiet_person(spark):
 def test_no_mail(spark):
     assert peaks(spark.createDataFrame([], DAILY), spark.createDataFrame([], SPANS),
                  "2006-01-01") == {}
+
+
+def test_idle_people_are_not_dealt_into_every_block(spark, monkeypatch):
+    """Only people with mail in reach are compared, beside one row for all the idle ones."""
+    ranks = series._daily_ranks
+
+    def checked(sums):
+        assert (sums.max(axis=1) == 0).sum() <= 1
+        return ranks(sums)
+
+    monkeypatch.setattr(series, "BLOCK_CELLS", 2000)
+    monkeypatch.setattr(series, "_daily_ranks", checked)
+    start = dt.date(2006, 1, 1)
+    daily = spark.createDataFrame(
+        [(1, person, f"P{person}", start + dt.timedelta(100 * person), 1) for person in range(20)], DAILY)
+    spans = spark.createDataFrame([(1, start, start + dt.timedelta(1999))], SPANS)
+    assert {row[:3] + row[4:] for row in peaks(daily, spans, "2006-01-01").values()} == {(1, 1, 1, 1)}
+    assert series.mailbox_rank_series(daily, spans).count() == 20 * 2000
