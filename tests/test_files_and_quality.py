@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -71,6 +72,27 @@ def test_staging_csv_round_trip(spark, scratch_dir):
         MESSAGES_SCHEMA, staging_csv.MESSAGE_LIMITS).count() == 0
 
 
+def test_staging_files_are_few_and_as_spark_writes_them(spark, scratch_dir):
+    batches = odd_messages(spark).crossJoin(spark.range(40)).withColumn(
+        "created_at", F.expr("if(id = 0, null, created_at + make_dt_interval(id))")).drop("id")
+    path, plain = os.path.join(scratch_dir, "m"), os.path.join(scratch_dir, "plain")
+    staging_csv.write_staging_csv(batches, path)
+    found = [os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names]
+    assert len(found) == len({os.path.basename(f) for f in found}) == 2 * 40  # tenants x batches
+    assert sorted(os.listdir(path)) == ["tenant=1", "tenant=2"]  # no folder for each batch
+    batches.coalesce(1).write.options(**staging_csv._WRITE_OPTIONS).csv(plain)
+    parts = [os.path.join(plain, name) for name in os.listdir(plain) if name.startswith("part-")]
+
+    def lines(files):
+        return sorted(b"".join(Path(f).read_bytes() for f in files).split(b"\n"))
+
+    assert lines(found) == lines(parts)
+    back = staging_csv.read_staging_csv(spark, path, MESSAGES_SCHEMA)
+    assert quality.result_compare(batches, back).count() == 0
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        staging_csv.write_staging_csv(batches, path)
+
+
 def test_result_json_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([(1, dt.date(2015, 1, 1), 3), (2, None, 4)],
                                "user_id long, dt date, n long")
