@@ -45,3 +45,16 @@ def test_the_grid_is_dealt_to_many_tasks(spark):
     for made in (series.dense_daily_grid(daily, spans), series.mailbox_trailing_series(daily, spans),
                  series.mailbox_rank_series(daily, spans)):
         assert made.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_points_are_packed_before_they_are_grouped(spark):
+    days = [(user, name, START + dt.timedelta(day), total) for user, name in ((1, "A"), (1, None), (2, "A"))
+            for day, total in ((3, 4), (1, None), (2, 9), (2, 9))]
+    random.Random(3).shuffle(days)
+    table = spark.createDataFrame(days, "user_id long, correspondent_name string, dt date, mx_trailing7 long")
+    packed = series.series_by_correspondent(table)
+    expected = [(START + dt.timedelta(day), total) for day, total in ((1, None), (2, 9), (2, 9), (3, 4))]
+    assert {(r.user_id, r.correspondent_name): [tuple(p) for p in r.points] for r in packed.collect()} == {
+        (1, "A"): expected, (1, None): expected, (2, "A"): expected}
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("MapInArrow") > plan.rindex("Exchange")  # below the shuffle
