@@ -60,10 +60,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's byte-pair ids, their number, and whether they decode to its text."""
     ranks = bytepair.read_ranks(BYTE_RANKS)
-    encoded = bytepair.encode_texts(docs.select("doc_id", "text"), ranks)
+    encoded = bytepair.encode_texts(docs.select("doc_id", "text"), ranks, decoded="decoded")
     text = F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"),
-                          (bytepair.decode_ids(F.col("ids"), ranks) == text).alias("round_trip"))
+                          (F.col("decoded") == text).alias("round_trip"))
 
 
 STAGES = [("toxicity", drop_toxic), ("near copies", drop_near_copies), ("benchmark leaks", drop_leaked),

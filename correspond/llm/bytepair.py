@@ -15,6 +15,7 @@ import heapq
 import os
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import chain, count, islice
 
 import numpy as np
@@ -23,13 +24,13 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from correspond.llm.texts import worker_state
+from correspond.llm.texts import ddl, with_fields, worker_state
 
 # The public split pattern of this family of tokenizers.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER_SPACE = re.compile(r"[^\S \n]")
-MAX_REMEMBERED = 400_000   # stretches of text that a worker process remembers
-AT_ONCE = 2_000_000        # characters that are encoded in one go
+MAX_REMEMBERED = 200_000   # stretches of text that a worker process remembers
+AT_ONCE = 500_000          # characters that are encoded in one go
 LONG_WORD = 64             # words of more bytes are merged on their own
 NO_MERGE = np.iinfo(np.int64).max
 
@@ -181,36 +182,57 @@ class TextIds:
         return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
-def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+def decoder(ranks: dict[bytes, int]) -> Callable[[bytes], bytes]:
+    """A function that gives the bytes that ids stand for."""
+    tokens = np.full(max(ranks.values(), default=0) + 1, None, object)
+    tokens[list(ranks.values())] = list(ranks)
+    return lambda ids: b"".join(tokens[np.frombuffer(ids, "<u4")].tolist())
+
+
+class TextCoder:
+    """Encodes texts and decodes ids with one set of tokens in memory."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encode, self.decode = TextIds(ranks).encode, decoder(ranks)
+
+
+def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", decoded: str | None = None) -> DataFrame:
     """Add ``ids``, the token ids of every text as little-endian 32-bit integers.
 
-    A NULL or empty text has no ids.  An existing column ``ids`` is replaced.
+    A NULL or empty text has no ids.  Existing columns of the same names are replaced.
+    ``decoded`` names a column for the bytes that the ids decode to.  They are those
+    of :func:`decode_ids`, for which Spark would encode every text a second time.
     """
     shared = df.sparkSession.sparkContext.broadcast(ranks)
+    names = ["ids", decoded] if decoded else ["ids"]
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(ddl(pa.struct([(name, pa.binary()) for name in names])))
     def encode(values: pa.Array) -> pa.Array:
-        encoder, made, held, length = worker_state(shared.value, lambda: TextIds(shared.value)), [], [], 0
+        coder, made, held, length = worker_state(shared.value, lambda: TextCoder(shared.value)), [], [], 0
+
+        def finish() -> None:
+            ids = coder.encode(held)
+            columns = [ids, list(map(coder.decode, ids))] if decoded else [ids]
+            made.append(pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in columns], names))
+
         for value in values:
             held.append(value.as_py() or "")
             length += len(held[-1])
             if length > AT_ONCE:
-                made.append(pa.array(encoder.encode(held), pa.binary()))
+                finish()
                 held, length = [], 0
-        made.append(pa.array(encoder.encode(held), pa.binary()))
+        finish()
         return pa.concat_arrays(made)
 
-    return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() != "ids"], encode(df[f"`{text}`"]).alias("ids"))
+    return with_fields(df, encode(df[f"`{text}`"]), names)
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that ``ids`` (little-endian 32-bit integers) stand for."""
-    tokens = np.full(max(ranks.values(), default=0) + 1, None, object)
-    tokens[list(ranks.values())] = list(ranks)
+    bytes_of = decoder(ranks)
 
     @F.arrow_udf("binary")
     def decode(values: pa.Array) -> pa.Array:
-        return pa.array([None if v.as_py() is None else b"".join(tokens[np.frombuffer(v.as_buffer(), "<u4")].tolist())
-                         for v in values], pa.binary())
+        return pa.array([None if v.as_py() is None else bytes_of(v.as_buffer()) for v in values], pa.binary())
 
     return decode(ids)

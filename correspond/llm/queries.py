@@ -61,10 +61,10 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document into byte-pair ids and decode these again."""
     ranks = bytepair.read_ranks(BYTE_RANKS)
-    docs = bytepair.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    docs = bytepair.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks,
+                                 decoded="decoded")
     return docs.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(bytepair.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
