@@ -72,6 +72,14 @@ def test_staging_csv_round_trip(spark, scratch_dir):
         MESSAGES_SCHEMA, staging_csv.MESSAGE_LIMITS).count() == 0
 
 
+def test_staged_fields_longer_than_the_small_read_buffer_come_back_whole(spark, scratch_dir):
+    buffer = int(staging_csv._READ_OPTIONS["inputBufferSize"])
+    assert buffer <= 65_536  # each of many small files gets one
+    df, path = odd_messages(spark).withColumn("subject", F.repeat("subject", buffer)), os.path.join(scratch_dir, "m")
+    staging_csv.write_staging_csv(df, path)
+    assert quality.result_compare(df, staging_csv.read_staging_csv(spark, path, MESSAGES_SCHEMA)).count() == 0
+
+
 def test_staging_files_are_few_and_as_spark_writes_them(spark, scratch_dir):
     batches = odd_messages(spark).crossJoin(spark.range(40)).withColumn(
         "created_at", F.expr("if(id = 0, null, created_at + make_dt_interval(id))")).drop("id")
