snapshot_restore: parse the dump once and return the rows as stored

Symptom: snapshot_restore parsed every dump part twice, once to append the rows to the target and again when the caller used the returned rows.
Evidence: Restoring ten times the messages of sf0.1, the two parsing stages took 41 and 38 of about 95 task seconds over the same 12 part files.
Fix: Each restore names the files it appends, and the returned rows are read from exactly those files, so rows that were in the target before don't appear.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1232 -> 742 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.42 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6682 -> 3429 s, shuffle 5.96 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 39.25 -> 26.41 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1281 -> 749 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.39 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -15,6 +15,7 @@ every part file; restoring reads exactly the files it names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,9 +109,11 @@ def read_snapshot(spark: SparkSession, files: list[str], schema: T.StructType,
 def restore_snapshot(spark: SparkSession, path: str, schema: T.StructType, target: str) -> DataFrame:
     """Append the rows of exactly the manifest's parts to ``target``; returns them.
 
-    Empty text fields restore as NULL.
+    Empty text fields restore as NULL.  The returned rows are read from the
+    files that this restore added, so the dump is parsed only once.
     """
     rows = typed_rows(read_records(spark, manifest_parts(spark, path)), schema,
                       empty_as_null=True)
-    rows.write.mode("append").parquet(target)
-    return rows
+    name = f"restored-{uuid.uuid4().hex}"
+    rows.write.mode("append").option("mapreduce.output.basename", name).parquet(target)
+    return spark.read.schema(rows.schema).option("pathGlobFilter", f"{name}-*").parquet(target)

@@ -52,6 +52,21 @@ def test_snapshot_round_trip(spark, scratch_dir):
     assert restored.where("message_id = 'a2'").first().size_estimate == 7
 
 
+def test_restored_rows_are_those_appended_and_parsed_once(spark, scratch_dir):
+    df, dump, target = odd_messages(spark), os.path.join(scratch_dir, "dump"), os.path.join(scratch_dir, "target")
+    snapshot.export_snapshot(df, dump)
+    first = snapshot.restore_snapshot(spark, dump, MESSAGES_SCHEMA, target)
+    again = snapshot.restore_snapshot(spark, dump, MESSAGES_SCHEMA, target)
+    expected = df.replace("", None)
+    for restored in (first, again):
+        assert restored.schema == MESSAGES_SCHEMA
+        assert quality.result_compare(expected, restored).count() == 0
+        assert "regexp" not in restored._jdf.queryExecution().executedPlan().toString()
+    assert spark.read.parquet(target).count() == 2 * df.count()
+    snapshot.export_snapshot(df.limit(0), os.path.join(scratch_dir, "empty"))
+    assert snapshot.restore_snapshot(spark, os.path.join(scratch_dir, "empty"), MESSAGES_SCHEMA, target).count() == 0
+
+
 def test_snapshot_reader_tolerates_bad_timestamps(spark, scratch_dir):
     path = os.path.join(scratch_dir, "part.txt")
     with open(path, "w") as f:
