fact_repair: compare only messages that were loaded repeatedly

Symptom: fact_repair grouped and stored every message and recipient row before it wrote the corrected tables, although only a few messages had been loaded repeatedly.
Evidence: Ten times the mail of sf0.1 has 1.32 million message rows, of which 9,151 go. All of them were shuffled whole to find the first loads, stored on the way, stored again by load, and counted twice.
Fix: A count by message id finds the repeated messages, and only their rows are compared and stored. The tables are then written straight from the partitions they replace, which Spark removes after the new files are complete.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1693 -> 1241 s, shuffle 7.78 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 3.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 8201 -> 5349 s, shuffle 48.97 -> 38.44 GB, spill 8.54 -> 8.35 GB, read 34.61 -> 22.58 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 470 -> 218 MB; with hot keys, at 1 GB of input CPU 1717 -> 1246 s, shuffle 7.58 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 3.54 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -77,19 +77,29 @@ def stamp_accounts(accounts: DataFrame, tenants: DataFrame, now) -> DataFrame:
             .select("id", "real_name", "created_base_tables", "updated_derived_tables"))
 
 
-def repair_loads(messages: DataFrame, recipients: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One whole row for every (user_id, message_id), and the recipient rows that belong to it.
+def repair_loads(messages: DataFrame, recipients: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One whole row for every (user_id, message_id), the recipient rows that belong to it, and the loads that lose rows.
 
     Of several rows the one loaded first stays; ties go to the smallest row,
     comparing the columns in order, NULL first.  Recipient rows go if a
-    dropped row has their load time and the kept one has not.
+    dropped row has their load time and the kept one has not.  Only the rows
+    of repeated messages are compared; ``load`` names the load of each row.
     """
     message = ["user_id", "message_id"]
+    # NULLs are equal within a struct, so messages without an id are found again too.
+    keyed = messages.withColumn("_message", F.struct(*message))
+    repeated = materialize(messages.groupBy(*message).agg(F.count(F.lit(1)).alias("_rows"))
+                           .where(F.col("_rows") > 1).select(F.struct(*message).alias("_message")))
+    copies = materialize(join_checked(keyed, repeated, on=["_message"], how="left_semi").drop("_message"))
     first = F.min(F.struct(F.col("created_at").alias("loaded"), F.struct(*messages.columns).alias("row")))
-    kept = messages.groupBy(*message).agg(first.alias("first")).select("first.row.*")
-    times = (messages.groupBy(*message).agg(F.min("created_at").alias("kept"), F.max("created_at").alias("last"))
-             .where(F.col("kept") < F.col("last")))
-    others = (join_checked(messages.select(*message, "created_at"), materialize(times), on=message)
-              .where(F.col("created_at") > F.col("kept")).select(*message, "created_at").distinct())
-    left = join_checked(recipients, materialize(others), on=[*message, "created_at"], how="left_anti")
-    return kept, left
+    found = materialize(copies.groupBy(*message).agg(first.alias("first"), F.min("created_at").alias("kept"),
+                                                     F.max("created_at").alias("last")))
+    kept = join_checked(keyed, repeated, on=["_message"], how="left_anti").drop("_message").unionByName(
+        found.select("first.row.*"))
+    times = found.where(F.col("kept") < F.col("last")).select(*message, "kept")
+    others = materialize(join_checked(copies.select(*message, "created_at"), times, on=message)
+                         .where(F.col("created_at") > F.col("kept")).select(*message, "created_at").distinct())
+    left, lost = (join_checked(recipients, others, on=[*message, "created_at"], how=how)
+                  for how in ("left_anti", "left_semi"))
+    changed = copies.select("load").exceptAll(found.select("first.row.load")).union(lost.select("load")).distinct()
+    return kept, left, changed

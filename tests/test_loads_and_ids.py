@@ -6,18 +6,21 @@ All mail here is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of_spark
-from correspond.functions.joins import attach_per_tenant
+from correspond.functions.joins import attach_per_tenant, join_checked
+from correspond.functions.persist import materialize
 from correspond.functions.ranking import ordinal_ids
-from correspond.operators import identity
+from correspond.operators import identity, maintenance
 from correspond.plans import derived, table_jobs
 from correspond.plans.ingest import LISTED_TENANTS, ingest_into_facts, possibly_loaded
 from correspond.plans.mailbox import Mailbox
-from correspond.sources import snapshot
+from correspond.sources import facts, snapshot
 from correspond.sources.facts import read_facts, repair_facts, write_load
 from correspond.sources.tables import FAILURES_SCHEMA, MESSAGES_SCHEMA, RAW_HEADERS_SCHEMA, RECIPIENTS_SCHEMA
 from correspond.streaming.ingest_stream import run_header_stream
@@ -188,6 +191,34 @@ def test_repair_keeps_one_load_of_every_message(spark, scratch_dir):
     assert files_of(path) == repaired
 
 
+def test_repair_stores_only_repeated_messages_on_the_way(spark, scratch_dir, monkeypatch):
+    path, stored = os.path.join(scratch_dir, "facts"), []
+    once = [(1, f"m{i}", "x", 0) for i in range(50)]
+    write_load(spark, path, loads(spark, *once, (1, "m7", "again", 1)), "one")
+    for module in (facts, maintenance):
+        monkeypatch.setattr(module, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    repair_facts(spark, path)
+    assert read_facts(spark, path, "messages").count() == read_facts(spark, path, "recipients").count() == 50
+    assert stored and max(df.count() for df in stored) == 2
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_repair_keeps_one_row_where_parts_of_the_key_are_null(spark, scratch_dir, monkeypatch, most):
+    path = os.path.join(scratch_dir, "facts")
+    monkeypatch.setattr(maintenance, "join_checked", functools.partial(join_checked, max_broadcast_rows=most))
+    rows = loads(spark, (None, "a", "x", 3), (None, "a", "y", 2), (1, None, "x", 1), (1, None, "x", 1), (1, "b", "x", 4), (1, "b", "x", 5))
+    undated = rows["messages"].where("message_id = 'b' AND minute(created_at) = 9").withColumn(
+        "created_at", F.lit(None).cast("timestamp"))
+    write_load(spark, path, rows | {"messages": rows["messages"].unionByName(undated)}, "one")
+    repair_facts(spark, path)
+    kept = [(r.user_id, r.message_id, r.subject, r.created_at and r.created_at.minute - 4)
+            for r in read_facts(spark, path, "messages").collect()]
+    assert sorted(kept, key=str) == [(1, "b", "x", None), (1, None, "x", 1), (None, "a", "y", 2)]
+    # A NULL in the key never names a recipient's message, so those rows stay.
+    left = [(r.user_id, r.message_id, r.created_at.minute - 4) for r in read_facts(spark, path, "recipients").collect()]
+    assert sorted(left, key=str) == [(1, "b", 4), (1, None, 1), (1, None, 1), (None, "a", 2), (None, "a", 3)]
+
+
 def test_ingest_looks_only_into_files_of_its_tenants(spark):
     mail = spark.read.parquet(os.path.join(data_dir("sf0.001"), "messages.parquet"))
     found = possibly_loaded(mail, spark.createDataFrame([(3,), (3,), (2,)], "user_id long"))
