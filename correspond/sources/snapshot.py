snapshot_restore: match runs of characters when a dump is parsed

Symptom: Parsing the dump is still the largest part of snapshot_restore.
Evidence: 43 of about 67 task seconds went into it. Timed step by step, most of that is spent finding records and fields, where the patterns try two alternatives for every single character.
Fix: The patterns take a whole run of plain characters in one step. They accept the same texts, malformed ones too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1232 -> 742 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.42 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6682 -> 3429 s, shuffle 5.96 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 39.25 -> 26.41 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1281 -> 749 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.39 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# One record: escaped characters or anything but backslash and newline, then
-# an unescaped newline.  The possessive loops (``*+``) match long values without
-# a stack frame per character.
-_RECORD = r"((?:[^\\\n]|\\[\s\S])*+)\n"
-_FIELD = r"((?:[^\\|]|\\[\s\S])*+)\|"
+# One record: escaped characters or runs of anything but backslash and newline,
+# then an unescaped newline.  The possessive loops (``*+``) match long values
+# without a stack frame per step, and runs take far fewer steps than characters.
+_RECORD = r"((?:[^\\\n]+|\\[\s\S])*+)\n"
+_FIELD = r"((?:[^\\|]+|\\[\s\S])*+)\|"
 _TS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 

@@ -52,6 +52,16 @@ def test_snapshot_round_trip(spark, scratch_dir):
     assert restored.where("message_id = 'a2'").first().size_estimate == 7
 
 
+def test_dumped_records_are_split_at_unescaped_marks_only(spark, scratch_dir):
+    # Made up for the test: escapes in a row, empty and short records, and a lone backslash at the end.
+    texts = {"one": "a\\\\|b\\|c\\\n\\\\\\|d|\n\n|\nshort\n||last", "two": "x|y\n" + "z" * 50_000 + "|\\\\\nlost|end\\"}
+    for name, text in texts.items():
+        Path(scratch_dir, name).write_text(text)
+    found = {name: [r.fields for r in snapshot.read_records(spark, [os.path.join(scratch_dir, name)]).collect()] for name in texts}
+    assert found["one"] == [["a\\", "b|c\n\\|d", ""], ["", ""], ["short"], ["", "", "last"]]
+    assert found["two"] == [["x", "y"], ["z" * 50_000, "\\"]]
+
+
 def test_restored_rows_are_those_appended_and_parsed_once(spark, scratch_dir):
     df, dump, target = odd_messages(spark), os.path.join(scratch_dir, "dump"), os.path.join(scratch_dir, "target")
     snapshot.export_snapshot(df, dump)
