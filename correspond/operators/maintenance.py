@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from correspond.functions.joins import attach_per_tenant, join_checked
 from correspond.functions.persist import materialize
 
+NAMED_LOADS = 1_000     # loads that a filter names one by one
+
 
 def tenant_ids(spark: SparkSession, tenants: DataFrame | Iterable[int]) -> DataFrame:
     """A one-column (user_id) DataFrame of the chosen tenants."""
@@ -99,7 +101,9 @@ def repair_loads(messages: DataFrame, recipients: DataFrame) -> tuple[DataFrame,
     times = found.where(F.col("kept") < F.col("last")).select(*message, "kept")
     others = materialize(join_checked(copies.select(*message, "created_at"), times, on=message)
                          .where(F.col("created_at") > F.col("kept")).select(*message, "created_at").distinct())
-    left, lost = (join_checked(recipients, others, on=[*message, "created_at"], how=how)
-                  for how in ("left_anti", "left_semi"))
-    changed = copies.select("load").exceptAll(found.select("first.row.load")).union(lost.select("load")).distinct()
-    return kept, left, changed
+    left = join_checked(recipients, others, on=[*message, "created_at"], how="left_anti")
+    changed = materialize(copies.select("load").exceptAll(found.select("first.row.load")).distinct())
+    # Loads known to change needn't be searched again, so the scan skips the files of those named here.
+    known = [r.load for r in changed.limit(NAMED_LOADS).collect()]
+    lost = join_checked(recipients.where(~F.col("load").isin(known)), others, on=[*message, "created_at"], how="left_semi")
+    return kept, left, changed.union(lost.select("load")).distinct()

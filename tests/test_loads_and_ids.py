@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,6 +203,21 @@ def test_repair_stores_only_repeated_messages_on_the_way(spark, scratch_dir, mon
     assert stored and max(df.count() for df in stored) == 2
 
 
+def test_repair_reads_only_the_partitions_it_replaces(spark, scratch_dir, monkeypatch):
+    path, tables = os.path.join(scratch_dir, "facts"), {}
+    for load, minute in (("one", 0), ("two", 1)):
+        write_load(spark, path, loads(spark, (1, "a", load, minute)), load)
+    write_load(spark, path, {"recipients": loads(spark, (1, "a", "late", 1))["recipients"]}, "three")
+    write_load(spark, path, loads(spark, (1, "b", "x", 0)), "four")
+    write = facts._write
+    monkeypatch.setattr(facts, "_write", lambda s, p, changed, new: tables.update(new) or write(s, p, changed, new))
+    repair_facts(spark, path)
+    for df in tables.values():
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[load#\d+ IN \((two,three|three,two)\)", plan)
+    assert sorted(r.recipient_real_name for r in read_facts(spark, path, "recipients").collect()) == ["one", "x"]
+
+
 @pytest.mark.parametrize("most", [0, 1000])
 def test_repair_keeps_one_row_where_parts_of_the_key_are_null(spark, scratch_dir, monkeypatch, most):
     path = os.path.join(scratch_dir, "facts")
